@@ -48,3 +48,24 @@ def test_matches_reference_sql(spark, name, scale):
     assert result.columns == duck_columns(sql, source)
     actual = result.collect()
     assert_same_rows(actual, duck_rows(sql, source), ordered=ordered)
+
+
+def test_publish_stores_and_republishes(spark, store):
+    from tallyframe.plans.sales_store import customer_report_publish
+
+    source = scale_dir("sf0.01")
+    expected = duck_rows(ref.CUSTOMER_REPORT_SQL, source)
+    first = customer_report_publish(spark, source, name="t_report", table="t_report_stored", location=store)
+    assert_same_rows(first.collect(), expected)
+    customer_report_publish(spark, source, name="t_report", table="t_report_stored", location=store)
+    assert_same_rows(spark.table("t_report").collect(), expected)
+
+
+def test_refresh_stores_every_result(spark, store):
+    from tallyframe.plans.sales_store import sales_reporting_refresh
+
+    source = scale_dir("sf0.01")
+    counts = {r.table_name: r.row_count for r in sales_reporting_refresh(spark, source, location=store).collect()}
+    assert counts["sales_by_year"] == len(duck_rows(ref.SALES_BY_YEAR_SQL, source))
+    assert counts["report_customers_stored"] == len(duck_rows(ref.CUSTOMER_REPORT_SQL, source))
+    assert_same_rows(spark.table("category_share").collect(), duck_rows(ref.CATEGORY_SHARE_SQL, source))
