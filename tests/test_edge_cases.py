@@ -265,6 +265,7 @@ def test_html_does_not_depend_on_partitioning(spark):
 
 def test_manager_reports_header_only_for_empty_team(spark):
     rows = _intraday(spark, [(1, 1, "x", 0.5)])
+    # Made-up recipients and texts for the test.
     config = spark.createDataFrame(
         [(1, "m", "to@example.com", None, "S", "Text <b>", None), (9, "n", "t2@example.com", "cc", "S2", None, None)],
         SCHEMAS["report_settings"],
