@@ -81,9 +81,10 @@ def merge_housing_batch(
             prepared_old.join(parcels, "parcel_id", "left_semi")
             .unionByName(by_id)
             .dropDuplicates(["unique_id"])
+            .persist()
         )
         raw = _raw_of(touched_old, raw_columns).join(ids, "unique_id", "left_anti")
-        repared = prepare(raw.unionByName(received))
+        repared = prepare(raw.unionByName(received)).persist()
         untouched = prepared_old.join(touched_old.select("unique_id"), "unique_id", "left_anti")
         prepared_new = untouched.unionByName(repared)
 
@@ -101,6 +102,10 @@ def merge_housing_batch(
         )
         data = spark.table(table).join(dropped, "unique_id", "left_anti").unionByName(survivors)
     ledger = batches.add_batch(spark, table, batch_id, state_path)
-    return batches.commit_version(
+    stored = batches.commit_version(
         spark, table, data, ledger, location, extra={"prepared": prepared_new}
     )
+    if prepared_old is not None:
+        touched_old.unpersist()
+        repared.unpersist()
+    return stored

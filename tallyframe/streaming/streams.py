@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.functions import month_start
 from tallyframe.operators import attendance, cleaning, epidemic, sales
 from tallyframe.plans import batches
-from tallyframe.sources import schema_of, storage_root
+from tallyframe.sources import schema_of
 
 
 def read_landing(
@@ -142,19 +142,17 @@ def start_sales_by_month(
 
     Late lines update their month; no month is ever closed. Each epoch adds
     its per-month sums to the stored ones and stores its distinct (month,
-    customer) pairs, partitioned by month, in its own folder; only the months
-    an epoch touches have their distinct customers recounted.
+    customer) pairs in its own folder; only the months an epoch touches have
+    their distinct customers recounted, over the pairs of committed epochs.
     """
 
     def merge(spark, received, batch_id, state_path, location):
         dated = sales.dated_lines(received).withColumn(
             "order_month", month_start(F.col("order_date"))
         )
-        pairs_root = f"{storage_root(spark, location)}/state/{table}/pairs"
-        tag = state_path.rstrip("/").rsplit("/", 1)[-1]
-        dated.select("order_month", "customer_key").distinct().withColumn(
-            "batch", F.lit(tag)
-        ).write.mode("append").partitionBy("order_month", "batch").parquet(pairs_root)
+        dated.select("order_month", "customer_key").distinct().write.parquet(
+            f"{state_path}/pairs"
+        )
         part = dated.groupBy("order_month").agg(
             F.sum("sales_amount").alias("_amount"),
             F.count("sales_amount").alias("_amounts"),
@@ -170,13 +168,11 @@ def start_sales_by_month(
             F.sum("_quantities").alias("_quantities"),
         )
         ledger = batches.add_batch(spark, table, batch_id, state_path)
-        committed = ledger.select(
-            F.element_at(F.split(F.col("state_path"), "/"), -1).alias("batch")
-        )
+        paths = [f"{r.state_path}/pairs" for r in ledger.select("state_path").collect()]
         touched = part.select("order_month")
         pairs = (
-            spark.read.parquet(pairs_root)
-            .join(F.broadcast(committed), "batch", "left_semi")
+            spark.read.schema("order_month date, customer_key bigint")
+            .parquet(*paths)
             .join(touched, "order_month", "left_semi")
         )
         customers = pairs.groupBy("order_month").agg(
