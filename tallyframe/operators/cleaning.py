@@ -194,17 +194,53 @@ def recode_values(
     return df if expr is None else df.withColumn(col, expr.otherwise(F.col(col)))
 
 
+# Width, in ids, of the slices a duplicate group is numbered in.
+SLICE_WIDTH = 1 << 20
+
+
 def find_duplicates(
-    df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, order_by: str = "unique_id"
+    df: DataFrame,
+    keys: Sequence[str] = DUPLICATE_KEYS,
+    order_by: str = "unique_id",
+    slice_width: int = SLICE_WIDTH,
 ) -> DataFrame:
     """Records that repeat an earlier one on ``keys``, with their number ``row_num``.
 
     Records are numbered by ``order_by`` within each group of equal keys
-    (NULL equal to NULL); the ones numbered above 1 are returned. One shuffle
-    on the keys; a single group's records are numbered in one task.
+    (NULL equal to NULL); the ones numbered above 1 are returned.
+
+    A group is numbered in slices of ``slice_width`` consecutive ``order_by``
+    values, so no task ever numbers more than one slice of a group, however
+    large the group: each record gets its rank within its (group, slice),
+    plus the number of the group's records in earlier slices. Those counts
+    come from one row per (group, slice). ``order_by`` must be a whole
+    number, unique per record.
     """
-    window = Window.partitionBy(*keys).orderBy(F.col(order_by))
-    return df.withColumn("row_num", F.row_number().over(window)).filter(F.col("row_num") > 1)
+    part = F.floor(F.col(order_by) / F.lit(slice_width)).alias("_slice")
+    by_slice = Window.partitionBy(*keys, "_slice")
+    local = (
+        df.withColumn("_slice", part)
+        .withColumn("_local", F.row_number().over(by_slice.orderBy(F.col(order_by))))
+        .withColumn("_n", F.count("*").over(by_slice))
+    )
+    renamed = [f"_k_{k}" for k in keys]
+    earlier = (
+        Window.partitionBy(*renamed)
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        local.filter(F.col("_local") == 1)
+        .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_slice", "_n")
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select(*renamed, F.col("_slice").alias("_k_slice"), "_offset")
+    )
+    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys]
+    cond.append(local["_slice"] == offsets["_k_slice"])
+    numbered = local.join(offsets, cond, "inner").withColumn(
+        "row_num", (F.col("_local") + F.col("_offset")).cast("int")
+    )
+    return numbered.filter(F.col("row_num") > 1).select(*df.columns, "row_num")
 
 
 def remove_duplicates(

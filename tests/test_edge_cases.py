@@ -288,3 +288,16 @@ def test_unvalidated_absences_blank_rules(spark):
         SCHEMAS["attendance_log"],
     )
     assert sorted(r.row_id for r in attendance.unvalidated_absences(log).collect()) == [1, 2]
+
+
+def test_duplicate_numbering_across_slices_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    # One hot group spread over many id slices, plus small groups and NULL keys.
+    rows = [(i, "P", "HOT" if i % 3 else None, None, None) for i in range(1, 3000)]
+    rows += [(5000 + i, "Q", f"A{i % 7}", None, None) for i in range(100)]
+    df = _housing(spark, rows)
+    got = {(r.unique_id, r.row_num) for r in cleaning.find_duplicates(df, slice_width=64).collect()}
+    window = Window.partitionBy(*cleaning.DUPLICATE_KEYS).orderBy("unique_id")
+    plain = df.withColumn("row_num", F.row_number().over(window)).filter("row_num > 1")
+    assert got == {(r.unique_id, r.row_num) for r in plain.collect()}
