@@ -216,7 +216,12 @@ def find_duplicates(
     come from one row per (group, slice). ``order_by`` must be a whole
     number, unique per record.
     """
-    part = F.floor(F.col(order_by) / F.lit(slice_width)).alias("_slice")
+    # Integral division keeps slices exact for any id; NULL ids, which a
+    # window numbers first, get the lowest slice.
+    part = F.coalesce(
+        F.call_function("div", F.col(order_by), F.lit(slice_width)),
+        F.lit(-(2**63)).cast("bigint"),
+    )
     by_slice = Window.partitionBy(*keys, "_slice")
     local = (
         df.withColumn("_slice", part)
