@@ -39,10 +39,14 @@ def standardize_date(
     dtype = df.schema[src].dataType.typeName()
     if dtype in ("string", "varchar", "char"):
         text = F.nullif(F.trim(source), F.lit(""))
-        if fmt:
-            converted = F.to_date(text, fmt) if strict else F.try_to_date(text, F.lit(fmt))
+        parsed = F.try_to_date(text, fmt) if fmt else text.try_cast("date")
+        if strict:
+            failure = F.raise_error(F.concat(F.lit(f"unreadable date in {src}: '"), source, F.lit("'")))
+            converted = F.when(text.isNotNull() & parsed.isNull(), failure.cast("date")).otherwise(
+                parsed
+            )
         else:
-            converted = text.cast("date") if strict else text.try_cast("date")
+            converted = parsed
     else:
         converted = F.to_date(source)
     return df.withColumn(out, converted)

@@ -75,3 +75,11 @@ def absence_validation_export(
     disappear from it.
     """
     return replace_table(ops.unvalidated_absences(_log(spark, source_dir)), table, location)
+
+
+def export_report_pages(drafts: DataFrame, path: str, key: str = "team_id") -> None:
+    """Write each draft's HTML body as a text file, one folder per ``key`` value.
+
+    ``path`` must not exist yet: an export never replaces an earlier one.
+    """
+    drafts.select(key, "html_body").write.mode("errorifexists").partitionBy(key).text(path)

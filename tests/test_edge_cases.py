@@ -301,3 +301,52 @@ def test_duplicate_numbering_across_slices_matches_a_plain_window(spark):
     window = Window.partitionBy(*cleaning.DUPLICATE_KEYS).orderBy("unique_id")
     plain = df.withColumn("row_num", F.row_number().over(window)).filter("row_num > 1")
     assert got == {(r.unique_id, r.row_num) for r in plain.collect()}
+
+
+def test_text_dates_strict_and_lenient(spark):
+    df = spark.createDataFrame([("2021-03-04",), ("",), (" 2021-03-05 ",), (None,)], "d string")
+    out = [r.c for r in cleaning.standardize_date(df, "d", "c").collect()]
+    assert out == [D(2021, 3, 4), None, D(2021, 3, 5), None]
+    bad = spark.createDataFrame([("04/03/2021",), ("junk",)], "d string")
+    lenient = [r.c for r in cleaning.standardize_date(bad, "d", "c", fmt="dd/MM/yyyy", strict=False).collect()]
+    assert lenient == [D(2021, 3, 4), None]
+    with pytest.raises(Exception, match="unreadable date"):
+        cleaning.standardize_date(bad, "d", "c", fmt="dd/MM/yyyy").collect()
+
+
+def test_split_trim_option(spark):
+    df = _housing(spark, [(1, "P", "1 A ST , X ", "A , B . C", None)])
+    first = cleaning.split_at_first(df, trim=True).collect()[0]
+    assert (first.property_split_address, first.property_split_city) == ("1 A ST", "X")
+    right = cleaning.split_from_right(df, trim=True).collect()[0]
+    assert (right.owner_split_address, right.owner_split_city, right.owner_split_state) == ("A", "B", "C")
+
+
+def test_snapshot_keeps_values_after_source_changes(spark, store):
+    from tallyframe.plans import epidemic as jobs
+    from tests.conftest import scale_dir
+
+    source = f"{store}/source"
+    spark.read.parquet(f"{scale_dir('sf0.01')}/epidemic_daily.parquet").write.parquet(
+        f"{source}/epidemic_daily.parquet"
+    )
+    before = sorted(map(tuple, jobs.vaccination_snapshot(spark, source, "t_frozen", store).collect()), key=str)
+    spark.read.parquet(f"{scale_dir('odd')}/epidemic_daily.parquet").write.mode("overwrite").parquet(
+        f"{source}/epidemic_daily.parquet"
+    )
+    after = sorted(map(tuple, spark.table("t_frozen").collect()), key=str)
+    assert len(after) == len(before)
+
+
+def test_report_pages_export(spark, store):
+    rows = _intraday(spark, [(1, 1, "x", 0.5)])
+    # Made-up recipients for the test.
+    config = spark.createDataFrame(
+        [(1, "m", "to@example.com", None, "S", None, None), (2, "n", "t2@example.com", None, "S2", None, None)],
+        SCHEMAS["report_settings"],
+    )
+    from tallyframe.plans.attendance import export_report_pages
+
+    export_report_pages(attendance.manager_reports(rows, config), f"{store}/pages")
+    pages = spark.read.text(f"{store}/pages")
+    assert sorted(r.team_id for r in pages.select("team_id").collect()) == [1, 2]
