@@ -113,21 +113,42 @@ def start_housing_dedupe(
     location: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep table ``table`` holding the lowest-unique_id sale of each duplicate group.
-
-    A sale that arrives later with a lower unique_id than the kept one
-    replaces it.
+    """Keep the lowest-unique_id sale of each duplicate group as sales arrive.
+
+    A streaming aggregation holds, in the state store, the current lowest-id
+    record of every duplicate key (NULL equal to NULL). Each epoch emits the
+    records of the keys it touched, and appends them to a changelog whose
+    folders are committed through the batch ledger; a sale that arrives later
+    with a lower unique_id than the kept one simply wins on read. Work per
+    epoch grows with the epoch, not with the table. Read the result with
+    :func:`read_deduplicated`.
     """
+    rows = read_landing(spark, landing_dir, "housing_sales")
+    columns = rows.columns
+    winners = rows.groupBy(*cleaning.DUPLICATE_KEYS).agg(
+        F.min_by(F.struct(*columns), F.col("unique_id")).alias("_kept")
+    )
+    records = winners.select(*[F.col("_kept")[c].alias(c) for c in columns])
 
     def merge(spark, received, batch_id, state_path, location):
-        candidates = cleaning.remove_duplicates(received)
-        if spark.catalog.tableExists(table):
-            candidates = cleaning.remove_duplicates(spark.table(table).unionByName(candidates))
         ledger = batches.add_batch(spark, table, batch_id, state_path)
-        batches.commit_version(spark, table, candidates, ledger, location)
+        batches.commit_version(spark, table, ledger, ledger, location)
 
-    rows = read_landing(spark, landing_dir, "housing_sales")
-    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, merge), available_now)
+    writer = (
+        records.writeStream.outputMode("update")
+        .foreachBatch(_ledger_merge(table, location, merge))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _start(writer, available_now)
+
+
+def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
+    """The de-duplicated sales kept by :func:`start_housing_dedupe` under ``table``."""
+    paths = [f"{r.state_path}/rows" for r in batches.manifest(spark, table).collect()]
+    schema = schema_of("housing_sales")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return cleaning.remove_duplicates(spark.read.schema(schema).parquet(*paths))
 
 
 def start_sales_by_month(
