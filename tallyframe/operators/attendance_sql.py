@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the attendance operators return."""
+"""Expected-result SQL (DuckDB dialect) stating what the attendance operators return."""
 
 from tallyframe.operators.attendance import REPORT_COLUMNS, empty_table_html, header_html
 

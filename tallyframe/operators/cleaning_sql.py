@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning operators return.
+"""Expected-result SQL (DuckDB dialect) stating what the cleaning operators return.
 
 Each constant reads ``housing_sales`` as a view and returns the same rows
 and column types as the operator of the same name.

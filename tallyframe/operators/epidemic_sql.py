@@ -1,6 +1,6 @@
 """SQL stating what the epidemic operators return.
 
-The ``*_SQL`` constants are DuckDB reference queries over ``epidemic_daily``
+The ``*_SQL`` constants are DuckDB expected-result queries over ``epidemic_daily``
 as a view. ``RUNNING_VACCINATIONS_VIEW_SQL`` is Spark SQL: the definition a
 published view stores, so that every read re-resolves its source table.
 """

@@ -5,7 +5,7 @@ aggregated before they meet a dimension wherever the answer allows it, so a
 join sees one row per key instead of one per line, and no dimension is
 broadcast unless adaptive execution measures it as small.
 
-Integer semantics follow the source SQL: means of whole-number amounts are
+Integer semantics follow SQL Server's: means of whole-number amounts are
 truncated toward zero, and month and year differences count calendar
 boundaries crossed.
 """

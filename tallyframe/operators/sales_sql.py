@@ -1,11 +1,11 @@
-"""Reference SQL (DuckDB dialect) stating what the sales operators return.
+"""Expected-result SQL (DuckDB dialect) stating what the sales operators return.
 
 Each constant reads the raw tables as views under their own names and
 returns the same rows and column types as the operator of the same name.
 The customer report queries take their as-of date from ``REPORT_AS_OF``.
 """
 
-# As-of date used by the stored customer report jobs and their reference SQL.
+# As-of date used by the stored customer report jobs and their expected-result SQL.
 REPORT_AS_OF = "2025-01-01"
 
 SALES_BY_YEAR_SQL = """
@@ -182,7 +182,7 @@ FROM s GROUP BY 1 ORDER BY 2
 
 
 def customer_report_sql(as_of: str = REPORT_AS_OF) -> str:
-    """Reference SQL of the customer report for a fixed as-of date."""
+    """Expected-result SQL of the customer report for a fixed as-of date."""
     return f"""
 WITH a AS (
   SELECT c.customer_key, c.customer_id,

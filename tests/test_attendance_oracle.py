@@ -1,4 +1,4 @@
-"""Attendance operators against reference SQL run by DuckDB over the same tables."""
+"""Attendance operators against expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -26,7 +26,7 @@ STORED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     source = scale_dir(scale)
     result = job(spark, source)

@@ -1,4 +1,4 @@
-"""Cleaning operators against reference SQL run by DuckDB over the same table."""
+"""Cleaning operators against expected-result SQL run by DuckDB over the same table."""
 
 import pytest
 
@@ -31,7 +31,7 @@ STORED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     source = scale_dir(scale)
     result = job(spark, source)

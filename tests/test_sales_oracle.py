@@ -1,4 +1,4 @@
-"""Sales operators against reference SQL run by DuckDB over the same tables."""
+"""Sales operators against expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -41,7 +41,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     source = scale_dir(scale)
     result = job(spark, source)
