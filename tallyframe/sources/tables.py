@@ -27,16 +27,25 @@ def _same_fields(a: T.StructType, b: T.StructType) -> bool:
 
 
 def read_table(
-    spark: SparkSession, path: str, table: str | None = None, schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    table: str | None = None,
+    schema: T.StructType | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema.
+    """Read a Parquet (default) or CSV file or folder with a declared schema.
 
     ``table`` names a schema from :mod:`tallyframe.sources.schemas`, or
-    ``schema`` gives one. The file's own schema (taken from Parquet footers,
-    no data is read) must match it exactly in column names, order and types;
-    otherwise :class:`SchemaMismatch` is raised before any work starts.
+    ``schema`` gives one. A Parquet file's own schema (taken from its
+    footers, no data is read) must match it exactly in column names, order
+    and types; a CSV export must have a header row with exactly the declared
+    column names, and its values are parsed as the declared types, failing on
+    unreadable values. Otherwise :class:`SchemaMismatch` is raised before any
+    work starts.
     """
     declared = schema if schema is not None else schema_of(table)
+    if file_format == "csv":
+        return _read_csv(spark, path, declared)
     found = spark.read.parquet(path).schema
     if not _same_fields(found, declared):
         raise SchemaMismatch(
@@ -45,6 +54,19 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def _read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    header = spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
+    if header != declared.fieldNames():
+        raise SchemaMismatch(f"{path}: expected columns {declared.fieldNames()}, found {header}")
+    return (
+        spark.read.schema(declared)
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
+        .csv(path)
+    )
+
+
 def storage_root(spark: SparkSession, location: str | None = None) -> str:
     """Folder under which jobs store tables, snapshots and stream state.
 
