@@ -82,6 +82,24 @@ def storage_root(spark: SparkSession, location: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def column_list(schema: T.StructType) -> str:
+    """A table's column definitions as DDL text: ``(`a` bigint, `b` string)``."""
+    return "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+
+
+def create_partitioned_table(
+    spark: SparkSession, name: str, path: str, partition_by: list[str]
+) -> None:
+    """Create catalog table ``name`` over the partitioned folder ``path`` and register its partitions."""
+    quoted = _quote(name)
+    columns = column_list(spark.read.parquet(path).schema)
+    spark.sql(
+        f"CREATE TABLE {quoted} {columns} USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {quoted}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -130,10 +148,10 @@ def attach_table(
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {quoted}")
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {quoted} USING parquet{parts} LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {quoted}")
+        create_partitioned_table(spark, name, path, partition_by)
+    else:
+        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
 
 
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyframe.functions import month_start
 from tallyframe.operators import attendance, cleaning, epidemic, sales
 from tallyframe.plans import batches
 from tallyframe.sources import schema_of
+from tallyframe.sources.tables import create_partitioned_table
 
 
 def read_landing(
@@ -219,40 +220,96 @@ def start_sales_by_month(
     return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, merge), available_now)
 
 
+# Hash buckets of the maintained vaccination table; an epoch rewrites only
+# the buckets of the locations it touches.
+VACCINATION_BUCKETS = 64
+
+
+def _attach_buckets(spark: SparkSession, table: str, root: str, buckets: list[int]) -> None:
+    """Point the touched bucket partitions of ``table`` at their new folders under ``root``."""
+    if not spark.catalog.tableExists(table):
+        create_partitioned_table(spark, table, root, ["_bucket"])
+        return
+    present = {r.partition for r in spark.sql(f"SHOW PARTITIONS `{table}`").collect()}
+    for b in buckets:
+        path = f"{root}/_bucket={b}"
+        if f"_bucket={b}" in present:
+            spark.sql(f"ALTER TABLE `{table}` PARTITION (_bucket={b}) SET LOCATION '{path}'")
+        else:
+            spark.sql(f"ALTER TABLE `{table}` ADD PARTITION (_bucket={b}) LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def start_vaccination_coverage(
     spark: SparkSession,
     landing_dir: str,
     checkpoint_dir: str,
     table: str = "vaccination_coverage_current",
     location: str | None = None,
+    buckets: int = VACCINATION_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep running vaccinations and coverage per location current as reports arrive.
 
-    A late report changes the totals of every later date of its location,
-    so each epoch recomputes the locations it touches from their stored rows
-    plus the new ones; other locations are carried over unchanged.
+    A late report changes the totals of every later date of its location.
+    The maintained table is partitioned into hash buckets of the location;
+    each epoch reads only the buckets its reports fall in (partition
+    pruning), recomputes their locations from their stored rows plus the new
+    ones, writes those buckets to a new folder and repoints just those
+    partitions. Every row carries the epoch that added it, so a replayed
+    epoch first drops its own earlier rows and the merge is idempotent. Read
+    the result with :func:`read_vaccination_coverage`.
     """
-    base = ["continent", "location", "converted_date", "population", "new_vaccinations"]
 
-    def merge(spark, received, batch_id, state_path, location):
-        arrived = epidemic.standardize_report_date(epidemic.located_rows(received)).select(*base)
-        touched = arrived.select("location").distinct()
-        rows = arrived
-        if spark.catalog.tableExists(table):
-            rows = spark.table(table).join(touched, "location", "left_semi").select(*base)
-            rows = rows.unionByName(arrived)
-        totals = epidemic.running_by_day(epidemic.daily_vaccinations(rows))
-        fresh = epidemic.with_coverage(
-            rows.join(totals, ["location", "converted_date"], "inner").select(
-                *epidemic.VACCINATION_COLUMNS
-            )
-        )
-        if spark.catalog.tableExists(table):
-            kept = spark.table(table).join(touched, "location", "left_anti")
-            fresh = kept.select(*fresh.columns).unionByName(fresh)
-        ledger = batches.add_batch(spark, table, batch_id, state_path)
-        batches.commit_version(spark, table, fresh, ledger, location)
+    def apply(batch_df: DataFrame, epoch_id: int) -> None:
+        merge_vaccination_reports(batch_df, epoch_id, table, location, buckets)
 
     rows = read_landing(spark, landing_dir, "epidemic_daily")
-    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, merge), available_now)
+    return _foreach(rows, checkpoint_dir, apply, available_now)
+
+
+def read_vaccination_coverage(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained coverage rows of :func:`start_vaccination_coverage`."""
+    return spark.table(table).select(
+        *epidemic.VACCINATION_COLUMNS, "vaccinated_percentage_cumulative"
+    )
+
+
+def merge_vaccination_reports(
+    reports: DataFrame,
+    epoch_id: int,
+    table: str = "vaccination_coverage_current",
+    location: str | None = None,
+    buckets: int = VACCINATION_BUCKETS,
+) -> None:
+    """Merge one epoch of raw daily reports into the bucketed coverage table.
+
+    Merging the same epoch again gives the same table: rows a previous
+    attempt of this epoch added are dropped before its reports are added.
+    """
+    spark = reports.sparkSession
+    base = ["continent", "location", "converted_date", "population", "new_vaccinations"]
+    arrived = (
+        epidemic.standardize_report_date(epidemic.located_rows(reports))
+        .select(*base)
+        .withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("location"), F.lit(buckets)).cast("int"))
+    )
+    touched = sorted(r._bucket for r in arrived.select("_bucket").distinct().collect())
+    if not touched:
+        return
+    rows = arrived
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).filter(
+            F.col("_bucket").isin(touched) & (F.col("_epoch") != F.lit(epoch_id))
+        )
+        rows = stored.select(*base, "_epoch", "_bucket").unionByName(arrived)
+    totals = epidemic.running_by_day(epidemic.daily_vaccinations(rows))
+    fresh = epidemic.with_coverage(
+        rows.join(totals, ["location", "converted_date"], "inner").select(
+            *epidemic.VACCINATION_COLUMNS, "_epoch", "_bucket"
+        )
+    )
+    out = batches.new_state_path(spark, table, f"epoch-{epoch_id}", location)
+    fresh.write.mode("errorifexists").partitionBy("_bucket").parquet(out)
+    _attach_buckets(spark, table, out, touched)

@@ -350,3 +350,23 @@ def test_report_pages_export(spark, store):
     export_report_pages(attendance.manager_reports(rows, config), f"{store}/pages")
     pages = spark.read.text(f"{store}/pages")
     assert sorted(r.team_id for r in pages.select("team_id").collect()) == [1, 2]
+
+
+def test_vaccination_epoch_replay_changes_nothing(spark, store):
+    from tallyframe.plans import epidemic as jobs
+    from tallyframe.streaming.streams import merge_vaccination_reports, read_vaccination_coverage
+    from tests.conftest import scale_dir
+
+    raw = spark.read.parquet(f"{scale_dir('odd')}/epidemic_daily.parquet")
+    late = raw.filter(F.year("date") == 2021)
+    early = raw.filter((F.year("date") != 2021) | F.col("date").isNull())
+    merge_vaccination_reports(early, 0, "t_vacc_epochs", store, buckets=4)
+    merge_vaccination_reports(late, 1, "t_vacc_epochs", store, buckets=4)
+    merge_vaccination_reports(late, 1, "t_vacc_epochs", store, buckets=4)
+    got = read_vaccination_coverage(spark, "t_vacc_epochs")
+    want = jobs.vaccination_coverage(spark, scale_dir("odd"))
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(str(v) for v in r))
+
+    assert rows(got) == rows(want)
