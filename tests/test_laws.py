@@ -81,3 +81,21 @@ def test_csv_export_reads_with_declared_schema(spark, store):
     raw.drop("note").write.option("header", "true").csv(f"{store}/short_csv")
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{store}/short_csv", "attendance_log", file_format="csv")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_customers_within_five_percent(spark, scale):
+    from tallyframe.plans import sales as jobs
+
+    src = scale_dir(scale)
+    for approx, exact, key in [
+        (jobs.sales_by_year_approx, jobs.sales_by_year, "order_year"),
+        (jobs.sales_by_month_approx, jobs.sales_by_month, "order_month"),
+    ]:
+        want = {r[key]: r for r in exact(spark, src).collect()}
+        got = {r[key]: r for r in approx(spark, src).collect()}
+        assert got.keys() == want.keys()
+        for k, row in got.items():
+            assert row.total_sales == want[k].total_sales
+            assert row.total_quantity == want[k].total_quantity
+            assert abs(row.total_customer - want[k].total_customer) <= 0.05 * want[k].total_customer
