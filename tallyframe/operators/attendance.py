@@ -104,7 +104,7 @@ def html_tables(
         F.col(key),
         F.col(order_by).alias("_order"),
         row_html(rows, cols).alias("_tr"),
-    ).withColumn("_chunk", F.floor(F.col("_order") / F.lit(chunk_rows)))
+    ).withColumn("_chunk", F.call_function("div", F.col("_order"), F.lit(chunk_rows)))
     chunks = fragments.groupBy(key, "_chunk").agg(
         F.count("*").alias("_n"),
         _ordered_concat(F.collect_list(F.struct("_order", "_tr")), "_tr").alias("_html"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.sources import storage_root
@@ -56,7 +57,7 @@ def manifest(spark: SparkSession, table: str) -> DataFrame:
 
 def is_merged(spark: SparkSession, table: str, batch_id: str) -> bool:
     """Whether ``batch_id`` is already part of the table's current version."""
-    return not manifest(spark, table).filter(f"batch_id = '{batch_id}'").isEmpty()
+    return not manifest(spark, table).filter(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
 def new_state_path(spark: SparkSession, table: str, batch_id: str, location: str | None) -> str:
