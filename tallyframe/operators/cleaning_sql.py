@@ -132,3 +132,22 @@ OWNER_STATE_COUNTS_SQL = f"""
 SELECT owner_split_state, CAST(count(*) AS BIGINT) AS sales
 FROM (SELECT {_SPLIT_RIGHT.format(c='owner_address')} FROM housing_sales) s GROUP BY 1
 """
+
+HOUSING_SALES_VALIDATION_SQL = f"""
+WITH d AS ({_DONORS}),
+f AS (SELECT h.*, d.donor FROM housing_sales h LEFT JOIN d ON h.parcel_id = d.parcel_id)
+SELECT 'address_missing' AS rule,
+       CAST(count(*) FILTER (WHERE property_address IS NULL) AS BIGINT) AS violations FROM f
+UNION ALL
+SELECT 'address_unfillable',
+       CAST(count(*) FILTER (WHERE property_address IS NULL AND donor IS NULL) AS BIGINT) FROM f
+UNION ALL
+SELECT 'address_without_comma',
+       CAST(count(*) FILTER (WHERE strpos(property_address, ',') = 0) AS BIGINT) FROM f
+UNION ALL
+SELECT 'owner_address_over_four_parts',
+       CAST(count(*) FILTER (WHERE len(string_split_regex(owner_address, '[.,]')) > 4) AS BIGINT)
+FROM f
+UNION ALL
+SELECT 'repeated_sale', CAST(count(*) AS BIGINT) FROM ({FIND_DUPLICATES_SQL}) r
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import blank_to_null
+from tallyframe.operators import cleaning
 
 
 def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
@@ -82,3 +83,39 @@ def null_profile(df: DataFrame) -> DataFrame:
     return _rule_rows(counts, list(df.columns)).withColumnsRenamed(
         {"rule": "column_name", "violations": "null_count"}
     )
+
+
+def housing_sales_validation(housing: DataFrame) -> DataFrame:
+    """Count the property sales the cleaning must treat specially, one row per rule.
+
+    ``address_missing``: NULL property address. ``address_unfillable``: NULL
+    address and no other sale of the parcel has one (or no parcel).
+    ``address_without_comma``: an address the first-comma split cannot
+    divide. ``owner_address_over_four_parts``: an owner address with more
+    than four comma- or period-separated parts, which the right-hand split
+    leaves empty. ``repeated_sale``: sales that repeat an earlier one with the
+    same address, price, sale date and legal reference.
+    """
+    address = F.col("property_address")
+    donors = cleaning.peer_donors(housing).select("parcel_id", F.lit(True).alias("_donor"))
+    flagged = housing.select("parcel_id", "property_address", "owner_address").join(
+        donors, "parcel_id", "left"
+    )
+    parts = F.size(F.split(F.col("owner_address"), "[.,]", -1))
+    counts = flagged.agg(
+        _count_if(address.isNull(), "address_missing"),
+        _count_if(address.isNull() & F.col("_donor").isNull(), "address_unfillable"),
+        _count_if(address.isNotNull() & (F.instr(address, ",") == 0), "address_without_comma"),
+        _count_if(
+            F.col("owner_address").isNotNull() & (parts > 4), "owner_address_over_four_parts"
+        ),
+    )
+    rules = [
+        "address_missing",
+        "address_unfillable",
+        "address_without_comma",
+        "owner_address_over_four_parts",
+    ]
+    singles = _rule_rows(counts, rules)
+    repeated = cleaning.find_duplicates(housing).agg(F.count("*").alias("repeated_sale"))
+    return singles.unionByName(_rule_rows(repeated, ["repeated_sale"]))

@@ -95,3 +95,7 @@ def housing_clean_as_written(
     """The cleaning script exactly as written (duplicates kept), stored as ``table``."""
     cleaned = ops.clean_housing(_housing(spark, source_dir), dedupe=False)
     return replace_table(cleaned, table, location)
+
+
+def housing_sales_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.housing_sales_validation(_housing(spark, source_dir))
