@@ -21,18 +21,22 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 def absence_over_threshold(
     spark: SparkSession, source_dir: str, threshold: float = ops.ABSENCE_THRESHOLD
 ) -> DataFrame:
+    """Intraday shifts whose absence rate is above ``threshold``."""
     return ops.absence_over_threshold(_intraday(spark, source_dir), threshold=threshold)
 
 
 def unvalidated_absences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consolidated absences that have no validation yet."""
     return ops.unvalidated_absences(_log(spark, source_dir))
 
 
 def html_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One HTML table per team of its above-threshold absence shifts."""
     return ops.html_tables(ops.absence_over_threshold(_intraday(spark, source_dir)))
 
 
 def manager_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One draft absence message per configured team."""
     return ops.manager_reports(
         ops.absence_over_threshold(_intraday(spark, source_dir)),
         load(spark, source_dir, "report_settings"),
@@ -40,10 +44,12 @@ def manager_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validation_queue_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open absences and employees waiting for validation per team."""
     return ops.validation_queue_by_team(_log(spark, source_dir))
 
 
 def team_absence_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shifts, minutes and shifts over threshold per (team, day)."""
     return ops.team_absence_summary(_intraday(spark, source_dir))
 
 

@@ -19,6 +19,7 @@ def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every daily report with a date-only copy of its timestamp."""
     return ops.standardize_report_date(_daily(spark, source_dir))
 
 
@@ -28,6 +29,7 @@ def daily_death_rate(
     location: str = ops.DEATH_RATE_LOCATION,
     since: str = ops.RATE_SINCE,
 ) -> DataFrame:
+    """Deaths per case as a percent label, by day, for one location from ``since``."""
     return ops.daily_death_rate(_daily(spark, source_dir), location, since)
 
 
@@ -37,46 +39,57 @@ def daily_exposure_rate(
     location: str = ops.EXPOSURE_RATE_LOCATION,
     since: str = ops.RATE_SINCE,
 ) -> DataFrame:
+    """Cases per head as a percent label, by day, for one location from ``since``."""
     return ops.daily_exposure_rate(_daily(spark, source_dir), location, since)
 
 
 def daily_rates_all_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both daily percent labels for every located report."""
     return ops.daily_rates_all_locations(_daily(spark, source_dir))
 
 
 def peak_infection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peak case total per location and its percent of population."""
     return ops.peak_infection_rate(_daily(spark, source_dir))
 
 
 def peak_death_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peak death total per location and its percent of population."""
     return ops.peak_death_count(_daily(spark, source_dir))
 
 
 def continent_peak_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest single-location death total per continent."""
     return ops.continent_peak_deaths(_daily(spark, source_dir))
 
 
 def global_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: new cases and deaths of all locations and deaths per case."""
     return ops.global_totals(_daily(spark, source_dir))
 
 
 def continent_daily_new_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New cases, deaths and reporting locations per (continent, day)."""
     return ops.continent_daily_new_cases(_daily(spark, source_dir))
 
 
 def cumulative_vaccinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running vaccination total per location by report date."""
     return ops.cumulative_vaccinations(_daily(spark, source_dir))
 
 
 def vaccination_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running vaccinations with the total as a percent of population."""
     return ops.vaccination_coverage(_daily(spark, source_dir))
 
 
 def latest_vaccination_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total and coverage of each location on its latest date."""
     return ops.latest_vaccination_coverage(_daily(spark, source_dir))
 
 
 def epidemic_daily_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of aggregate rows, repeats and unreadable dose text."""
     return quality.epidemic_daily_validation(_daily(spark, source_dir))
 
 
