@@ -50,3 +50,27 @@ SELECT team_id, work_date, CAST(count(*) AS BIGINT) AS shifts,
        CAST(count(*) FILTER (WHERE absence_rate > 0.0001) AS BIGINT) AS over_threshold
 FROM intraday_attendance GROUP BY team_id, work_date
 """
+
+ATTENDANCE_VALIDATION_SQL = """
+WITH s AS (
+  SELECT i.absence_rate, i.scheduled_minutes, c.team_id AS configured
+  FROM intraday_attendance i
+  LEFT JOIN (SELECT DISTINCT team_id FROM report_settings) c ON i.team_id = c.team_id
+)
+SELECT 'rate_missing' AS rule,
+       CAST(count(*) FILTER (WHERE absence_rate IS NULL) AS BIGINT) AS violations FROM s
+UNION ALL
+SELECT 'rate_at_threshold', CAST(count(*) FILTER (WHERE absence_rate = 0.0001) AS BIGINT) FROM s
+UNION ALL
+SELECT 'zero_scheduled', CAST(count(*) FILTER (WHERE scheduled_minutes = 0) AS BIGINT) FROM s
+UNION ALL
+SELECT 'team_without_settings', CAST(count(*) FILTER (WHERE configured IS NULL) AS BIGINT) FROM s
+UNION ALL
+SELECT 'status_with_spaces', CAST(count(*) FILTER (
+         WHERE lower(trim(status)) = 'absent' AND lower(status) <> 'absent') AS BIGINT)
+FROM attendance_log
+UNION ALL
+SELECT 'validation_only_spaces', CAST(count(*) FILTER (
+         WHERE length(validation) > 0 AND trim(validation) = '') AS BIGINT)
+FROM attendance_log
+"""

@@ -119,3 +119,43 @@ def housing_sales_validation(housing: DataFrame) -> DataFrame:
     singles = _rule_rows(counts, rules)
     repeated = cleaning.find_duplicates(housing).agg(F.count("*").alias("repeated_sale"))
     return singles.unionByName(_rule_rows(repeated, ["repeated_sale"]))
+
+
+def attendance_validation(
+    intraday: DataFrame, log: DataFrame, settings: DataFrame, threshold: float = 0.0001
+) -> DataFrame:
+    """Count attendance rows the absence reports handle specially, one row per rule.
+
+    ``rate_missing``: shifts with a NULL absence rate (never reported).
+    ``rate_at_threshold``: shifts exactly at the threshold (not above it).
+    ``zero_scheduled``: shifts with no scheduled minutes.
+    ``team_without_settings``: shifts of teams that have no report settings,
+    so no message carries them. ``status_with_spaces``: log entries whose
+    status reads absent only after trimming spaces (the queue skips them).
+    ``validation_only_spaces``: log entries whose validation is spaces only
+    (not blank, so not queued).
+    """
+    teams = settings.select("team_id").distinct().withColumn("_configured", F.lit(True))
+    shifts = intraday.select("team_id", "absence_rate", "scheduled_minutes").join(
+        teams, "team_id", "left"
+    )
+    rate = F.col("absence_rate")
+    shift_counts = shifts.agg(
+        _count_if(rate.isNull(), "rate_missing"),
+        _count_if(rate == F.lit(threshold), "rate_at_threshold"),
+        _count_if(F.col("scheduled_minutes") == 0, "zero_scheduled"),
+        _count_if(F.col("_configured").isNull(), "team_without_settings"),
+    )
+    status, validation = F.col("status"), F.col("validation")
+    log_counts = log.agg(
+        _count_if(
+            (F.lower(F.trim(status)) == "absent") & (F.lower(status) != "absent"),
+            "status_with_spaces",
+        ),
+        _count_if(
+            (F.length(validation) > 0) & (F.trim(validation) == ""), "validation_only_spaces"
+        ),
+    )
+    shift_rules = ["rate_missing", "rate_at_threshold", "zero_scheduled", "team_without_settings"]
+    log_rules = ["status_with_spaces", "validation_only_spaces"]
+    return _rule_rows(shift_counts, shift_rules).unionByName(_rule_rows(log_counts, log_rules))

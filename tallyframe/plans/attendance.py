@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import attendance as ops
+from tallyframe.operators import quality
 from tallyframe.plans.common import load
 from tallyframe.sources import replace_table
 
@@ -89,3 +90,12 @@ def export_report_pages(drafts: DataFrame, path: str, key: str = "team_id") -> N
     ``path`` must not exist yet: an export never replaces an earlier one.
     """
     drafts.select(key, "html_body").write.mode("errorifexists").partitionBy(key).text(path)
+
+
+def attendance_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of shifts and log entries the absence reports handle specially, one row per rule."""
+    return quality.attendance_validation(
+        _intraday(spark, source_dir),
+        _log(spark, source_dir),
+        load(spark, source_dir, "report_settings"),
+    )
