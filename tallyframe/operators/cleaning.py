@@ -272,7 +272,7 @@ def drop_unused_columns(df: DataFrame, cols: Sequence[str] = ("sale_date",)) ->
 
 
 def clean_housing(df: DataFrame, dedupe: bool = True, donors: DataFrame | None = None) -> DataFrame:
-    """The whole cleaning script, in its order.
+    """All cleaning steps, in their order.
 
     Date copy, address fill, both address splits, flag recoding, then (with
     ``dedupe``) removal of repeated sales keyed on the filled address and the

@@ -106,7 +106,7 @@ def housing_clean_as_written(
     table: str = "housing_clean_as_written",
     location: str | None = None,
 ) -> DataFrame:
-    """The cleaning script exactly as written (duplicates kept), stored as ``table``."""
+    """Every cleaning step except duplicate removal, stored as ``table``."""
     cleaned = ops.clean_housing(_housing(spark, source_dir), dedupe=False)
     return replace_table(cleaned, table, location)
 

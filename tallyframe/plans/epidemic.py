@@ -151,7 +151,7 @@ def vaccination_view(
 def epidemic_reporting_refresh(
     spark: SparkSession, source_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Rerun the whole epidemic script after a load and store each result.
+    """Rerun every epidemic analysis after a load and store each result.
 
     Loads the daily table, then stores the rates, peaks, global totals and
     running vaccinations as tables computed from the stored daily table,
