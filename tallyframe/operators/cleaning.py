@@ -257,13 +257,18 @@ def remove_duplicates(
 ) -> DataFrame:
     """Keep the record with the lowest ``order_by`` of each group of equal ``keys``.
 
-    A grouped ``min_by`` over the whole record combines map-side, so a group
-    holding a large share of the rows costs one record per task before the
-    shuffle. Applying it twice equals applying it once.
+    Written as ``row_number() = 1``, which Catalyst plans with a partial
+    group limit before the shuffle: every task keeps only its lowest record
+    per key, so a group holding a large share of the rows costs one record
+    per task on the wire. NULL keys group together. Applying it twice equals
+    applying it once.
     """
-    columns = df.columns
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("_kept"))
-    return kept.select(*[F.col("_kept")[c].alias(c) for c in columns])
+    window = Window.partitionBy(*keys).orderBy(F.col(order_by))
+    return (
+        df.withColumn("_keep_rank", F.row_number().over(window))
+        .filter(F.col("_keep_rank") == 1)
+        .drop("_keep_rank")
+    )
 
 
 def drop_unused_columns(df: DataFrame, cols: Sequence[str] = ("sale_date",)) -> DataFrame:

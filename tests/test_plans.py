@@ -51,3 +51,9 @@ def test_running_vaccination_window_runs_on_days_not_rows(spark):
     plan = _plan(epidemic.cumulative_vaccinations(spark, scale_dir("sf0.01")))
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:] or "SortAggregate" in plan[window_at:]
+
+
+def test_duplicate_removal_limits_each_group_before_the_shuffle(spark):
+    plan = _plan(cleaning.remove_duplicates(spark, scale_dir("sf0.01")))
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning"))
+    assert "Partial" in plan[partial : plan.index("\n", partial)]
