@@ -12,6 +12,7 @@ the table as it was, to be resumed with the same batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +96,34 @@ def add_batch(spark: SparkSession, table: str, batch_id: str, state_path: str) -
     """The current manifest plus one batch."""
     new = spark.createDataFrame([(batch_id, state_path)], MANIFEST_SCHEMA)
     return manifest(spark, table).unionByName(new)
+
+
+# Number of state folders a manifest may reference before they are compacted.
+COMPACT_AFTER = 16
+
+
+def compact_state(
+    spark: SparkSession,
+    table: str,
+    ledger: DataFrame,
+    location: str | None,
+    reducers: dict[str, Callable[[DataFrame], DataFrame]],
+    every: int | None = None,
+) -> DataFrame:
+    """Fold the ledger's state folders into one once there are ``every`` of them
+    (default :data:`COMPACT_AFTER`).
+
+    Each ``reducers[kind]`` turns the union of all folders' ``kind`` state
+    into an equivalent smaller one (sums of sums, distinct pairs, winners of
+    winners). The compacted folder is new; the returned ledger points every
+    batch at it and takes effect with the next commit, so reads stay bounded
+    by one compacted folder plus the recent batches.
+    """
+    paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
+    if len(paths) < (every or COMPACT_AFTER):
+        return ledger
+    target = new_state_path(spark, table, "compacted", location)
+    for kind, reduce in reducers.items():
+        merged = spark.read.parquet(*[f"{p}/{kind}" for p in paths])
+        reduce(merged).write.mode("errorifexists").parquet(f"{target}/{kind}")
+    return ledger.select("batch_id", F.lit(target).alias("state_path"))

@@ -55,6 +55,23 @@ def _batch_state(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _fold_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_key").agg(
+        F.sum("total_sale").alias("total_sale"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
+# How each kind of per-batch state folds into one equivalent folder.
+_STATE_REDUCERS = {
+    "totals": _fold_totals,
+    "orders": lambda df: df.distinct(),
+    "products": lambda df: df.distinct(),
+}
+
+
 def _metrics(spark: SparkSession, state_paths: list[str], touched: DataFrame) -> DataFrame:
     def part(kind: str) -> DataFrame:
         return spark.read.parquet(*[f"{p}/{kind}" for p in state_paths]).join(
@@ -99,9 +116,10 @@ def merge_customer_report_batch(
     for kind, df in _batch_state(lines).items():
         df.write.mode("errorifexists").parquet(f"{state_path}/{kind}")
     ledger = batches.add_batch(spark, table, batch_id, state_path)
-    paths = [r.state_path for r in ledger.select("state_path").collect()]
+    paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
     touched = spark.read.parquet(f"{state_path}/totals").select("customer_key")
     fresh = ops.report_from_metrics(_metrics(spark, paths, touched), customers, as_of)
+    ledger = batches.compact_state(spark, table, ledger, location, _STATE_REDUCERS)
     if spark.catalog.tableExists(table):
         kept = spark.table(table).join(touched, "customer_key", "left_anti")
         data = kept.unionByName(fresh)

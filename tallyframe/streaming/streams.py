@@ -133,6 +133,9 @@ def start_housing_dedupe(
 
     def merge(spark, received, batch_id, state_path, location):
         ledger = batches.add_batch(spark, table, batch_id, state_path)
+        ledger = batches.compact_state(
+            spark, table, ledger, location, {"rows": cleaning.remove_duplicates}
+        )
         batches.commit_version(spark, table, ledger, ledger, location)
 
     writer = (
@@ -145,7 +148,7 @@ def start_housing_dedupe(
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     """The de-duplicated sales kept by :func:`start_housing_dedupe` under ``table``."""
-    paths = [f"{r.state_path}/rows" for r in batches.manifest(spark, table).collect()]
+    paths = sorted({f"{r.state_path}/rows" for r in batches.manifest(spark, table).collect()})
     schema = schema_of("housing_sales")
     if not paths:
         return spark.createDataFrame([], schema)
@@ -190,7 +193,7 @@ def start_sales_by_month(
             F.sum("_quantities").alias("_quantities"),
         )
         ledger = batches.add_batch(spark, table, batch_id, state_path)
-        paths = [f"{r.state_path}/pairs" for r in ledger.select("state_path").collect()]
+        paths = sorted({f"{r.state_path}/pairs" for r in ledger.select("state_path").collect()})
         touched = part.select("order_month")
         pairs = (
             spark.read.schema("order_month date, customer_key bigint")
@@ -214,6 +217,9 @@ def start_sales_by_month(
         )
         if spark.catalog.tableExists(table):
             fresh = spark.table(table).join(touched, "order_month", "left_anti").unionByName(fresh)
+        ledger = batches.compact_state(
+            spark, table, ledger, location, {"pairs": lambda df: df.distinct()}
+        )
         batches.commit_version(spark, table, fresh, ledger, location, extra={"totals": totals})
 
     rows = read_landing(spark, landing_dir, "fact_sales")
