@@ -98,6 +98,31 @@ def add_batch(spark: SparkSession, table: str, batch_id: str, state_path: str) -
     return manifest(spark, table).unionByName(new)
 
 
+COMPACTED = "batch-compacted-"
+
+
+def is_compacted(state_path: str) -> bool:
+    """Whether a state folder was written by :func:`compact_state`."""
+    return state_path.rstrip("/").rsplit("/", 1)[-1].startswith(COMPACTED)
+
+
+def union_state(
+    spark: SparkSession, paths: list[str], schema: T.StructType | str | None = None
+) -> DataFrame:
+    """Union the state folders ``paths``; compacted ones are read on their own,
+    since they may be partitioned while per-batch folders are not. A declared
+    ``schema`` also reads folders of batches that produced no state rows."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    plain = [p for p in paths if not is_compacted(p.rsplit("/", 1)[0])]
+    parts = [reader.parquet(p) for p in paths if is_compacted(p.rsplit("/", 1)[0])]
+    if plain:
+        parts.append(reader.parquet(*plain))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Number of state folders a manifest may reference before they are compacted.
 COMPACT_AFTER = 16
 
@@ -109,6 +134,8 @@ def compact_state(
     location: str | None,
     reducers: dict[str, Callable[[DataFrame], DataFrame]],
     every: int | None = None,
+    partition_by: dict[str, list[str]] | None = None,
+    schemas: dict[str, T.StructType | str] | None = None,
 ) -> DataFrame:
     """Fold the ledger's state folders into one once there are ``every`` of them
     (default :data:`COMPACT_AFTER`).
@@ -117,13 +144,19 @@ def compact_state(
     into an equivalent smaller one (sums of sums, distinct pairs, winners of
     winners). The compacted folder is new; the returned ledger points every
     batch at it and takes effect with the next commit, so reads stay bounded
-    by one compacted folder plus the recent batches.
+    by one compacted folder plus the recent batches. ``partition_by`` names
+    partition columns per kind, so that readers of the compacted state can
+    prune it.
     """
     paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
     if len(paths) < (every or COMPACT_AFTER):
         return ledger
     target = new_state_path(spark, table, "compacted", location)
     for kind, reduce in reducers.items():
-        merged = spark.read.parquet(*[f"{p}/{kind}" for p in paths])
-        reduce(merged).write.mode("errorifexists").parquet(f"{target}/{kind}")
+        merged = union_state(spark, [f"{p}/{kind}" for p in paths], (schemas or {}).get(kind))
+        writer = reduce(merged).write.mode("errorifexists")
+        columns = (partition_by or {}).get(kind)
+        if columns:
+            writer = writer.partitionBy(*columns)
+        writer.parquet(f"{target}/{kind}")
     return ledger.select("batch_id", F.lit(target).alias("state_path"))

@@ -64,6 +64,14 @@ def _fold_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+# Columns of each kind of per-batch state.
+_STATE_SCHEMAS = {
+    "totals": "customer_key bigint, total_sale bigint, total_quantity bigint, "
+    "first_order_date date, last_order_date date",
+    "orders": "customer_key bigint, order_number string",
+    "products": "customer_key bigint, product_key bigint",
+}
+
 # How each kind of per-batch state folds into one equivalent folder.
 _STATE_REDUCERS = {
     "totals": _fold_totals,
@@ -74,9 +82,9 @@ _STATE_REDUCERS = {
 
 def _metrics(spark: SparkSession, state_paths: list[str], touched: DataFrame) -> DataFrame:
     def part(kind: str) -> DataFrame:
-        return spark.read.parquet(*[f"{p}/{kind}" for p in state_paths]).join(
-            touched, "customer_key", "left_semi"
-        )
+        paths = [f"{p}/{kind}" for p in state_paths]
+        state = batches.union_state(spark, paths, _STATE_SCHEMAS[kind])
+        return state.join(touched, "customer_key", "left_semi")
 
     totals = part("totals").groupBy("customer_key").agg(
         F.sum("total_sale").alias("total_sale"),
@@ -117,9 +125,12 @@ def merge_customer_report_batch(
         df.write.mode("errorifexists").parquet(f"{state_path}/{kind}")
     ledger = batches.add_batch(spark, table, batch_id, state_path)
     paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
-    touched = spark.read.parquet(f"{state_path}/totals").select("customer_key")
+    totals_schema = _STATE_SCHEMAS["totals"]
+    touched = spark.read.schema(totals_schema).parquet(f"{state_path}/totals").select("customer_key")
     fresh = ops.report_from_metrics(_metrics(spark, paths, touched), customers, as_of)
-    ledger = batches.compact_state(spark, table, ledger, location, _STATE_REDUCERS)
+    ledger = batches.compact_state(
+        spark, table, ledger, location, _STATE_REDUCERS, schemas=_STATE_SCHEMAS
+    )
     if spark.catalog.tableExists(table):
         kept = spark.table(table).join(touched, "customer_key", "left_anti")
         data = kept.unionByName(fresh)

@@ -72,7 +72,8 @@ def start_unvalidated_absences(
 ) -> StreamingQuery:
     """Append each consolidated entry that joins the unvalidated-absence queue exactly once."""
     rows = read_landing(spark, landing_dir, "attendance_log")
-    return _file_sink(attendance.unvalidated_absences(rows), sink_dir, checkpoint_dir, available_now)
+    queue = attendance.unvalidated_absences(rows)
+    return _file_sink(queue, sink_dir, checkpoint_dir, available_now)
 
 
 def read_file_sink(spark: SparkSession, sink_dir: str, table: str) -> DataFrame:
@@ -80,6 +81,9 @@ def read_file_sink(spark: SparkSession, sink_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(sink_dir)
 
 
+# Columns of the monthly stream's distinct (month, customer) state.
+_PAIRS = "order_month date, customer_key bigint"
+
 MergeFn = Callable[[SparkSession, DataFrame, str, str, str | None], None]
 
 
@@ -134,7 +138,12 @@ def start_housing_dedupe(
     def merge(spark, received, batch_id, state_path, location):
         ledger = batches.add_batch(spark, table, batch_id, state_path)
         ledger = batches.compact_state(
-            spark, table, ledger, location, {"rows": cleaning.remove_duplicates}
+            spark,
+            table,
+            ledger,
+            location,
+            {"rows": cleaning.remove_duplicates},
+            schemas={"rows": schema_of("housing_sales")},
         )
         batches.commit_version(spark, table, ledger, ledger, location)
 
@@ -152,7 +161,7 @@ def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     schema = schema_of("housing_sales")
     if not paths:
         return spark.createDataFrame([], schema)
-    return cleaning.remove_duplicates(spark.read.schema(schema).parquet(*paths))
+    return cleaning.remove_duplicates(batches.union_state(spark, paths, schema))
 
 
 def start_sales_by_month(
@@ -169,6 +178,9 @@ def start_sales_by_month(
     its per-month sums to the stored ones and stores its distinct (month,
     customer) pairs in its own folder; only the months an epoch touches have
     their distinct customers recounted, over the pairs of committed epochs.
+    Compacted pairs are partitioned by month and read with the touched months
+    as a literal filter, so Spark prunes to those months (an epoch touches at
+    most the calendar months its lines fall in).
     """
 
     def merge(spark, received, batch_id, state_path, location):
@@ -193,12 +205,13 @@ def start_sales_by_month(
             F.sum("_quantities").alias("_quantities"),
         )
         ledger = batches.add_batch(spark, table, batch_id, state_path)
-        paths = sorted({f"{r.state_path}/pairs" for r in ledger.select("state_path").collect()})
+        paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
         touched = part.select("order_month")
+        months = [r.order_month for r in touched.collect()]
         pairs = (
-            spark.read.schema("order_month date, customer_key bigint")
-            .parquet(*paths)
-            .join(touched, "order_month", "left_semi")
+            batches.union_state(spark, [f"{p}/pairs" for p in paths], _PAIRS)
+            .select("order_month", "customer_key")
+            .filter(F.col("order_month").isin(months))
         )
         customers = pairs.groupBy("order_month").agg(
             F.count_distinct("customer_key").alias("total_customer")
@@ -218,7 +231,13 @@ def start_sales_by_month(
         if spark.catalog.tableExists(table):
             fresh = spark.table(table).join(touched, "order_month", "left_anti").unionByName(fresh)
         ledger = batches.compact_state(
-            spark, table, ledger, location, {"pairs": lambda df: df.distinct()}
+            spark,
+            table,
+            ledger,
+            location,
+            {"pairs": lambda df: df.distinct()},
+            partition_by={"pairs": ["order_month"]},
+            schemas={"pairs": _PAIRS},
         )
         batches.commit_version(spark, table, fresh, ledger, location, extra={"totals": totals})
 

@@ -31,3 +31,18 @@ def test_upsert_with_compaction_equals_report(spark, store, monkeypatch):
         table="t_upsert_compacted", location=store,
     )
     assert _rows(again) == _rows(sales.customer_report(spark, src, "2025-01-01"))
+
+
+def test_upsert_accepts_a_batch_without_dated_lines(spark, store):
+    src = scale_dir("odd")
+    lines = load(spark, src, "fact_sales")
+    customers = load(spark, src, "dim_customers")
+    merge_customer_report_batch(
+        spark, lines.filter(F.col("order_date").isNull()), customers, "undated", "2025-01-01",
+        table="t_upsert_undated", location=store,
+    )
+    merged = merge_customer_report_batch(
+        spark, lines.filter(F.col("order_date").isNotNull()), customers, "dated", "2025-01-01",
+        table="t_upsert_undated", location=store,
+    )
+    assert _rows(merged) == _rows(sales.customer_report(spark, src, "2025-01-01"))
