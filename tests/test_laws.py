@@ -99,3 +99,15 @@ def test_approximate_customers_within_five_percent(spark, scale):
             assert row.total_sales == want[k].total_sales
             assert row.total_quantity == want[k].total_quantity
             assert abs(row.total_customer - want[k].total_customer) <= 0.05 * want[k].total_customer
+
+
+def test_command_line_runner_writes_the_result(spark, store):
+    from tallyframe import run
+
+    out = f"{store}/by_year"
+    run.main(["sales.sales_by_year", scale_dir("sf0.01"), out])
+    assert spark.read.parquet(out).count() == load(spark, scale_dir("sf0.01"), "fact_sales").filter(
+        "order_date IS NOT NULL"
+    ).selectExpr("year(order_date)").distinct().count()
+    with pytest.raises(SystemExit):
+        run.resolve("nothing.here")
