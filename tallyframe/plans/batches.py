@@ -67,6 +67,11 @@ def new_state_path(spark: SparkSession, table: str, batch_id: str, location: str
     return f"{root}/state/{table}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
 
 
+def new_version(spark: SparkSession, table: str, location: str | None) -> str:
+    """A fresh folder for the table's next version."""
+    return new_version_path(storage_root(spark, location), table)
+
+
 def commit_version(
     spark: SparkSession,
     table: str,
@@ -74,10 +79,12 @@ def commit_version(
     batches: DataFrame,
     location: str | None,
     extra: dict[str, DataFrame] | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Write ``data``, any ``extra`` state and the manifest ``batches`` as a new
-    version, then swap the table to it."""
-    root = new_version_path(storage_root(spark, location), table)
+    version (in ``root`` when the caller already wrote state there), then swap
+    the table to it."""
+    root = root or new_version(spark, table, location)
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
     data.write.mode("errorifexists").parquet(f"{root}/data")

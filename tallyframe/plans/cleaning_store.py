@@ -41,6 +41,13 @@ def _keys_match(left: DataFrame, right: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so later steps reuse the rows
+    instead of recomputing them (and their lineage ends at the folder)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _finish(prepared: DataFrame) -> DataFrame:
     return ops.drop_unused_columns(prepared.drop(_RAW_ADDRESS))
 
@@ -65,8 +72,9 @@ def merge_housing_batch(
     received = spark.read.parquet(state_path).select(*raw_columns)
 
     prepared_old = batches.version_part(spark, table, "prepared")
+    root = batches.new_version(spark, table, location)
     if prepared_old is None:
-        prepared_new = prepare(received)
+        prepared_new = _written(prepare(received), f"{root}/prepared")
         data = ops.remove_duplicates(prepared_new).transform(_finish)
     else:
         ids = received.select("unique_id")
@@ -86,7 +94,7 @@ def merge_housing_batch(
         raw = _raw_of(touched_old, raw_columns).join(ids, "unique_id", "left_anti")
         repared = prepare(raw.unionByName(received)).persist()
         untouched = prepared_old.join(touched_old.select("unique_id"), "unique_id", "left_anti")
-        prepared_new = untouched.unionByName(repared)
+        prepared_new = _written(untouched.unionByName(repared), f"{root}/prepared")
 
         keys = (
             touched_old.select(*ops.DUPLICATE_KEYS)
@@ -102,9 +110,7 @@ def merge_housing_batch(
         )
         data = spark.table(table).join(dropped, "unique_id", "left_anti").unionByName(survivors)
     ledger = batches.add_batch(spark, table, batch_id, state_path)
-    stored = batches.commit_version(
-        spark, table, data, ledger, location, extra={"prepared": prepared_new}
-    )
+    stored = batches.commit_version(spark, table, data, ledger, location, root=root)
     if prepared_old is not None:
         touched_old.unpersist()
         repared.unpersist()
