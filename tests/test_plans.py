@@ -57,3 +57,12 @@ def test_duplicate_removal_limits_each_group_before_the_shuffle(spark):
     plan = _plan(cleaning.remove_duplicates(spark, scale_dir("sf0.01")))
     partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning"))
     assert "Partial" in plan[partial : plan.index("\n", partial)]
+
+
+@pytest.mark.parametrize("job", [sales.running_sales, sales.category_share], ids=lambda j: j.__name__)
+def test_unpartitioned_windows_run_over_aggregates(spark, job):
+    plan = _plan(job(spark, scale_dir("sf0.01")))
+    window_at = plan.index("Window [")
+    below = plan[window_at:]
+    assert "SinglePartition" in below
+    assert below.index("HashAggregate") < below.index("FileScan")
