@@ -92,3 +92,23 @@ def test_load_matches_and_rejects_other_schema(spark, store):
     with pytest.raises(SchemaMismatch):
         jobs.epidemic_daily_load(spark, bad, table="t_daily_loaded", location=store)
     assert spark.table("t_daily_loaded").count() == len(loaded.collect())
+
+
+def test_refresh_stores_every_result(spark, store):
+    source = scale_dir("sf0.01")
+    counts = {
+        r.table_name: r.row_count
+        for r in jobs.epidemic_reporting_refresh(spark, source, location=store).collect()
+    }
+    assert counts["epidemic_daily_converted"] == len(duck_rows(ref.EPIDEMIC_DAILY_LOAD_SQL, source))
+    assert counts["epidemic_vaccination_coverage"] == len(
+        duck_rows(ref.VACCINATION_COVERAGE_SQL, source)
+    )
+    assert counts["percent_population_vaccinated"] == len(duck_rows(ref.VACCINATION_VIEW_SQL, source))
+    assert_same_rows(
+        spark.table("epidemic_peak_death_count").collect(),
+        duck_rows(ref.PEAK_DEATH_COUNT_SQL, source),
+    )
+    assert_same_rows(
+        spark.table("epidemic_global_totals").collect(), duck_rows(ref.GLOBAL_TOTALS_SQL, source)
+    )
