@@ -9,6 +9,7 @@ the item's question and answer really occur around the passage.
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,17 +22,37 @@ from pyspark.sql import functions as F
 #: Words of a passage; passages overlap by half, so a shorter item lies whole in one of them.
 PASSAGE_WORDS = 128
 #: An item is retrieved if a passage reaches this share of the score of the item's own text.
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.6
 #: Share of a question's or answer's word n-grams that must occur in the text around the passage.
 LEAST_OVERLAP = 0.6
 GRAM = 3
 K1, B = 1.2, 0.75
 #: Items in a block of the index.
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
 INDEX_CHARACTERS = 20_000_000
 
-_WORD = regex.compile(r"\w+")
+#: Characters around a word that do not belong to it.
+_EDGES = string.punctuation + "¡¿«»“”„‘’…–—"
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words between white space, without the punctuation around them."""
+    return [word for word in (token.strip(_EDGES) for token in text.lower().split()) if word]
+
+
+class _TermNumbers(dict):
+    """Term number of each token seen in a text; words that no item has share the number after the last."""
+
+    def __init__(self, terms: dict[str, int]) -> None:
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= 1 << 20:
+            self.clear()
+        number = self[token] = self.terms.get(token.strip(_EDGES), len(self.terms))
+        return number
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -47,29 +68,44 @@ class ItemIndex:
     """BM25 index of benchmark items; an item's scores are shares of what its own text scores."""
 
     def __init__(self, items: list[tuple[int, str, str]]) -> None:
-        words = [_WORD.findall(f"{question} {answer}".lower()) for _, question, answer in items]
+        words = [words_of(f"{question} {answer}") for _, question, answer in items]
         held = [k for k, own in enumerate(words) if own]
         self.items = [items[k] for k in held]
         words = [words[k] for k in held]
         self.longest = max(map(len, words), default=0)
         mean = sum(map(len, words)) / max(1, len(words))
         frequency = Counter(w for own in words for w in set(own))
-        self.terms = {w: k for k, w in enumerate(frequency)}
+        terms = {w: k for k, w in enumerate(frequency)}
+        self.numbers = _TermNumbers(terms)
         rarity = {w: math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         blocks = max(1, math.ceil(len(words) / BLOCK_ITEMS))
-        self.block_best = np.zeros((len(self.terms) + 1, blocks), np.float32)
+        self.block_best = np.zeros((len(terms) + 1, blocks), np.float32)
         for item, own in enumerate(words):
             norm = K1 * (1 - B + B * len(own) / mean)
             score = {w: rarity[w] * n * (K1 + 1) / (n + norm) for w, n in Counter(own).items()}
             whole = sum(score.values())
             for w, value in score.items():
-                term = self.terms[w]
+                term = terms[w]
                 postings[term].append((item, value / whole))
                 best = self.block_best[term, item // BLOCK_ITEMS]
                 self.block_best[term, item // BLOCK_ITEMS] = max(best, value / whole)
         self.postings = dict(postings)
-        self.grams = [(_grams(q), _grams(a)) for _, q, a in self.items]
+        self.parts = [[words_of(part) for part in item[1:]] for item in self.items]
+
+    def reachable(self, terms: np.ndarray) -> np.ndarray:
+        """Passages of a text, by number, in which some block may reach the threshold.
+
+        Adds up the blocks' best scores over the distinct terms of each half
+        passage; a term in both halves counts twice, which only loosens the bound.
+        """
+        step = PASSAGE_WORDS // 2
+        width = len(self.block_best)
+        keys = np.unique(np.arange(len(terms)) // step * width + terms)
+        halves, starts = np.unique(keys // width, return_index=True)
+        best = np.zeros((-(-len(terms) // step) + 1, self.block_best.shape[1]), np.float32)
+        best[halves] = np.add.reduceat(self.block_best[keys % width], starts)
+        return np.flatnonzero((best[:-1] + best[1:]).max(1) >= LEAST_SCORE - 1e-4)
 
     def search(self, terms: np.ndarray, least: float = LEAST_SCORE) -> dict[int, float]:
         """All items that the distinct ``terms`` score at least ``least``, with their scores."""
@@ -110,13 +146,13 @@ class ItemIndex:
         return found
 
 
-def _grams(text: str | list[str]) -> set[tuple[str, ...]]:
-    words = _WORD.findall(text.lower()) if isinstance(text, str) else text
-    return {tuple(words[k : k + GRAM]) for k in range(max(1, len(words) - GRAM + 1))} if words else set()
-
-
-def _share(part: set, whole: set) -> float | None:
-    return len(part & whole) / len(part) if part else None
+def overlap(part: list[str], words: list[str]) -> float | None:
+    """Share of the part's distinct word n-grams that ``words`` hold; null for a part without words."""
+    size = min(GRAM, len(part))
+    if not size:
+        return None
+    own, there = ({tuple(x[k : k + size]) for k in range(len(x) - size + 1)} for x in (part, words))
+    return len(own & there) / len(own)
 
 
 def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, float, float | None, float | None]]:
@@ -125,21 +161,19 @@ def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, float, flo
     An item without question or answer has a null overlap there, and the other
     part decides.
     """
-    words = _WORD.findall((text or "").lower())
-    terms = np.fromiter((index.terms.get(w, -1) for w in words), np.int64, len(words))
+    tokens = (text or "").lower().split()
+    terms = np.fromiter(map(index.numbers.__getitem__, tokens), np.int64, len(tokens))
     best: dict[int, tuple] = {}
-    step = PASSAGE_WORDS // 2
-    for start in range(0, max(1, len(words) - step), step):
+    if not tokens or not index.items:
+        return []
+    for start in (index.reachable(terms) * (PASSAGE_WORDS // 2)).tolist():
         own = np.unique(terms[start : start + PASSAGE_WORDS])
-        own = own[own >= 0]
-        if not len(own):
-            continue
         for item, score in index.search(own).items():
             if item in best and best[item][1] >= score:
                 continue
-            around = words[max(0, start - index.longest) : start + PASSAGE_WORDS + index.longest]
-            there = _grams(around)
-            shares = [_share(part, there) for part in index.grams[item]]
+            around = tokens[max(0, start - index.longest) : start + PASSAGE_WORDS + index.longest]
+            around = words_of(" ".join(around))
+            shares = [overlap(part, around) for part in index.parts[item]]
             if all(x is None or x >= LEAST_OVERLAP for x in shares):
                 best[item] = (index.items[item][0], score, *shares)
     return list(best.values())

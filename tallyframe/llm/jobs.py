@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, decontamination, minhash, toxicity
+from tallyframe.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    licenses,
+    line_dedup,
+    minhash,
+    secrets,
+    topk,
+    toxicity,
+    warc,
+)
+from tallyframe.llm.storage import new_folder, stored
 
 #: One labelled document in so many is held out from learning.
 FOLDS = 5
@@ -18,7 +30,7 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """Whether a doc_id belongs to the documents that no model learns from."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) == 0
 
@@ -73,3 +85,77 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.contaminated(
         _table(spark, source_dir, "documents"), benchmark_items(spark, source_dir)
     )
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known shapes, and all spans as text."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, source_dir, "pages")
+    texts = pages.select("page_id", "url", html_text.article_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of the documents that an earlier document has already, with their offsets."""
+    return line_dedup.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def archived_captures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and resolve revisits to the responses they refer to."""
+    pages = _table(spark, source_dir, "pages")
+    folder = new_folder(pages, "archives")
+    warc.write_archives(pages, folder)
+    captures = warc.assemble(warc.read_records(spark, folder))
+    found = stored(
+        captures.select(
+            "capture_id",
+            F.try_element_at("metadata.fields", F.lit("page-id")).try_cast("long").alias("page_id"),
+            *(F.col(f"response.{c}").alias(c) for c in ("type", "refers_to", "payload_bytes", "payload_digest")),
+        ),
+        "captures",
+    )
+    held = found.where("type = 'response'").select(
+        F.col("capture_id").alias("refers_to"), F.col("page_id").alias("holder"),
+        F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest"),
+    )
+    return found.join(held, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
+        F.coalesce("payload_digest", "held_digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("holder").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, in steps of 1/64."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = _table(spark, source_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")
+    )
+    return topk.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in the documents, one row per document and licence."""
+    return licenses.find_licenses(_table(spark, source_dir, "documents"))

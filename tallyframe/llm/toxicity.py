@@ -8,6 +8,7 @@ terms in one pass over the text.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 BASE_TERMS = (
     "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless",
 )
-BASE_WEIGHT = 4.0
+BASE_WEIGHT = 5.0
 #: Phrases in which a term is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "circus clown")
 
@@ -37,6 +38,10 @@ FIT_ROWS = 20_000
 LEAST_ROWS, LEAST_SHARE = 5, 0.01
 #: Least log-odds of a learned term, and the most terms that are kept.
 LEAST_WEIGHT, MOST_TERMS = 3.0, 20_000
+#: Lengths of the stems that are learned beside whole words, to catch any ending.
+STEM_LETTERS = (4, 5, 6)
+#: Summed weight at which a short text counts as toxic.
+TOXIC_LEVEL = 4.0
 #: Words after which a text's length lowers its score by one part in two.
 LONG_TEXT_WORDS = 1_000
 
@@ -53,21 +58,28 @@ def fold(text: str) -> str:
     return text.translate(_FOLD)
 
 
-def _folded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms(text: str) -> set[str]:
+    """A text's distinct folded words, and their stems marked with a star."""
+    words = set(_WORD.findall(fold(text)))
+    return words | {word[:size] + "*" for word in words for size in STEM_LETTERS if len(word) > size}
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, toxic = [], []
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            distinct = set(_WORD.findall(fold(text or "")))
-            words += distinct
-            toxic += [label] * len(distinct)
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())], ["word", "toxic"])
+        counts = (Counter(), Counter())
+        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            counts[toxic].update(_terms(text or ""))
+        terms = list(counts[0] | counts[1])
+        columns = [terms, *([count[t] for t in terms] for count in (counts[1], counts[0]))]
+        kinds = [pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["term", "toxic", "clean"])
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, float]:
-    """Learn which words mark toxic texts; returns folded terms with their weights.
+    """Learn which words and stems mark toxic texts; returns folded terms with their weights.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with null are left
-    out). A word's weight is its log-odds of occurring in a toxic text; copies of
+    out). A term's weight is its log-odds of occurring in a toxic text; copies of
     a text count once. At most
     about ``fit_rows`` labelled rows are read, so the lexicon costs the same at
     any scale. :data:`BASE_TERMS` are always in it; without usable labels they
@@ -83,26 +95,28 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     if not toxic or not clean:
         return lexicon
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct()
-    words = rows.mapInArrow(_folded_words, "word string, toxic int").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+    terms = rows.mapInArrow(_term_counts, "term string, toxic bigint, clean bigint").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     odds = F.log((F.col("toxic") + 0.1) / toxic) - F.log((F.col("clean") + 0.1) / clean)
     marked = (
-        words.where(F.col("toxic") >= max(LEAST_ROWS, LEAST_SHARE * toxic))
-        .select("word", odds.alias("weight"), "toxic")
+        terms.where(F.col("toxic") >= max(LEAST_ROWS, LEAST_SHARE * toxic))
+        .select("term", odds.alias("weight"), "toxic")
         .where(F.col("weight") >= LEAST_WEIGHT)
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "word")
+        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term")
         .limit(MOST_TERMS)
     )
-    return lexicon | {row.word: row.weight for row in marked.collect()}
+    return lexicon | {row.term: row.weight for row in marked.collect()}
 
 
 def _automaton(lexicon: dict[str, float], exceptions: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for term, weight in lexicon.items():
-        found.add_word(term, (len(term), weight))
+        stem = term.removesuffix("*")
+        if stem == term or stem not in lexicon:
+            found.add_word(stem, (len(stem), weight, stem != term))
     for phrase in map(fold, exceptions):
-        found.add_word(phrase, (len(phrase), None))
+        found.add_word(phrase, (len(phrase), None, False))
     found.make_automaton()
     return found
 
@@ -110,21 +124,24 @@ def _automaton(lexicon: dict[str, float], exceptions: tuple[str, ...]) -> ahocor
 def text_score(text: str | None, automaton: ahocorasick.Automaton) -> float:
     """Score one text from 0 to 1: its terms' weights against its length."""
     folded = fold(text or "")
-    hits, harmless = [], []
-    for last, (size, weight) in automaton.iter(folded):
+    hits: dict[int, tuple[int, float]] = {}
+    harmless = []
+    for last, (size, weight, is_stem) in automaton.iter(folded):
         start, end = last + 1 - size, last + 1
-        if (start and folded[start - 1].isalnum()) or (end < len(folded) and folded[end].isalnum()):
+        if start and folded[start - 1].isalnum():
+            continue
+        if not is_stem and end < len(folded) and folded[end].isalnum():
             continue
         if weight is None:
             harmless.append((start, end))
         else:
-            hits.append((start, end, weight))
-    total = sum(w for s, e, w in hits if not any(a <= s and e <= b for a, b in harmless))
+            hits[start] = (end, max(weight, hits.get(start, (0, 0))[1]))
+    total = sum(w for s, (e, w) in hits.items() if not any(a <= s and e <= b for a, b in harmless))
     if not total:
         return 0.0
     words = 1 + folded.count(" ")
     level = total / (1 + math.log2(1 + words / LONG_TEXT_WORDS))
-    return level / (level + LEAST_WEIGHT / 2)
+    return level / (level + TOXIC_LEVEL)
 
 
 def toxicity(text: Column, lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> Column:
