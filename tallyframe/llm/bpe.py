@@ -8,12 +8,16 @@ encoded in near-linear time.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +25,12 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Pre-tokens up to this length are remembered, up to this many.
-REMEMBERED_BYTES, REMEMBERED = 64, 500_000
+#: Words up to this length are remembered, up to this many.
+REMEMBERED_CHARACTERS, REMEMBERED = 64, 400_000
+#: Bits of one word of the bitmap, as a power of two; Python's integers are as long as needed.
+WORD_BITS = 8
+
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,88 +39,69 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions waiting by rank; yields the lowest rank's leftmost position first.
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one pre-token: merge the lowest-ranked neighbours, leftmost first, until none can be merged.
 
-    Level 0 has a bit for each rank with a filled bucket; each further level
-    has a bit for each word of the level below that is not zero.
+    ``buckets`` holds, for each rank, the positions whose pair has that rank.
+    The filled buckets are marked in a bitmap of two levels, ``words`` and above
+    them ``top``, in which the lowest set bits lead to the lowest rank. A
+    position whose pair has changed since it was queued is skipped.
     """
-
-    def __init__(self) -> None:
-        self.levels: list[dict[int, int]] = [{}, {}, {}]
-        self.buckets: dict[int, list[int]] = {}
-
-    def add(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for level in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            held = level.get(word, 0)
-            level[word] = held | bit
-            if held:
-                break
-            rank = word
-
-    def pop(self) -> tuple[int, int] | None:
-        """Take out the next (rank, position); None if nothing waits."""
-        if not self.buckets:
-            return None
-        rank = min(self.levels[-1])
-        for level in reversed(self.levels):
-            word = level[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self._clear(rank)
-        return rank, position
-
-    def _clear(self, rank: int) -> None:
-        del self.buckets[rank]
-        for level in self.levels:
-            word = rank >> 6
-            level[word] &= ~(1 << (rank & 63))
-            if level[word]:
-                break
-            del level[word]
-            rank = word
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: merge the lowest-ranked neighbours, leftmost first, until none can be merged."""
-    whole = ranks.get(piece)
+    find = ranks.get
+    whole = find(piece)
     if whole is not None:
         return [whole]
-    size = len(piece)
+    size, low_bits = len(piece), (1 << WORD_BITS) - 1
     # Part i runs from i to after[i]; 0 marks a part that was merged into another.
     after = list(range(1, size + 1))
     before = list(range(-1, size - 1))
-    queue = RankQueue()
-    for i in range(size - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            queue.add(rank, i)
-    while (found := queue.pop()) is not None:
-        rank, i = found
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    top = 0
+    waiting = [(find(piece[i : i + 2]), i) for i in range(size - 1)]
+    while True:
+        for rank, position in waiting:
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], position)
+                continue
+            buckets[rank] = [position]
+            word = rank >> WORD_BITS
+            if word in words:
+                words[word] |= 1 << (rank & low_bits)
+            else:
+                words[word] = 1 << (rank & low_bits)
+                top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        marks = words[word]
+        lowest = marks & -marks
+        rank = (word << WORD_BITS) + lowest.bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            if marks == lowest:
+                del words[word]
+                top &= top - 1
+            else:
+                words[word] = marks ^ lowest
+        waiting = ()
         middle = after[i]
         if not middle or middle == size:
             continue
         end = after[middle]
-        if ranks.get(piece[i:end]) != rank:
-            continue  # stale: one of the two parts has grown since
+        if find(piece[i:end]) != rank:
+            continue
         after[i], after[middle] = end, 0
+        earlier = before[i]
         if end < size:
             before[end] = i
-            joined = ranks.get(piece[i : after[end]])
-            if joined is not None:
-                queue.add(joined, i)
-        if before[i] >= 0:
-            joined = ranks.get(piece[before[i] : end])
-            if joined is not None:
-                queue.add(joined, before[i])
+            waiting = ((find(piece[i : after[end]]), i),)
+        if earlier >= 0:
+            waiting += ((find(piece[earlier:end]), earlier),)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i : after[i]]])
@@ -120,35 +109,66 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Merged(dict):
-    """Token ids of pre-tokens; short ones are remembered."""
+class Encoder(dict):
+    """Encodes texts; remembers the ids of short words, each with the space before it.
+
+    Ids are kept as the bytes of 32-bit numbers, which take little memory and join fast.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= REMEMBERED_BYTES:
+    def __missing__(self, word: str) -> bytes | None:
+        ids = None if not word or word[-1].isspace() else self.pieces(" " + word)
+        if len(word) <= REMEMBERED_CHARACTERS:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[piece] = ids
+            self[word] = ids
         return ids
 
-
-def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
+    def pieces(self, text: str) -> bytes:
+        """Merge each match of the split pattern by itself."""
+        found = _SPLIT.findall(text)
+        if len(found) == 1:
+            return array("i", merge(text.encode(), self.ranks)).tobytes()
+        ids = []
+        for piece in found:
+            known = piece[0] == " " and piece[1:].isalpha()
+            ids.append(self[piece[1:]] if known else array("i", merge(piece.encode(), self.ranks)).tobytes())
+        return b"".join(ids)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text.
+
+        The split pattern starts a match at every space that follows anything
+        but white space, so the words between such spaces are encoded one by
+        one. A text with other spaces is split as a whole.
+        """
+        first, *rest = text.split(" ")
+        ids = [None] if rest and (not first or first[-1].isspace()) else [self.pieces(first)]
+        ids += map(self.__getitem__, rest)
+        return np.frombuffer(self.pieces(text) if None in ids else b"".join(ids), np.int32)
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: Broadcast) -> Encoder:
+    """The encoder of a vocabulary, kept by a worker process from task to task."""
+    return Encoder(vocabulary.value)
+
+
+def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids (array of int) of a string column; a null or empty text has none.
 
-    Each match of ``pattern`` is merged by itself. No special tokens are used:
-    text that looks like one is ordinary text.
+    No special tokens are used: text that looks like one is ordinary text.
     """
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     @F.pandas_udf("array<int>")
     def token_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        merged, split = _Merged(shared.value), regex.compile(pattern)
+        encoder = _encoder(shared)
         for batch in texts:
-            yield batch.map(lambda t: [i for piece in split.findall(t or "") for i in merged[piece]])
+            yield pd.Series([encoder.encode(text or "") for text in batch], dtype=object)
 
     return token_ids(text)
 
