@@ -125,7 +125,7 @@ def archived_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages")
     folder = new_folder(pages, "archives")
     warc.write_archives(pages, folder)
-    captures = warc.assemble(warc.read_records(spark, folder))
+    captures = warc.assemble(warc.read_records(spark, folder).drop("payload"))
     found = stored(
         captures.select(
             "capture_id",

@@ -170,6 +170,8 @@ def assemble(records: DataFrame) -> DataFrame:
     structs ``response``, ``request`` and ``metadata``; one that is missing is
     null. Records that are neither a response or revisit nor concurrent to one
     are left out. A record that occurs again under the same id counts once.
+    Columns that ``records`` lacks are left out of the structs: drop ``payload``
+    first where it is not needed, and it will not be shuffled.
     """
     answer = F.col("type").isin("response", "revisit")
     parts = {"response": answer, "request": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
@@ -178,6 +180,7 @@ def assemble(records: DataFrame) -> DataFrame:
         "request": ["record_id", "http_header"],
         "metadata": ["record_id", "fields"],
     }
+    columns = {part: [c for c in names if c in records.columns] for part, names in columns.items()}
     gathered = [
         F.first(F.when(parts[part], F.col(c)), ignorenulls=True).alias(f"{part}_{c}") for part in parts for c in columns[part]
     ]
