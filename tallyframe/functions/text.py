@@ -20,7 +20,7 @@ def parse_whole_number(col: Column, what: str = "value") -> Column:
     text = blank_to_null(col)
     return (
         F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(text.rlike(r"^[+-]?[0-9]+$"), text.cast("bigint"))
+        .when(text.rlike(r"^[+-]?[0-9]+\z"), text.cast("bigint"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"not a whole number in {what}: '"), col, F.lit("'"))).cast(
                 "bigint"

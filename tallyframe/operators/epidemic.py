@@ -211,6 +211,37 @@ def vaccination_coverage(daily: DataFrame) -> DataFrame:
     return with_coverage(cumulative_vaccinations(daily))
 
 
+def vaccination_coverage_by_continent(daily: DataFrame) -> DataFrame:
+    """Running vaccinations and coverage per continent and report date.
+
+    A location without a report on a day still counts with its earlier doses.
+    Population is the sum of each location's highest reported one; coverage
+    takes only the doses of locations that report a population. Rows are
+    summed per (continent, location, day) before any window runs.
+    """
+    rows = standardize_report_date(located_rows(daily))
+    people = rows.groupBy("continent", "location").agg(F.max("population").alias("_people"))
+    doses = parse_whole_number(F.col("new_vaccinations"), "new_vaccinations")
+    days = rows.groupBy("continent", "location", "converted_date").agg(F.sum(doses).alias("_doses"))
+    counted = F.when(F.col("_people").isNotNull(), F.col("_doses"))
+    totals = (
+        days.join(people, ["continent", "location"])
+        .groupBy("continent", "converted_date")
+        .agg(F.sum("_doses").alias("_doses"), F.sum(counted).alias("_counted"))
+    )
+    population = people.groupBy("continent").agg(F.sum("_people").alias("population"))
+    window = Window.partitionBy("continent").orderBy("converted_date")
+    running = totals.join(population, "continent").select(
+        "continent",
+        "converted_date",
+        "population",
+        F.sum("_doses").over(window).alias("vaccinated_cumulative"),
+        F.sum("_counted").over(window).alias("_counted"),
+    )
+    coverage = ratio_percent(F.col("_counted"), F.col("population"))
+    return running.withColumn("vaccinated_percentage_cumulative", coverage).drop("_counted")
+
+
 def latest_vaccination_coverage(daily: DataFrame) -> DataFrame:
     """Per (continent, location), running total and coverage on its latest report date."""
     latest = (

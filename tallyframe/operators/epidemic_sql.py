@@ -140,7 +140,8 @@ FROM (SELECT count(*) AS n FROM epidemic_daily
 
 
 def running_vaccinations_view_sql(source_table: str) -> str:
-    """Spark SQL of the published running-vaccinations view over ``source_table``.
+    """Spark SQL of the published running-vaccinations view over ``source_table``,
+    a table name or a path such as ``parquet.`/folder` ``.
 
     The same plan as :func:`tallyframe.operators.epidemic.cumulative_vaccinations`:
     doses summed per (location, day), a running window over that day table,
@@ -148,7 +149,7 @@ def running_vaccinations_view_sql(source_table: str) -> str:
     """
     doses = (
         "CASE WHEN nullif(trim(new_vaccinations), '') IS NULL THEN CAST(NULL AS BIGINT) "
-        "WHEN trim(new_vaccinations) RLIKE '^[+-]?[0-9]+$' "
+        "WHEN trim(new_vaccinations) RLIKE '^[+-]?[0-9]+\\\\z' "
         "THEN CAST(trim(new_vaccinations) AS BIGINT) "
         "ELSE CAST(raise_error(concat('not a whole number in new_vaccinations: ''', "
         "new_vaccinations, '''')) AS BIGINT) END"

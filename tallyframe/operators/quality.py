@@ -63,7 +63,7 @@ def epidemic_daily_validation(daily: DataFrame) -> DataFrame:
     """Count aggregate rows, surplus repeated rows and unreadable vaccination text."""
     text = F.col("new_vaccinations")
     bad_text = text.isNotNull() & (
-        blank_to_null(text).isNull() | ~F.trim(text).rlike(r"^[0-9]+$")
+        blank_to_null(text).isNull() | ~F.trim(text).rlike(r"^[0-9]+\z")
     )
     counts = daily.agg(
         _count_if(F.col("continent").isNull(), "aggregate_row"),

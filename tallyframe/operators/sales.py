@@ -94,35 +94,40 @@ def monthly_sales_total(sales: DataFrame) -> DataFrame:
     )
 
 
-def _approx_totals(rsd: float) -> list[Column]:
+# Size of the sketch that estimates distinct customers, as a power of two: a standard error of 1.6%.
+SKETCH_BITS = 12
+
+
+def _approx_totals() -> list[Column]:
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", SKETCH_BITS))
     return [
         F.sum("sales_amount").alias("total_sales"),
-        F.approx_count_distinct("customer_key", rsd).alias("total_customer"),
+        F.coalesce(estimate, F.lit(0)).cast("bigint").alias("total_customer"),
         F.sum("quantity").alias("total_quantity"),
     ]
 
 
-def sales_by_year_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`sales_by_year`, with a HyperLogLog++ estimate of distinct customers.
+def sales_by_year_approx(sales: DataFrame) -> DataFrame:
+    """As :func:`sales_by_year`, with a HyperLogLog estimate of distinct customers.
 
-    The sketch is merged map-side, so no per-customer shuffle is needed;
-    ``rsd`` is the relative standard deviation (1% keeps every row well
-    inside a 5% error bound). Repeated keys never raise the estimate.
+    The sketch is merged map-side, so no per-customer shuffle is needed, and
+    its size keeps every row well inside a 5% error bound. Repeated keys never
+    raise the estimate.
     """
     return (
         dated_lines(sales)
         .groupBy(F.year("order_date").alias("order_year"))
-        .agg(*_approx_totals(rsd))
+        .agg(*_approx_totals())
         .orderBy(F.desc("order_year"))
     )
 
 
-def sales_by_month_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def sales_by_month_approx(sales: DataFrame) -> DataFrame:
     """As :func:`sales_by_month`, with an approximate distinct customer count."""
     return (
         dated_lines(sales)
         .groupBy(month_start(F.col("order_date")).alias("order_month"))
-        .agg(*_approx_totals(rsd))
+        .agg(*_approx_totals())
         .orderBy(F.desc("order_month"))
     )
 

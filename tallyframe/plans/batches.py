@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.sources import storage_root
-from tallyframe.sources.tables import attach_table, new_version_path
+from tallyframe.sources.tables import attach_table, new_version_path, table_location
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -29,17 +29,6 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    """Current storage location of catalog table ``table``, or None if it does not exist."""
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").collect()
-    for row in rows:
-        if row.col_name == "Location":
-            return row.data_type
-    return None
-
-
 def version_root(spark: SparkSession, table: str) -> str | None:
     """Folder of the table's current version (parent of its data folder)."""
     location = table_location(spark, table)

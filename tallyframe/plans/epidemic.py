@@ -11,7 +11,6 @@ from tallyframe.operators import quality
 from tallyframe.operators.epidemic_sql import running_vaccinations_view_sql
 from tallyframe.plans.common import load, table_path
 from tallyframe.sources import publish_view, read_table, replace_table
-from tallyframe.sources.tables import attach_table
 
 
 def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,6 +87,11 @@ def latest_vaccination_coverage(spark: SparkSession, source_dir: str) -> DataFra
     return ops.latest_vaccination_coverage(_daily(spark, source_dir))
 
 
+def vaccination_coverage_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running vaccinations and coverage per continent and report date."""
+    return ops.vaccination_coverage_by_continent(_daily(spark, source_dir))
+
+
 def epidemic_daily_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of aggregate rows, repeats and unreadable dose text."""
     return quality.epidemic_daily_validation(_daily(spark, source_dir))
@@ -101,10 +105,11 @@ def epidemic_daily_load(
 ) -> DataFrame:
     """Load the raw daily file into stored table ``table`` with ``converted_date`` added.
 
-    The file must match the declared schema exactly, or nothing is written.
+    Every file must match the declared schema exactly, or nothing is written.
     A rerun writes a new version and swaps the table to it in one step.
     """
-    return replace_table(ops.standardize_report_date(_daily(spark, source_dir)), table, location)
+    daily = read_table(spark, table_path(source_dir, "epidemic_daily"), "epidemic_daily", every_file=True)
+    return replace_table(ops.standardize_report_date(daily), table, location)
 
 
 def vaccination_snapshot(
@@ -122,30 +127,18 @@ def vaccination_snapshot(
     return ops.snapshot_coverage(snapshot)
 
 
-def register_source(
-    spark: SparkSession, source_dir: str, table: str = "epidemic_daily"
-) -> str:
-    """Register the raw daily file as catalog table ``table`` (after a schema check)."""
-    path = table_path(source_dir, "epidemic_daily")
-    read_table(spark, path, "epidemic_daily")
-    attach_table(spark, table, path)
-    return table
-
-
 def vaccination_view(
-    spark: SparkSession,
-    source_dir: str,
-    name: str = "percent_population_vaccinated",
-    source_table: str = "epidemic_daily",
+    spark: SparkSession, source_dir: str, name: str = "percent_population_vaccinated"
 ) -> DataFrame:
     """Publish running vaccinations per location as view ``name`` and read it back.
 
-    The view stores its query text over catalog table ``source_table``, so a
-    later read reflects the table's current contents; publishing again
-    replaces the definition. It has no percent column.
+    The view stores its query text over the source's path, so a later read
+    reflects the files that are there by then; publishing again replaces the
+    definition. It has no percent column.
     """
-    register_source(spark, source_dir, source_table)
-    return publish_view(spark, name, running_vaccinations_view_sql(source_table))
+    path = table_path(source_dir, "epidemic_daily")
+    read_table(spark, path, "epidemic_daily")
+    return publish_view(spark, name, running_vaccinations_view_sql(f"parquet.`{path}`"))
 
 
 def epidemic_reporting_refresh(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,6 +33,7 @@ def read_table(
     table: str | None = None,
     schema: T.StructType | None = None,
     file_format: str = "parquet",
+    every_file: bool = False,
 ) -> DataFrame:
     """Read a Parquet (default) or CSV file or folder with a declared schema.
 
@@ -41,17 +43,27 @@ def read_table(
     and types; a CSV export must have a header row with exactly the declared
     column names, and its values are parsed as the declared types, failing on
     unreadable values. Otherwise :class:`SchemaMismatch` is raised before any
-    work starts.
+    work starts. The footers of all files of a folder are compared, in a Spark
+    job, so a file with another type or an extra column is noticed; with
+    ``every_file`` each file is also checked for missing columns, which takes
+    a short job per file.
     """
     declared = schema if schema is not None else schema_of(table)
     if file_format == "csv":
         return _read_csv(spark, path, declared)
-    found = spark.read.parquet(path).schema
-    if not _same_fields(found, declared):
-        raise SchemaMismatch(
-            f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
-        )
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+    for part in rows.inputFiles() if every_file else [path]:
+        try:
+            found = spark.read.option("mergeSchema", "true").parquet(part).schema
+        except PySparkException as error:
+            if "MERGE_SCHEMA" not in str(error):
+                raise
+            raise SchemaMismatch(f"{part}: its files have different types") from error
+        if not _same_fields(found, declared):
+            raise SchemaMismatch(
+                f"{part}: expected {declared.simpleString()}, found {found.simpleString()}"
+            )
+    return rows
 
 
 def _read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
@@ -113,6 +125,26 @@ def new_version_path(root: str, name: str) -> str:
     return f"{root}/tables/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Current storage location of catalog table ``name``, or None if it does not exist."""
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+        if row.col_name == "Location":
+            return row.data_type
+    return None
+
+
+class ForeignTable(ValueError):
+    """Raised instead of replacing a catalog table that this library did not store."""
+
+
+def _check_own(spark: SparkSession, name: str) -> None:
+    location = table_location(spark, name) or ""
+    if f"/tables/{name}/v-" not in location:
+        raise ForeignTable(f"{name} exists and was not stored by this library: choose another name")
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -126,6 +158,8 @@ def replace_table(
     created or repointed. Returns the stored table as a DataFrame.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        _check_own(spark, name)
     path = new_version_path(storage_root(spark, location), name)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -138,10 +172,16 @@ def replace_table(
 def attach_table(
     spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None
 ) -> None:
-    """Point catalog table ``name`` at the committed folder ``path``."""
+    """Point catalog table ``name`` at the committed folder ``path``.
+
+    An existing table is replaced only if it was stored by
+    :func:`replace_table` or a batch merge; any other raises
+    :class:`ForeignTable` and stays as it is.
+    """
     quoted = _quote(name)
     stored_schema = spark.read.parquet(path).schema
     if spark.catalog.tableExists(name):
+        _check_own(spark, name)
         current = spark.table(name).schema
         if _same_fields(current, stored_schema) and not partition_by:
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")

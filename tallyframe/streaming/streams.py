@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,12 @@ from tallyframe.sources import schema_of
 from tallyframe.sources.tables import create_partitioned_table
 
 
+# Files that an epoch takes in at most, unless the caller sets another number.
+FILES_PER_EPOCH = 1000
+
+
 def read_landing(
-    spark: SparkSession, landing_dir: str, table: str, files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, table: str, files_per_trigger: int = FILES_PER_EPOCH
 ) -> DataFrame:
     """Stream the Parquet files landing in ``landing_dir``, oldest first, with a declared schema."""
     return (
@@ -52,9 +57,10 @@ def start_absence_alerts(
     checkpoint_dir: str,
     threshold: float = attendance.ABSENCE_THRESHOLD,
     available_now: bool = True,
+    files_per_epoch: int = FILES_PER_EPOCH,
 ) -> StreamingQuery:
     """Emit every intraday shift above the absence threshold exactly once."""
-    rows = read_landing(spark, landing_dir, "intraday_attendance")
+    rows = read_landing(spark, landing_dir, "intraday_attendance", files_per_epoch)
     return _file_sink(
         attendance.absence_over_threshold(rows, threshold=threshold),
         sink_dir,
@@ -69,9 +75,10 @@ def start_unvalidated_absences(
     sink_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_epoch: int = FILES_PER_EPOCH,
 ) -> StreamingQuery:
     """Append each consolidated entry that joins the unvalidated-absence queue exactly once."""
-    rows = read_landing(spark, landing_dir, "attendance_log")
+    rows = read_landing(spark, landing_dir, "attendance_log", files_per_epoch)
     queue = attendance.unvalidated_absences(rows)
     return _file_sink(queue, sink_dir, checkpoint_dir, available_now)
 
@@ -87,18 +94,41 @@ _PAIRS = "order_month date, customer_key bigint"
 MergeFn = Callable[[SparkSession, DataFrame, str, str, str | None], None]
 
 
-def _ledger_merge(table: str, location: str | None, merge: MergeFn):
-    """A foreachBatch function that merges each epoch into ``table`` once."""
+class OtherStream(ValueError):
+    """Raised when a stream would write to a table that another stream keeps."""
+
+
+def _stream_id(checkpoint_dir: str) -> str:
+    """Name of a stream: epochs are numbered afresh in every checkpoint folder."""
+    return hashlib.sha1(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _claim(stored_epochs: DataFrame, checkpoint_dir: str, table: str, add: bool) -> None:
+    """Refuse a table that has epochs of another checkpoint, unless the caller wants to ``add`` to it."""
+    others = stored_epochs.toDF("epoch").where(~F.col("epoch").startswith(_stream_id(checkpoint_dir)))
+    if not add and not others.isEmpty():
+        raise OtherStream(f"{table} holds another checkpoint's epochs; pass add_to_table=True to add to them")
+
+
+def _ledger_merge(table: str, location: str | None, checkpoint_dir: str, merge: MergeFn):
+    """A foreachBatch function that merges each epoch into ``table`` once.
+
+    The epoch's rows are cached while they are merged; only what the merge
+    itself keeps is stored.
+    """
+    stream = _stream_id(checkpoint_dir)
 
     def apply(batch_df: DataFrame, epoch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch_id = f"epoch-{epoch_id}"
+        batch_id = f"{stream}-epoch-{epoch_id}"
         if batches.is_merged(spark, table, batch_id):
             return
         state_path = batches.new_state_path(spark, table, batch_id, location)
-        batch_df.write.mode("errorifexists").parquet(f"{state_path}/rows")
-        received = spark.read.parquet(f"{state_path}/rows")
-        merge(spark, received, batch_id, state_path, location)
+        received = batch_df.persist()
+        try:
+            merge(spark, received, batch_id, state_path, location)
+        finally:
+            received.unpersist()
 
     return apply
 
@@ -117,25 +147,21 @@ def start_housing_dedupe(
     table: str = "housing_sales_deduplicated",
     location: str | None = None,
     available_now: bool = True,
+    add_to_table: bool = False,
+    files_per_epoch: int = FILES_PER_EPOCH,
 ) -> StreamingQuery:
     """Keep the lowest-unique_id sale of each duplicate group as sales arrive.
 
-    A streaming aggregation holds, in the state store, the current lowest-id
-    record of every duplicate key (NULL equal to NULL). Each epoch emits the
-    records of the keys it touched, and appends them to a changelog whose
-    folders are committed through the batch ledger; a sale that arrives later
-    with a lower unique_id than the kept one simply wins on read. Work per
-    epoch grows with the epoch, not with the table. Read the result with
+    Each epoch is reduced to one sale per duplicate key (NULL equal to NULL)
+    and appended to a changelog whose folders are committed through the batch
+    ledger; a sale that arrives later with a lower unique_id than the kept one
+    simply wins on read. No state is held between epochs, so a stop at any
+    point is followed by a clean restart. Read the result with
     :func:`read_deduplicated`.
     """
-    rows = read_landing(spark, landing_dir, "housing_sales")
-    columns = rows.columns
-    winners = rows.groupBy(*cleaning.DUPLICATE_KEYS).agg(
-        F.min_by(F.struct(*columns), F.col("unique_id")).alias("_kept")
-    )
-    records = winners.select(*[F.col("_kept")[c].alias(c) for c in columns])
 
     def merge(spark, received, batch_id, state_path, location):
+        cleaning.remove_duplicates(received).write.parquet(f"{state_path}/rows")
         ledger = batches.add_batch(spark, table, batch_id, state_path)
         ledger = batches.compact_state(
             spark,
@@ -147,12 +173,9 @@ def start_housing_dedupe(
         )
         batches.commit_version(spark, table, ledger, ledger, location)
 
-    writer = (
-        records.writeStream.outputMode("update")
-        .foreachBatch(_ledger_merge(table, location, merge))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return _start(writer, available_now)
+    _claim(batches.manifest(spark, table).select("batch_id"), checkpoint_dir, table, add_to_table)
+    rows = read_landing(spark, landing_dir, "housing_sales", files_per_epoch)
+    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, checkpoint_dir, merge), available_now)
 
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
@@ -171,6 +194,8 @@ def start_sales_by_month(
     table: str = "sales_by_month_current",
     location: str | None = None,
     available_now: bool = True,
+    add_to_table: bool = False,
+    files_per_epoch: int = FILES_PER_EPOCH,
 ) -> StreamingQuery:
     """Keep monthly revenue, distinct customers and units current as lines arrive.
 
@@ -241,8 +266,9 @@ def start_sales_by_month(
         )
         batches.commit_version(spark, table, fresh, ledger, location, extra={"totals": totals})
 
-    rows = read_landing(spark, landing_dir, "fact_sales")
-    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, merge), available_now)
+    _claim(batches.manifest(spark, table).select("batch_id"), checkpoint_dir, table, add_to_table)
+    rows = read_landing(spark, landing_dir, "fact_sales", files_per_epoch)
+    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, checkpoint_dir, merge), available_now)
 
 
 # Hash buckets of the maintained vaccination table; an epoch rewrites only
@@ -273,6 +299,8 @@ def start_vaccination_coverage(
     location: str | None = None,
     buckets: int = VACCINATION_BUCKETS,
     available_now: bool = True,
+    add_to_table: bool = False,
+    files_per_epoch: int = FILES_PER_EPOCH,
 ) -> StreamingQuery:
     """Keep running vaccinations and coverage per location current as reports arrive.
 
@@ -287,9 +315,13 @@ def start_vaccination_coverage(
     """
 
     def apply(batch_df: DataFrame, epoch_id: int) -> None:
-        merge_vaccination_reports(batch_df, epoch_id, table, location, buckets)
+        merge_vaccination_reports(batch_df, f"{stream}-epoch-{epoch_id}", table, location, buckets)
+
+    stream = _stream_id(checkpoint_dir)
+    if spark.catalog.tableExists(table):
+        _claim(spark.table(table).select("_epoch"), checkpoint_dir, table, add_to_table)
 
-    rows = read_landing(spark, landing_dir, "epidemic_daily")
+    rows = read_landing(spark, landing_dir, "epidemic_daily", files_per_epoch)
     return _foreach(rows, checkpoint_dir, apply, available_now)
 
 
@@ -302,7 +334,7 @@ def read_vaccination_coverage(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_vaccination_reports(
     reports: DataFrame,
-    epoch_id: int,
+    epoch_id: int | str,
     table: str = "vaccination_coverage_current",
     location: str | None = None,
     buckets: int = VACCINATION_BUCKETS,
@@ -317,7 +349,7 @@ def merge_vaccination_reports(
     arrived = (
         epidemic.standardize_report_date(epidemic.located_rows(reports))
         .select(*base)
-        .withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
+        .withColumn("_epoch", F.lit(str(epoch_id)))
         .withColumn("_bucket", F.pmod(F.xxhash64("location"), F.lit(buckets)).cast("int"))
     )
     touched = sorted(r._bucket for r in arrived.select("_bucket").distinct().collect())
@@ -326,7 +358,7 @@ def merge_vaccination_reports(
     rows = arrived
     if spark.catalog.tableExists(table):
         stored = spark.table(table).filter(
-            F.col("_bucket").isin(touched) & (F.col("_epoch") != F.lit(epoch_id))
+            F.col("_bucket").isin(touched) & (F.col("_epoch") != F.lit(str(epoch_id)))
         )
         rows = stored.select(*base, "_epoch", "_bucket").unionByName(arrived)
     totals = epidemic.running_by_day(epidemic.daily_vaccinations(rows))
@@ -335,6 +367,6 @@ def merge_vaccination_reports(
             *epidemic.VACCINATION_COLUMNS, "_epoch", "_bucket"
         )
     )
-    out = batches.new_state_path(spark, table, f"epoch-{epoch_id}", location)
+    out = batches.new_state_path(spark, table, str(epoch_id), location)
     fresh.write.mode("errorifexists").partitionBy("_bucket").parquet(out)
     _attach_buckets(spark, table, out, touched)

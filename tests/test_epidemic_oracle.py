@@ -72,9 +72,9 @@ def test_snapshot_is_typed_and_rebuilt(spark, store):
 
 def test_view_reads_back_and_republishes(spark):
     source = scale_dir("sf0.01")
-    view = jobs.vaccination_view(spark, source, name="t_vaccination_view", source_table="t_daily")
+    view = jobs.vaccination_view(spark, source, name="t_vaccination_view")
     assert_same_rows(view.collect(), duck_rows(ref.VACCINATION_VIEW_SQL, source))
-    jobs.vaccination_view(spark, scale_dir("odd"), name="t_vaccination_view", source_table="t_daily")
+    jobs.vaccination_view(spark, scale_dir("odd"), name="t_vaccination_view")
     expected = duck_rows(ref.VACCINATION_VIEW_SQL, scale_dir("odd"))
     assert_same_rows(spark.table("t_vaccination_view").collect(), expected)
 
