@@ -8,14 +8,15 @@ encoded in near-linear time.
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,18 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Words up to this length are remembered, up to this many.
-REMEMBERED_CHARACTERS, REMEMBERED = 64, 400_000
+#: An encoder forgets what it has seen once that is longer than this.
+REMEMBERED_CHARACTERS = 3_000_000
+#: Texts are encoded together up to this length; a longer one is encoded by itself.
+RUN_CHARACTERS = 300_000
 #: Bits of one word of the bitmap, as a power of two; Python's integers are as long as needed.
 WORD_BITS = 8
+LOW_BITS = (1 << WORD_BITS) - 1
+#: A byte that no UTF-8 text holds.
+GAP = b"\xff"
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_SPACES = regex.compile(r"\s ")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,116 +46,153 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: merge the lowest-ranked neighbours, leftmost first, until none can be merged.
+def byte_ranks(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all single bytes, and of all pairs of bytes; -1 where a pair has none."""
+    single = [bytes([k]) for k in range(256)]
+    pairs = [[ranks.get(a + b, -1) for b in single] for a in single]
+    return np.array([ranks[a] for a in single], np.int32), np.array(pairs, np.int32)
+
+
+def merge(pieces: list[bytes], ranks: dict[bytes, int], starts: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """Token ids of pre-tokens, as the bytes of 32-bit numbers.
+
+    In each pre-token the lowest-ranked neighbours are merged, leftmost first,
+    until none can be merged. All pre-tokens share one queue. They are joined by
+    a byte that UTF-8 never uses, so that no pair reaches across.
 
     ``buckets`` holds, for each rank, the positions whose pair has that rank.
     The filled buckets are marked in a bitmap of two levels, ``words`` and above
     them ``top``, in which the lowest set bits lead to the lowest rank. A
-    position whose pair has changed since it was queued is skipped.
+    position whose pair has changed since it was queued is skipped. ``starts``
+    is what :func:`byte_ranks` gives.
     """
+    if not pieces:
+        return []
     find = ranks.get
-    whole = find(piece)
-    if whole is not None:
-        return [whole]
-    size, low_bits = len(piece), (1 << WORD_BITS) - 1
-    # Part i runs from i to after[i]; 0 marks a part that was merged into another.
-    after = list(range(1, size + 1))
-    before = list(range(-1, size - 1))
-    buckets: dict[int, list[int]] = {}
-    words: dict[int, int] = {}
+    data = GAP + GAP.join(pieces) + GAP
+    codes = np.frombuffer(data, np.uint8)
+    # Part i runs from i to after[i]; its token is -1 once it was merged into another.
+    after = list(range(1, len(data) + 1))
+    before = list(range(-1, len(data) - 1))
+    tokens = starts[0][codes].tolist()
+    first = starts[1][codes[:-1], codes[1:]]
+    pairs = [*first.tolist(), -1]
+    order = np.argsort(first, kind="stable")[np.count_nonzero(first < 0) :]
+    filled, cuts = np.unique(first[order], return_index=True)
+    filled = filled.tolist()
+    buckets = dict(zip(filled, [part.tolist() for part in np.split(order, cuts[1:])]))
+    words: defaultdict[int, int] = defaultdict(int)
     top = 0
-    waiting = [(find(piece[i : i + 2]), i) for i in range(size - 1)]
+    filled = list(buckets)
     while True:
-        for rank, position in waiting:
-            if rank is None:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], position)
-                continue
-            buckets[rank] = [position]
-            word = rank >> WORD_BITS
-            if word in words:
-                words[word] |= 1 << (rank & low_bits)
-            else:
-                words[word] = 1 << (rank & low_bits)
-                top |= 1 << word
+        for rank in filled:
+            words[rank >> WORD_BITS] |= 1 << (rank & LOW_BITS)
+            top |= 1 << (rank >> WORD_BITS)
         if not top:
             break
         word = (top & -top).bit_length() - 1
         marks = words[word]
-        lowest = marks & -marks
-        rank = (word << WORD_BITS) + lowest.bit_length() - 1
-        bucket = buckets[rank]
-        i = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            if marks == lowest:
-                del words[word]
-                top &= top - 1
-            else:
-                words[word] = marks ^ lowest
-        waiting = ()
-        middle = after[i]
-        if not middle or middle == size:
-            continue
-        end = after[middle]
-        if find(piece[i:end]) != rank:
-            continue
-        after[i], after[middle] = end, 0
-        earlier = before[i]
-        if end < size:
+        rank = (word << WORD_BITS) + (marks & -marks).bit_length() - 1
+        words[word] = marks & (marks - 1)
+        if not words[word]:
+            top &= top - 1
+        filled = []
+        bucket = buckets.pop(rank)
+        bucket.sort(reverse=True)
+        lowest = rank
+        while bucket and lowest == rank:
+            i = bucket.pop()
+            if pairs[i] != rank:
+                continue
+            middle = after[i]
+            end = after[i] = after[middle]
             before[end] = i
-            waiting = ((find(piece[i : after[end]]), i),)
-        if earlier >= 0:
-            waiting += ((find(piece[earlier:end]), earlier),)
-    ids, i = [], 0
-    while i < size:
-        ids.append(ranks[piece[i : after[i]]])
-        i = after[i]
-    return ids
+            tokens[i], tokens[middle], pairs[middle] = rank, -1, -1
+            earlier = before[i]
+            for start, stop in ((i, after[end]), (earlier, end)):
+                found = pairs[start] = find(data[start:stop], -1)
+                if found in buckets:
+                    buckets[found].append(start)
+                elif found >= 0:
+                    buckets[found] = [start]
+                    filled.append(found)
+                    if found < lowest:
+                        lowest = found
+        if bucket:  # a merge led to a lower rank, which comes first
+            buckets[rank] = bucket
+            filled.append(rank)
+    held = np.array(tokens, np.int32)
+    kept = np.cumsum(held >= 0)
+    ids = held[held >= 0].tobytes()
+    gaps = (kept[codes == GAP[0]] * held.itemsize).tolist()
+    return [ids[start : end - held.itemsize] for start, end in pairwise(gaps)]
 
 
 class Encoder(dict):
-    """Encodes texts; remembers the ids of short words, each with the space before it.
-
-    Ids are kept as the bytes of 32-bit numbers, which take little memory and join fast.
-    """
+    """Encodes texts; knows the ids of tokens and of the parts of texts seen before."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.starts = byte_ranks(ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        """Know only the tokens that a text may hold as a whole match of the split pattern."""
+        self.clear()
+        self.characters = 0
+        for token, rank in self.ranks.items():
+            text = token.decode(errors="ignore")
+            if text.encode() == token and len(_SPLIT.findall(text)) == 1:
+                self[text] = np.int32(rank).tobytes()
+        self[""] = b""
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts of texts; each match of the split pattern is merged by itself."""
+        cut = {part: _SPLIT.findall(part) for part in parts if not part.removeprefix(" ").isalpha()}
+        pieces = parts - cut.keys()
+        pieces.update(piece for found in cut.values() for piece in found if piece not in self)
+        self.update(zip(pieces, merge([piece.encode() for piece in pieces], self.ranks, self.starts)))
+        self.update({part: b"".join(map(self.__getitem__, found)) for part, found in cut.items()})
+        self.characters += sum(map(len, pieces)) + sum(map(len, cut))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.forget()
+        parts = [text_parts(text) for text in texts]
+        unseen = set().union(*parts).difference(self)
+        if unseen:
+            self.learn(unseen)
+        return [np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32) for found in parts]
+
+
+def text_parts(text: str) -> list[str]:
+    """Cut a text where the split pattern always starts a match.
+
+    That is at every space that follows anything but white space. A text with
+    other spaces is cut by the pattern itself.
+    """
+    if _SPACES.search(text):
+        return _SPLIT.findall(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + word for word in rest]]
+
+
+def _runs(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in runs that are encoded together; null counts as empty."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size >= RUN_CHARACTERS:
+            yield run
+            run, size = [], 0
+    yield run
+
 
-    def __missing__(self, word: str) -> bytes | None:
-        ids = None if not word or word[-1].isspace() else self.pieces(" " + word)
-        if len(word) <= REMEMBERED_CHARACTERS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def pieces(self, text: str) -> bytes:
-        """Merge each match of the split pattern by itself."""
-        found = _SPLIT.findall(text)
-        if len(found) == 1:
-            return array("i", merge(text.encode(), self.ranks)).tobytes()
-        ids = []
-        for piece in found:
-            known = piece[0] == " " and piece[1:].isalpha()
-            ids.append(self[piece[1:]] if known else array("i", merge(piece.encode(), self.ranks)).tobytes())
-        return b"".join(ids)
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text.
-
-        The split pattern starts a match at every space that follows anything
-        but white space, so the words between such spaces are encoded one by
-        one. A text with other spaces is split as a whole.
-        """
-        first, *rest = text.split(" ")
-        ids = [None] if rest and (not first or first[-1].isspace()) else [self.pieces(first)]
-        ids += map(self.__getitem__, rest)
-        return np.frombuffer(self.pieces(text) if None in ids else b"".join(ids), np.int32)
+def _offsets(lengths: Iterable[int]) -> pa.Array:
+    return pa.array(np.cumsum([0, *lengths]), pa.int32())
 
 
 @lru_cache(maxsize=1)
@@ -164,11 +208,14 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def token_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def token_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared)
         for batch in texts:
-            yield pd.Series([encoder.encode(text or "") for text in batch], dtype=object)
+            encoded = [(np.concatenate(ids), [*map(len, ids)]) for ids in map(encoder.encode, _runs(batch)) if ids]
+            lengths = (size for _, sizes in encoded for size in sizes)
+            ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in encoded)])
+            yield pa.ListArray.from_arrays(_offsets(lengths), pa.array(ids))
 
     return token_ids(text)
 
@@ -180,11 +227,20 @@ def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decoded(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = {rank: token for token, rank in shared.value.items()}
+        tokens = pa.array(map(pieces.get, range(max(pieces) + 1)), pa.binary())
         for batch in lists:
-            yield batch.map(lambda ids: b"" if ids is None else b"".join(map(pieces.__getitem__, ids.tolist())))
+            found = tokens.take(batch.flatten())
+            if found.null_count:
+                raise ValueError("a token id is not in the vocabulary")
+            # The tokens lie one after the other, so a text runs from its first token to its last.
+            ends = np.frombuffer(found.buffers()[1], np.int32) if len(found) else np.zeros(1, np.int32)
+            cuts = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch), 0).to_pylist()])
+            yield pa.Array.from_buffers(
+                pa.binary(), len(batch), [None, pa.py_buffer(ends[cuts].tobytes()), found.buffers()[2]]
+            )
 
     return decoded(token_ids)
 
