@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: An encoder forgets what it has seen once that is longer than this.
-REMEMBERED_CHARACTERS = 3_000_000
+#: An encoder sets aside what it has seen once that is longer than this, and forgets what it set aside before.
+REMEMBERED_CHARACTERS = 4_000_000
 #: Texts are encoded together up to this length; a longer one is encoded by itself.
 RUN_CHARACTERS = 300_000
 #: Bits of one word of the bitmap, as a power of two; Python's integers are as long as needed.
@@ -98,10 +98,10 @@ def merge(pieces: list[bytes], ranks: dict[bytes, int], starts: tuple[np.ndarray
             top &= top - 1
         filled = []
         bucket = buckets.pop(rank)
-        bucket.sort(reverse=True)
+        bucket.sort()
         lowest = rank
-        while bucket and lowest == rank:
-            i = bucket.pop()
+        rest = iter(bucket)
+        for i in rest:
             if pairs[i] != rank:
                 continue
             middle = after[i]
@@ -109,17 +109,21 @@ def merge(pieces: list[bytes], ranks: dict[bytes, int], starts: tuple[np.ndarray
             before[end] = i
             tokens[i], tokens[middle], pairs[middle] = rank, -1, -1
             earlier = before[i]
-            for start, stop in ((i, after[end]), (earlier, end)):
-                found = pairs[start] = find(data[start:stop], -1)
+            for start, found in ((i, find(data[i : after[end]], -1)), (earlier, find(data[earlier:end], -1))):
+                pairs[start] = found
+                if found < 0:
+                    continue
                 if found in buckets:
                     buckets[found].append(start)
-                elif found >= 0:
+                else:
                     buckets[found] = [start]
                     filled.append(found)
                     if found < lowest:
                         lowest = found
-        if bucket:  # a merge led to a lower rank, which comes first
-            buckets[rank] = bucket
+            if lowest < rank:  # a merge led to a lower rank, which comes first
+                break
+        if left := list(rest):
+            buckets[rank] = left
             filled.append(rank)
     held = np.array(tokens, np.int32)
     kept = np.cumsum(held >= 0)
@@ -129,16 +133,21 @@ def merge(pieces: list[bytes], ranks: dict[bytes, int], starts: tuple[np.ndarray
 
 
 class Encoder(dict):
-    """Encodes texts; knows the ids of tokens and of the parts of texts seen before."""
+    """Encodes texts; knows the ids of tokens and of the parts of texts seen lately.
+
+    Parts that were set aside in ``earlier`` are taken back when they occur again,
+    so frequent ones are never forgotten.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
         self.starts = byte_ranks(ranks)
-        self.forget()
+        self.set_aside()
 
-    def forget(self) -> None:
-        """Know only the tokens that a text may hold as a whole match of the split pattern."""
+    def set_aside(self) -> None:
+        """Start afresh with the tokens that a text may hold as a whole match of the split pattern."""
+        self.earlier = dict(self)
         self.clear()
         self.characters = 0
         for token, rank in self.ranks.items():
@@ -159,11 +168,13 @@ class Encoder(dict):
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if self.characters > REMEMBERED_CHARACTERS:
-            self.forget()
+            self.set_aside()
         parts = [text_parts(text) for text in texts]
         unseen = set().union(*parts).difference(self)
-        if unseen:
-            self.learn(unseen)
+        again = {part: self.earlier[part] for part in unseen if part in self.earlier}
+        self.update(again)
+        self.characters += sum(map(len, again))
+        self.learn(unseen.difference(again))
         return [np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32) for found in parts]
 
 
