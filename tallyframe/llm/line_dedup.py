@@ -1,83 +1,151 @@
-"""Remove passages that repeat across documents, by hashing the sentences of their lines.
+"""Remove lines and passages that repeat across documents, by hashing lines and their sentences.
 
-Each sentence is normalised and hashed, and digests are grouped over the whole
-corpus. Where a run of sentences has occurred before, only the earliest
-occurrence stays.
+Each line and each sentence is normalised and hashed, and digests are grouped
+over the whole corpus. Of a repeated line only the earliest occurrence stays,
+however short it is; so does that of a long run of sentences in lines that differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.storage import stored
 
-#: A run of repeated sentences is removed only if it has this many words, so that short sentences
-#: that recur by chance stay.
+#: A run of repeated sentences inside lines that differ is removed only if it has this many words, so
+#: that short sentences that recur by chance stay. Whole lines need no least length.
 LEAST_WORDS = 30
 
-#: A unit ends with its line, or with a sentence.
-_UNIT = regex.compile(r"\S(?:[^\n]*?[.!?](?=\s)|[^\n]*)")
+_LINE = regex.compile(r"\S[^\n]*")
+#: A sentence ends with its line at the latest.
+_SENTENCE = regex.compile(r"\S(?:[^\n]*?[.!?](?=\s)|[^\n]*)")
 _DROPPED = regex.compile(r"[^\w\s]+")
-_UNITS = "doc_id bigint, start int, end int, place int, words int, digest bigint, again boolean"
+_UNITS = (
+    "doc_id bigint, start int, end int, place int, last int, words int, digest bigint, "
+    "sentence_again boolean, line_again boolean"
+)
+_UNIT_KINDS = [pa.int64(), *[pa.int32()] * 5, pa.int64(), pa.bool_(), pa.bool_()]
+_PASSAGES = "doc_id bigint, start int, end int, words bigint"
+
+
+def _text_units(text: str) -> Iterator[tuple]:
+    """Sentences and lines of a text; a line of one sentence is a single unit.
+
+    ``place`` and ``last`` number the first and last sentence of a unit. The last
+    two values tell whether the text has the same sentence, or line, earlier;
+    they are null for a unit that is no sentence, or no whole line.
+    """
+    sentences: set[int] = set()
+    lines: set[int] = set()
+    place = 0
+    for line in _LINE.finditer(text):
+        own = []
+        for sentence in _SENTENCE.finditer(text, line.start(), line.end()):
+            words = _DROPPED.sub("", sentence[0].lower()).split()
+            if words:
+                own.append((sentence.start(), sentence.end(), words))
+        if not own:
+            continue
+        whole = [word for _, _, words in own for word in words]
+        line_digest = xxhash.xxh3_64_intdigest(" ".join(whole)) - (1 << 63)
+        line_again = line_digest in lines
+        lines.add(line_digest)
+        if len(own) > 1:
+            yield own[0][0], own[-1][1], place, place + len(own) - 1, len(whole), line_digest, None, line_again
+        for start, end, words in own:
+            digest = line_digest if len(own) == 1 else xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+            yield start, end, place, place, len(words), digest, digest in sentences, line_again if len(own) == 1 else None
+            sentences.add(digest)
+            place += 1
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each text; ``again`` marks those that the same text has earlier."""
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
-    names = ["doc_id", "start", "end", "place", "words", "digest", "again"]
+    names = ["doc_id", "start", "end", "place", "last", "words", "digest", "sentence_again", "line_again"]
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            seen: set[int] = set()
-            place = 0
-            for unit in _UNIT.finditer(text or ""):
-                words = _DROPPED.sub("", unit[0].lower()).split()
-                if not words:
-                    continue
-                digest = xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
-                rows.append((doc_id, unit.start(), unit.end(), place, len(words), digest, digest in seen))
-                seen.add(digest)
-                place += 1
+            rows.extend((doc_id, *unit) for unit in _text_units(text or ""))
             if len(rows) > 100_000:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds)), names)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _UNIT_KINDS)), names)
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds)), names)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _UNIT_KINDS)), names)
+
+
+def _joined(units: list[dict]) -> Iterator[tuple[int, int, int]]:
+    """Join a document's repeated units to passages: (start, end, words).
+
+    A run of neighbouring units is one passage if it is long enough; of a
+    shorter one only the whole lines are.
+    """
+    lines = {u["place"]: u for u in units if u["line"]}
+    covered = {place for u in lines.values() for place in range(u["place"], u["last"] + 1)}
+    parts = lines | {u["place"]: u for u in units if not u["line"] and u["place"] not in covered}
+    runs: list[list[dict]] = []
+    for _, unit in sorted(parts.items()):
+        if not runs or unit["place"] > runs[-1][-1]["last"] + 1:
+            runs.append([])
+        runs[-1].append(unit)
+    for run in runs:
+        long = sum(u["words"] for u in run) >= LEAST_WORDS
+        for removed, own in groupby(run, lambda u: long or u["line"]):
+            if removed:
+                passage = list(own)
+                yield passage[0]["start"], passage[-1]["end"], sum(u["words"] for u in passage)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (doc_id, *passage)
+            for doc_id, units in zip(batch.column("doc_id").to_pylist(), batch.column("units").to_pylist())
+            for passage in _joined(units)
+        ]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        columns = list(zip(*rows)) or [[]] * 4
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["doc_id", "start", "end", "words"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Find the passages that occurred earlier in the corpus.
+    """Find the lines and passages that occurred earlier in the corpus.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A passage
-    is a run of neighbouring sentences or lines that all occur in a document
-    with a smaller doc_id, or earlier in the same one, and that have
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Earlier
+    means in a document with a smaller doc_id, or before in the same one. Every
+    line that is an earlier line again counts, and so does every run of
+    neighbouring sentences that all occurred earlier and that have
     :data:`LEAST_WORDS` words in all. Case and punctuation do not matter.
     Returns a row for each passage: ``doc_id``, ``start`` and ``end`` (in
-    characters, end exclusive) and ``words``.
+    characters, end exclusive) and ``words``. Neighbouring repeated lines are one
+    passage, and passages do not overlap.
 
     Null and empty texts have no passages. Rows without doc_id neither have nor
     cause any. Rows that share a doc_id do not count as earlier than each other.
     """
     units = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_units, _UNITS), "units")
-    first = units.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = first.where("first_id != last_id").select("digest", "first_id")
-    within = units.where("again").drop("digest", "again")
-    across = units.where("not again").join(shared, "digest").where("doc_id > first_id")
-    repeats = within.union(across.select(within.columns)).distinct()
-    order = Window.partitionBy("doc_id").orderBy("place")
-    runs = repeats.withColumn("run", F.col("place") - F.dense_rank().over(order)).groupBy("doc_id", "run")
-    return (
-        runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= LEAST_WORDS)
-        .drop("run")
+    first = units.groupBy("digest").agg(
+        F.expr("min(doc_id) filter (where sentence_again is not null)").alias("first_sentence"),
+        F.expr("min(doc_id) filter (where line_again is not null)").alias("first_line"),
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+    )
+    shared = first.where("first_id != last_id").select("digest", "first_sentence", "first_line")
+    unit = ["doc_id", "place", "last", "start", "end", "words"]
+    within = units.where("sentence_again or line_again").select(*unit, F.expr("coalesce(line_again, false)").alias("line"))
+    across = (
+        units.where("not coalesce(line_again, sentence_again)")
+        .join(shared, "digest")
+        .withColumn("line", F.expr("line_again is not null and doc_id > first_line"))
+        .where("line or (sentence_again is not null and doc_id > first_sentence)")
     )
+    repeats = within.union(across.select(within.columns)).groupBy("doc_id")
+    return repeats.agg(F.collect_list(F.struct(*within.columns[1:])).alias("units")).mapInArrow(_passages, _PASSAGES)
 
 
 def _without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -94,7 +162,7 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Remove from every text the passages that occurred earlier in the corpus.
+    """Remove from every text the lines and passages that occurred earlier in the corpus.
 
     Returns a row for each input row: ``doc_id``, ``text`` without the passages,
     ``kept``, the offsets that the remaining parts have in the original text,

@@ -170,6 +170,18 @@ def test_repeated_passages_leave_the_first(spark):
     assert found[None].removed_words == 0
 
 
+def test_short_repeated_lines_leave_the_first(spark):
+    texts = {
+        1: "Own one.\nShare this page. Thanks.\nAll rights reserved.\nSee you. Then more.",
+        2: "Own two.\nshare this page, thanks.\nALL RIGHTS RESERVED\nOther words.",
+        3: "All rights reserved.\nOwn three. See you.\nSee you.\nAll rights reserved.",
+    }
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_passages(documents(spark, texts)).collect()}
+    assert found[1].text == texts[1]
+    assert found[2].text.split("\n") == ["Own two.", "", "Other words."] and found[2].removed_words == 7
+    assert found[3].text == "\nOwn three. See you.\nSee you.\n"
+
+
 def test_token_digests_of_a_table(spark, scale_dir):
     row = jobs.token_digests(spark, scale_dir("sf0.001")).orderBy("doc_id").first()
     text = spark.read.parquet(scale_dir("sf0.001") + "/documents.parquet").where(F.col("doc_id") == row.doc_id).first().text
