@@ -3,7 +3,8 @@
 The items form a BM25 inverted index. Every passage of every text is a query;
 block-max WAND retrieves the items that score above a threshold, skipping
 blocks whose best possible score is too low. What is retrieved counts only if
-the item's question and answer really occur around the passage.
+the item's question and answer really occur around the passage. Long items are
+indexed in pieces, so that a passage can hold what it has to match.
 """
 
 from __future__ import annotations
@@ -19,15 +20,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words of a passage; passages overlap by half, so a shorter item lies whole in one of them.
+#: Words of a passage; passages overlap by half, so a piece of half the size lies whole in one of them.
 PASSAGE_WORDS = 128
-#: An item is retrieved if a passage reaches this share of the score of the item's own text.
+#: Most words of an indexed piece; the pieces of a longer item overlap by half.
+PIECE_WORDS = PASSAGE_WORDS // 2
+#: An item is retrieved if a passage reaches this share of the score of one of the item's pieces.
 LEAST_SCORE = 0.6
 #: Share of a question's or answer's word n-grams that must occur in the text around the passage.
 LEAST_OVERLAP = 0.6
 GRAM = 3
 K1, B = 1.2, 0.75
-#: Items in a block of the index.
+#: Pieces in a block of the index.
 BLOCK_ITEMS = 4
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
 INDEX_CHARACTERS = 20_000_000
@@ -64,14 +67,24 @@ def split_item(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text.strip(), "")
 
 
+def pieces_of(words: list[str]) -> list[list[str]]:
+    """An item's words in overlapping pieces of at most :data:`PIECE_WORDS`; a short item is one piece."""
+    step = PIECE_WORDS // 2
+    return [words[k : k + PIECE_WORDS] for k in range(0, max(1, len(words) - step), step)]
+
+
 class ItemIndex:
-    """BM25 index of benchmark items; an item's scores are shares of what its own text scores."""
+    """BM25 index of the pieces of benchmark items; a piece's scores are shares of what its own text scores."""
 
     def __init__(self, items: list[tuple[int, str, str]]) -> None:
         words = [words_of(f"{question} {answer}") for _, question, answer in items]
         held = [k for k, own in enumerate(words) if own]
         self.items = [items[k] for k in held]
-        words = [words[k] for k in held]
+        self.sizes = [len(words[k]) for k in held]
+        pieces = [(item, piece) for item, k in enumerate(held) for piece in pieces_of(words[k])]
+        #: Number of the item that each piece belongs to.
+        self.owners = [item for item, _ in pieces]
+        words = [piece for _, piece in pieces]
         self.longest = max(map(len, words), default=0)
         mean = sum(map(len, words)) / max(1, len(words))
         frequency = Counter(w for own in words for w in set(own))
@@ -81,15 +94,15 @@ class ItemIndex:
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         blocks = max(1, math.ceil(len(words) / BLOCK_ITEMS))
         self.block_best = np.zeros((len(terms) + 1, blocks), np.float32)
-        for item, own in enumerate(words):
+        for piece, own in enumerate(words):
             norm = K1 * (1 - B + B * len(own) / mean)
             score = {w: rarity[w] * n * (K1 + 1) / (n + norm) for w, n in Counter(own).items()}
             whole = sum(score.values())
             for w, value in score.items():
                 term = terms[w]
-                postings[term].append((item, value / whole))
-                best = self.block_best[term, item // BLOCK_ITEMS]
-                self.block_best[term, item // BLOCK_ITEMS] = max(best, value / whole)
+                postings[term].append((piece, value / whole))
+                best = self.block_best[term, piece // BLOCK_ITEMS]
+                self.block_best[term, piece // BLOCK_ITEMS] = max(best, value / whole)
         self.postings = dict(postings)
         self.parts = [[words_of(part) for part in item[1:]] for item in self.items]
 
@@ -108,7 +121,7 @@ class ItemIndex:
         return np.flatnonzero((best[:-1] + best[1:]).max(1) >= LEAST_SCORE - 1e-4)
 
     def search(self, terms: np.ndarray, least: float = LEAST_SCORE) -> dict[int, float]:
-        """All items that the distinct ``terms`` score at least ``least``, with their scores."""
+        """All pieces that the distinct ``terms`` score at least ``least``, with their scores."""
         reachable = np.flatnonzero(self.block_best[terms].sum(0) >= least - 1e-4)
         found: dict[int, float] = {}
         for block in reachable.tolist():
@@ -116,11 +129,11 @@ class ItemIndex:
         return found
 
     def _search_block(self, terms: np.ndarray, block: int, least: float) -> dict[int, float]:
-        """WAND within a block: move to the first item where the lists' best scores can reach ``least``."""
+        """WAND within a block: move to the first piece where the lists' best scores can reach ``least``."""
         first, end = block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS
         lists = []
         for term in terms.tolist():
-            own = [(item, value) for item, value in self.postings.get(term, ()) if first <= item < end]
+            own = [(piece, value) for piece, value in self.postings.get(term, ()) if first <= piece < end]
             if own:
                 lists.append([own, 0, float(self.block_best[term, block])])
         found: dict[int, float] = {}
@@ -168,10 +181,12 @@ def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, float, flo
         return []
     for start in (index.reachable(terms) * (PASSAGE_WORDS // 2)).tolist():
         own = np.unique(terms[start : start + PASSAGE_WORDS])
-        for item, score in index.search(own).items():
+        for piece, score in index.search(own).items():
+            item = index.owners[piece]
             if item in best and best[item][1] >= score:
                 continue
-            around = tokens[max(0, start - index.longest) : start + PASSAGE_WORDS + index.longest]
+            reach = max(index.longest, index.sizes[item])
+            around = tokens[max(0, start - reach) : start + PASSAGE_WORDS + reach]
             around = words_of(" ".join(around))
             shares = [overlap(part, around) for part in index.parts[item]]
             if all(x is None or x >= LEAST_OVERLAP for x in shares):
@@ -185,7 +200,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has ``item_id``, ``question`` and ``answer``; ``docs`` has
     ``doc_id`` and ``text``; other columns are ignored. Returns a row for each
     document and item found: ``doc_id``, ``item_id``, ``score`` (0 to 1, the
-    best passage's share of the item's own BM25 score), ``question_overlap``
+    best passage's share of the BM25 score of the item, or of a piece of it if
+    it is long), ``question_overlap``
     and ``answer_overlap``.
 
     Items without words are never found, nor is anything in texts without

@@ -124,6 +124,15 @@ def test_benchmark_items_are_found_whole(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = {k: (" ".join(words(k, 150 * k)), f"answer{k} is this") for k in range(1, 8)}
+    benchmark = spark.createDataFrame([(k, q, a) for k, (q, a) in items.items()], "item_id bigint, question string, answer string")
+    texts = {k: " ".join([*words(50 + k, 97 * k), *items[k], *words(80 + k, 300)]) for k in items}
+    texts[20] = " ".join([*words(60, 90), *items[7][0].split()[:300], *words(61, 2_000)])  # a quote, not the item
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in items]
+
+
 def test_search_retrieves_what_scoring_every_item_does():
     items = [(k, " ".join(f"w{random.Random(k * 99 + j).randrange(60)}" for j in range(12)), "") for k in range(40)]
     index = decontamination.ItemIndex(items)
