@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.storage import stored
+
 #: Insults that count before any labels are seen, each with the same weight.
 BASE_TERMS = (
     "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless",
@@ -34,7 +36,7 @@ SYMBOLS = {"$": "s", "@": "a", "!": "i"}
 
 #: Labelled rows that a lexicon is learned from at most; each is picked by a hash of its id.
 FIT_ROWS = 20_000
-#: A learned term occurs in this many toxic rows, and in this share of them, at least.
+#: A learned term occurs in this many distinct toxic texts, and in this share of them, at least.
 LEAST_ROWS, LEAST_SHARE = 5, 0.01
 #: Least log-odds of a learned term, and the most terms that are kept.
 LEAST_WEIGHT, MOST_TERMS = 3.0, 20_000
@@ -90,11 +92,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     usable = usable.dropDuplicates(["doc_id"])
     slices = max(1, math.ceil(usable.count() / fit_rows))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == 0)
-    counts = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    rows = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct(), "labelled")
+    counts = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return lexicon
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct()
     terms = rows.mapInArrow(_term_counts, "term string, toxic bigint, clean bigint").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )

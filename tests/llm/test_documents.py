@@ -104,6 +104,17 @@ def test_toxicity_folds_disguises_and_spares_exceptions(spark):
     assert toxicity.drop_toxic(documents(spark, texts), lexicon).count() == 5
 
 
+def test_copies_of_a_toxic_text_do_not_hide_other_terms(spark):
+    # All texts and labels are made up for this test.
+    distinct = ["copied text", *(f"badword own{k}" for k in range(6)), *(f"rude{k} own{k}" for k in range(93))]
+    toxic = distinct + ["copied text"] * 1_200
+    texts = dict(enumerate(toxic + [f"fine day{k}" for k in range(400)]))
+    labels = spark.createDataFrame([(k, int(k < len(toxic))) for k in texts], "doc_id bigint, toxic int")
+    copied = toxicity.learn_lexicon(documents(spark, texts), labels)
+    single = toxicity.learn_lexicon(documents(spark, texts), labels.where("doc_id < 100 or toxic = 0"))
+    assert toxicity.fold("badword") in copied and copied == single
+
+
 def test_learned_lexicon_finds_held_out_toxic_documents(spark, scale_dir):
     found = jobs.document_toxicity(spark, scale_dir("sf0.1"))
     labels = spark.read.parquet(scale_dir("sf0.1") + "/labels.parquet")
