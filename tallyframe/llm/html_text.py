@@ -3,7 +3,8 @@
 Text of the same kind lies under the same path of tags. For each path the
 length and punctuation of its text are added up and set against its number of
 nodes; smoothed along the page, both ratios together tell the article's paths
-from the rest.
+from the rest. Names such as "sidebar" on an element count against the paths
+through it, but much text outweighs them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NOT_ARTICLE = frozenset(
     "aside button datalist dialog footer form head header iframe menu nav noscript object option select svg template".split()
 )
-#: Words in class, id or role that mark such parts.
+#: Words in class, id or role that hint at such parts.
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
@@ -44,9 +46,13 @@ ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
+#: Elements that hold a whole page or article, whatever their class says.
+WHOLE = frozenset(("html", "body", "main", "article"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Weight of a path's neighbours when ratios are smoothed, and the share of the mean that content reaches.
 NEIGHBOUR, CONTENT_SHARE = 0.25, 0.5
+#: What is left of a path's score for each element on it that has one of the side words.
+SIDE_SCORE = 0.1
 
 _MARKUP = regex.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -57,87 +63,132 @@ _NAMES = regex.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 _PUNCTUATION = regex.compile(r"[.,;:!?]")
 
 
-def _open(tags: list[tuple[str, bool]], tag: str, attributes: str) -> None:
+class Element(NamedTuple):
+    """An open element: whether its text is left out, whether its names hint at a side part, and its number."""
+
+    tag: str
+    dropped: bool
+    side: bool
+    number: int
+
+
+class Block(NamedTuple):
+    """A block of text with its path of block tags.
+
+    ``sides`` counts the elements around all of its text that have a side word, and ``holder``
+    is the number of the innermost article or main element, if any.
+    """
+
+    path: tuple[str, ...]
+    sides: int
+    holder: int | None
+    text: str
+
+
+def _open(tags: list[Element], tag: str, attributes: str, number: int) -> None:
     """Note a start tag, after ending the elements that it ends."""
     if tag in BLOCKS:
         ended, limits = ENDS.get(tag, (frozenset(), frozenset()))
         for k in range(len(tags) - 1, -1, -1):
-            if tags[k][0] in limits:
+            if tags[k].tag in limits:
                 break
-            if tags[k][0] == "p" or tags[k][0] in ended:
+            if tags[k].tag == "p" or tags[k].tag in ended:
                 del tags[k:]
                 break
     if tag not in VOID:
-        side = tag in NOT_ARTICLE
-        if not side and attributes:
+        side = False
+        if attributes:
             names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
             side = not SIDE_WORDS.isdisjoint(regex.split(r"[^a-z]+", names))
-        tags.append((tag, side))
+        tags.append(Element(tag, tag in NOT_ARTICLE or side, False, number))
 
 
-def _close(tags: list[tuple[str, bool]], tag: str) -> None:
+def _close(tags: list[Element], tag: str) -> None:
     for k in range(len(tags) - 1, -1, -1):
-        if tags[k][0] == tag:
+        if tags[k].tag == tag:
             del tags[k:]
             break
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Blocks of text in page order, each with its path of block tags.
+def text_blocks(page: str) -> Iterator[Block]:
+    """Blocks of text in page order.
 
     Markup, scripts, styles and elements that are never part of an article are
     left out; character references are decoded and white space is one space.
     """
-    tags: list[tuple[str, bool]] = []
+    tags: list[Element] = []
     parts: list[str] = []
+    sides: list[int] = []
     at = 0
     for mark in [*_MARKUP.finditer(page), None]:
-        if not any(side for _, side in tags):
-            parts.append(page[at : mark.start() if mark else len(page)])
+        if not any(element.dropped for element in tags):
+            part = page[at : mark.start() if mark else len(page)]
+            parts.append(part)
+            if part and not part.isspace():
+                sides.append(sum(element.side for element in tags))
         tag = (mark[3] or "").lower() if mark else ""
         if tag == "br":
             parts.append(" ")
         if parts and (mark is None or tag in BLOCKS):
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                yield tuple(name for name, _ in tags if name in BLOCKS), text
-            parts = []
+                path = tuple(element.tag for element in tags if element.tag in BLOCKS)
+                holders = [element.number for element in tags if element.tag in ("article", "main")]
+                yield Block(path, min(sides), holders[-1] if holders else None, text)
+            parts, sides = [], []
         if mark is None:
             return
         at = mark.end()
         if tag and mark[2]:
             _close(tags, tag)
         elif tag:
-            _open(tags, tag, mark[4])
+            _open(tags, tag, mark[4], at)
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
-    """Paths whose text-to-node and punctuation-to-node ratios, smoothed and fused, mark content."""
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, text in blocks:
-        sums[path] += (len(text), len(_PUNCTUATION.findall(text)), 1)
-    ratios = np.array([sums[path][:2] / sums[path][2] for path, _ in blocks])
+def content_paths(blocks: list[Block]) -> set[tuple[tuple[str, ...], int]]:
+    """Paths, with their number of side elements, whose ratios mark content.
+
+    The text-to-node and punctuation-to-node ratios are smoothed and fused, and
+    lowered for each side element. Content reaches a share of the mean score, taken
+    among the blocks with equally many side elements where it is highest: a long
+    list of comments does not lower it, and a wrapper around everything does not matter.
+    """
+    sums: dict[tuple[tuple[str, ...], int], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for path, sides, _, text in blocks:
+        sums[path, sides] += (len(text), len(_PUNCTUATION.findall(text)), 1)
+    ratios = np.array([sums[b.path, b.sides][:2] / sums[b.path, b.sides][2] for b in blocks])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = (1 - 2 * NEIGHBOUR) * ratios + NEIGHBOUR * (padded[:-2] + padded[2:])
-    fused = smooth[:, 0] * (1 + smooth[:, 1])
-    return {path for (path, _), score in zip(blocks, fused) if score >= CONTENT_SHARE * fused.mean()}
+    sides = np.array([b.sides for b in blocks])
+    fused = smooth[:, 0] * (1 + smooth[:, 1]) * SIDE_SCORE**sides
+    least = CONTENT_SHARE * max(fused[sides == k].mean() for k in set(sides.tolist()))
+    return {(b.path, b.sides) for b, score in zip(blocks, fused) if score >= least}
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line breaks.
 
-    If the best paths lie in an ``article`` or ``main`` element, all of that
-    element's text counts; otherwise only the content paths and headings do.
-    A null or empty page, or one without text, gives an empty string.
+    Blocks on content paths count wherever they are. Around them, the other
+    blocks of the same ``article`` or ``main`` element count too, unless they lie
+    in a side part of it; outside such elements only headings do. A null or empty
+    page, or one without text, gives an empty string.
     """
     blocks = list(text_blocks(page or ""))
     if not blocks:
         return ""
     chosen = content_paths(blocks)
-    for element in ("article", "main"):
-        if any(element in path for path in chosen):
-            return "\n".join(text for path, text in blocks if element in path)
-    return "\n".join(text for path, text in blocks if path in chosen or (path and path[-1] in HEADINGS))
+    sides: dict[int | None, int] = {}
+    for block in blocks:
+        if (block.path, block.sides) in chosen:
+            sides[block.holder] = min(block.sides, sides.get(block.holder, block.sides))
+
+    def counts(block: Block) -> bool:
+        if (block.path, block.sides) in chosen:
+            return True
+        around = block.holder is not None or (block.path and block.path[-1] in HEADINGS)
+        return bool(around) and block.sides <= sides.get(block.holder, -1)
+
+    return "\n".join(block.text for block in blocks if counts(block))
 
 
 def article_text(page: Column) -> Column:

@@ -20,6 +20,15 @@ def test_article_is_told_from_the_rest():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<")] == ["", "", "", "<"]
 
 
+def test_text_outside_an_article_teaser_stays():
+    long = "A long sentence, with commas, that goes on and on, until it ends."
+    body = "".join(f"<p>{long} Part {k}.</p>" for k in range(5))
+    for start, end in (("<main>", "</main>"), ("<div>", "</div>")):
+        page = f"<body>{start}<h1>Title</h1>{body}{end}<article><p>{long} Teaser.</p></article></body>"
+        found = html_text.main_text(page).split("\n")
+        assert found[:6] == ["Title", *(f"{long} Part {k}." for k in range(5))]
+
+
 def test_captures_survive_the_archive(spark, store):
     long = "<p>" + "é" * 600
     rows = [(1, "http://a/x y", long), (2, "http://b", long), (3, "http://c", "WARC/1.1\r\n\r\nshort"), (4, None, None), (None, "http://d", ""), (3, "http://c", "WARC/1.1\r\n\r\nshort")]
