@@ -97,10 +97,10 @@ def _open(tags: list[Element], tag: str, attributes: str, number: int) -> None:
                 break
     if tag not in VOID:
         side = False
-        if attributes:
+        if attributes and tag not in WHOLE:
             names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
             side = not SIDE_WORDS.isdisjoint(regex.split(r"[^a-z]+", names))
-        tags.append(Element(tag, tag in NOT_ARTICLE or side, False, number))
+        tags.append(Element(tag, tag in NOT_ARTICLE, side, number))
 
 
 def _close(tags: list[Element], tag: str) -> None:

@@ -29,6 +29,20 @@ def test_text_outside_an_article_teaser_stays():
         assert found[:6] == ["Title", *(f"{long} Part {k}." for k in range(5))]
 
 
+def test_class_words_do_not_hide_an_article():
+    long = "A long sentence, with commas, that goes on and on, until it ends."
+    article = f"<h1>Title</h1><p>{long}</p><p>{long}</p><p>Short.</p>"
+    comments = '<div class="comments">' + "<p>Nice, thanks!</p>" * 40 + "</div>"
+    for page in (
+        f'<body class="has-sidebar"><article>{article}{comments}</article></body>',
+        f'<body><article class="post comments-open">{article}{comments}</article></body>',
+        f'<body><article>{article}<p><a class="share">Share</a></p></article></body>',
+        f'<body><div>Login</div><div class="header-fixed"><article>{article}{comments}</article></div></body>',
+        f'<html class="menu"><body><div class="header-fixed"><div>{article}</div>{comments}</div></body></html>',
+    ):
+        assert html_text.main_text(page) == f"Title\n{long}\n{long}\nShort."
+
+
 def test_captures_survive_the_archive(spark, store):
     long = "<p>" + "é" * 600
     rows = [(1, "http://a/x y", long), (2, "http://b", long), (3, "http://c", "WARC/1.1\r\n\r\nshort"), (4, None, None), (None, "http://d", ""), (3, "http://c", "WARC/1.1\r\n\r\nshort")]
