@@ -180,6 +180,42 @@ def test_licences_follow_their_rules(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (2, "MIT"), (6, "GPL-3.0")}
 
 
+def test_usual_licence_notices_and_texts_are_known(spark):
+    gpl = (
+        "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General "
+        "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n"
+        "(at your option) any later version."
+    )
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
+        "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0"
+    )
+    bsd2 = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+        "following conditions are met:\n1. Redistributions of source code must retain the above copyright\n   notice, this "
+        "list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above "
+        "copyright\n   notice in the documentation.\n"
+    )
+    bsd3 = bsd2 + "3. Neither the name of the holder nor the names of its contributors\n   may be used to endorse or promote products\n   derived from this software."
+
+    def comment(text):
+        return "/*\n" + "".join(f" * {line}\n" for line in text.split("\n")) + " */\nint x;"
+
+    cases = [
+        ("Licensed under the MIT License.", "MIT"), ("SPDX-License-Identifier: MIT OR Apache-2.0", "Apache-2.0 MIT"),
+        (gpl.format(":", "", ",", 3), "GPL-3.0"), (comment(gpl.format(";", "", ";", 2)), "GPL-2.0"),
+        (gpl.format(";", "Lesser ", ";", 2.1), "LGPL-2.1"), (gpl.format(":", "Affero ", ",", 3), "AGPL-3.0"),
+        (apache, "Apache-2.0"), (comment(apache), "Apache-2.0"), (comment(apache[apache.index("you may") :]), "Apache-2.0"),
+        (bsd2, "BSD-2-Clause"), (comment(bsd2), "BSD-2-Clause"), (bsd3, "BSD-3-Clause"), (comment(bsd3), "BSD-3-Clause"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", "MPL-2.0"),
+        ("Available under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("You need a license to fish under the bridge. Permission is hard to get.", ""),
+    ]
+    found = licenses.find_licenses(documents(spark, enumerate(text for text, _ in cases))).collect()
+    for k, (text, expected) in enumerate(cases):
+        assert " ".join(sorted(r.license for r in found if r.doc_id == k)) == expected, text
+
+
 def test_repeated_passages_leave_the_first(spark):
     passage = " ".join(" ".join(words(k, 9)).capitalize() + "." for k in range(6))
     texts = [(1, "Own start. " + passage), (2, "Other. " + passage + " Tail."), (3, "Own start. Tail."), (None, passage), (4, None), (5, "")]
