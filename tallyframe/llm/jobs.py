@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import (
     bpe,
+    codebooks,
     decontamination,
     html_text,
     licenses,
@@ -147,10 +149,13 @@ def archived_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+#: Whether a vector has a number in every component.
+FINITE = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector, in steps of 1/64."""
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    vectors = _table(spark, source_dir, "embeddings").where(finite).select(
+    vectors = _table(spark, source_dir, "embeddings").where(FINITE).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")
     )
     return topk.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
@@ -159,3 +164,21 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices in the documents, one row per document and licence."""
     return licenses.find_licenses(_table(spark, source_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four codes for every vector, in steps of 1/1024, with the error they leave for it and for all of its label."""
+    vectors = _table(spark, source_dir, "embeddings").where(FINITE).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector")
+    )
+    coded, books = codebooks.compress(vectors)
+    coded = stored(coded, "codes")
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
