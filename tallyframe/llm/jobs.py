@@ -13,6 +13,7 @@ from tallyframe.llm import (
     codebooks,
     decontamination,
     html_text,
+    language_model,
     licenses,
     line_dedup,
     minhash,
@@ -32,9 +33,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def held_out() -> Column:
+def held_out(folds: int = FOLDS, fold: int = 0) -> Column:
     """Whether a doc_id belongs to the documents that no model learns from."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) == 0
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
 
 
 def toxicity_lexicon(spark: SparkSession, source_dir: str) -> dict[str, float]:
@@ -182,3 +183,11 @@ def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document by a language model that learns from six in seven of them."""
+    documents = _table(spark, source_dir, "documents")
+    apart = held_out(7, 2)
+    scored = language_model.score_texts(documents, documents.where(~apart))
+    return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])
