@@ -13,6 +13,7 @@ tasks and the driver hold is of fixed size; counts of all words stay in a table.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ FREQUENT = 2**18
 #: Rows of each weight table, a power of two.
 ROWS_BITS = 15
 FEATURES = 3
+#: Tokens that make a task's weights worth sending, and parts in which a table is sent.
+SHARE, SLICES = 2_000_000, 8
 #: Tokens in one gradient step, and bytes of text that are read at once.
 STEP, CHUNK = 16_384, 2_000_000
 #: Largest change of a weight in its first step, and uses of a row after which it slows down.
@@ -210,35 +214,42 @@ def _trained(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> n
     """Weights after one pass over all texts."""
     own = vocabulary.leaves >= 0
     known = vocabulary._replace(**{c: getattr(vocabulary, c)[own] for c in ("words", "counts", "leaves")})
-    shape = weights.shape
+    tasks = math.ceil((vocabulary.tokens + 1) / SHARE)
+    groups = math.ceil(math.sqrt(tasks))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        better, uses = weights.copy(), np.zeros(shape[:2], np.float32)
+        better, uses = weights.copy(), np.zeros(weights.shape[:2], np.float32)
         for batch in batches:
             for _, words, last, final in read_words(batch["text"]):
                 leaves, contexts = _leaves(words, last, known)[0], _contexts(words, final)
                 for k in range(0, len(words), STEP):
                     walk(leaves[k : k + STEP], [c[k : k + STEP] for c in contexts], known.priors, better, uses)
+        group = TaskContext.get().partitionId() % groups
         for table in np.flatnonzero(uses.any(1)).tolist():
             weighted = np.column_stack([better[table] * uses[table][:, None], uses[table]])
-            yield pa.RecordBatch.from_pylist([{"table": table, "sums": zlib.compress(weighted.tobytes(), 1)}])
+            for k, own in enumerate(np.split(weighted, SLICES)):
+                part = table * SLICES + k
+                yield pa.RecordBatch.from_pylist([{"part": part, "group": group, "sums": zlib.compress(own.tobytes(), 1)}])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                own = np.frombuffer(zlib.decompress(row["sums"]), np.float32).astype(float)
-                sums[row["table"]] = sums.get(row["table"], 0) + own
-        for table, own in sums.items():
-            yield pa.RecordBatch.from_pylist([{"table": table, "sums": own.tobytes()}])
-
-    kinds = "table bigint, sums binary"
-    changed = texts.select("text").mapInArrow(learn, kinds).repartition(len(weights), "table").mapInArrow(add_up, kinds)
+                own = np.frombuffer(zlib.decompress(row["sums"]), np.float32)
+                sums[row["part"]] = sums.get(row["part"], 0) + own
+        for part, own in sums.items():
+            yield pa.RecordBatch.from_pylist([{"part": part, "group": 0, "sums": zlib.compress(own.tobytes(), 1)}])
+
+    kinds = "part bigint, group bigint, sums binary"
+    changed = texts.select("text").coalesce(tasks).mapInArrow(learn, kinds)
+    for keys in (["part", "group"], ["part"]):  # in two steps, so that no task reads what all others send
+        changed = changed.repartition(*keys).mapInArrow(add_up, kinds)
     better = weights.copy()
     for row in changed.collect():
-        sums = np.frombuffer(row.sums).reshape(shape[1], -1)
-        used = sums[:, -1] > 0
-        better[row.table][used] = sums[used, :-1] / sums[used, -1:]
+        sums = np.frombuffer(zlib.decompress(row["sums"]), np.float32).reshape(-1, WAYS + 1)
+        table, k = divmod(row["part"], SLICES)
+        own, used = np.split(better[table], SLICES)[k], sums[:, -1] > 0
+        own[used] = sums[used, :-1] / sums[used, -1:]
     return better
 
 
