@@ -50,6 +50,40 @@ def unvalidated_absences(
     )
 
 
+def attendance_reconciliation(intraday: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare absent shifts with logged absences, per employee and day.
+
+    One row where there is either: ``finding`` is ``matched``, ``not_logged``
+    or ``no_absent_shift``. Both sides are reduced to the same columns and
+    summed in one aggregation, so neither is joined row by row.
+    """
+    count = F.lit(1).cast("bigint")
+    nothing = F.lit(0).cast("bigint")
+    keys = ["employee_id", "work_date"]
+    shifts = absence_over_threshold(intraday).select(
+        *keys,
+        count.alias("absent_shifts"),
+        F.col("absent_minutes").cast("bigint").alias("absent_minutes"),
+        nothing.alias("absence_entries"),
+        nothing.alias("unvalidated_entries"),
+    )
+    entries = log.filter(F.lower("status") == "absent").select(
+        *keys,
+        nothing.alias("absent_shifts"),
+        F.lit(None).cast("bigint").alias("absent_minutes"),
+        count.alias("absence_entries"),
+        is_blank(F.col("validation")).cast("bigint").alias("unvalidated_entries"),
+    )
+    found = shifts.unionByName(entries).groupBy(*keys)
+    sums = ["absent_shifts", "absent_minutes", "absence_entries", "unvalidated_entries"]
+    return found.agg(*[F.sum(c).alias(c) for c in sums]).withColumn(
+        "finding",
+        F.when(F.col("absence_entries") == 0, "not_logged")
+        .when(F.col("absent_shifts") == 0, "no_absent_shift")
+        .otherwise("matched"),
+    )
+
+
 def _cell_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = col.cast("decimal(38,10)").cast("string")

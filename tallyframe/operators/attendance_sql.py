@@ -74,3 +74,24 @@ SELECT 'validation_only_spaces', CAST(count(*) FILTER (
          WHERE length(validation) > 0 AND trim(validation) = '') AS BIGINT)
 FROM attendance_log
 """
+
+ATTENDANCE_RECONCILIATION_SQL = """
+WITH s AS (
+  SELECT employee_id, work_date, count(*) AS n, sum(absent_minutes) AS minutes
+  FROM intraday_attendance WHERE absence_rate > 0.0001 GROUP BY 1, 2
+), e AS (
+  SELECT employee_id, work_date, count(*) AS n,
+         count(*) FILTER (WHERE validation IS NULL OR validation = '') AS waiting
+  FROM attendance_log WHERE lower(status) = 'absent' GROUP BY 1, 2
+)
+SELECT coalesce(s.employee_id, e.employee_id) AS employee_id,
+       coalesce(s.work_date, e.work_date) AS work_date,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS absent_shifts,
+       CAST(s.minutes AS BIGINT) AS absent_minutes,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS absence_entries,
+       CAST(coalesce(e.waiting, 0) AS BIGINT) AS unvalidated_entries,
+       CASE WHEN e.n IS NULL THEN 'not_logged' WHEN s.n IS NULL THEN 'no_absent_shift'
+            ELSE 'matched' END AS finding
+FROM s FULL JOIN e ON s.employee_id IS NOT DISTINCT FROM e.employee_id
+                  AND s.work_date IS NOT DISTINCT FROM e.work_date
+"""

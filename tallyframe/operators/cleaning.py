@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions import part_from_right, split_at_first as _split_first
+from tallyframe.functions import part_from_right, ratio_percent, split_at_first as _split_first
 
 # Columns whose equality marks two sales as the same recorded sale.
 DUPLICATE_KEYS = ["property_address", "sale_price", "sale_date", "legal_reference"]
@@ -294,6 +294,51 @@ def clean_housing(df: DataFrame, dedupe: bool = True, donors: DataFrame | None =
     return drop_unused_columns(out)
 
 
+def parcel_price_changes(df: DataFrame) -> DataFrame:
+    """Each cleaned sale compared with the sale of its parcel just before it.
+
+    Addresses are filled and repeated sales removed as in
+    :func:`clean_housing`. Sales are ordered by date, then id, and compared
+    within a parcel and month; the first of a month meets the last one of an
+    earlier month, found over one row per parcel and month. So a parcel that
+    holds a large share of all sales is spread over as many tasks as it has
+    months.
+    """
+    needed = df.select("unique_id", "parcel_id", *DUPLICATE_KEYS)
+    sale = F.struct("sale_date", "unique_id", "sale_price")
+    sales = remove_duplicates(fill_from_peers(needed)).select(
+        "parcel_id", F.trunc("sale_date", "month").alias("_month"), sale.alias("_sale")
+    )
+    latest = Window.partitionBy("_parcel").orderBy("_of")
+    months = (
+        sales.groupBy(F.col("parcel_id").alias("_parcel"), F.col("_month").alias("_of"))
+        .agg(F.max("_sale").alias("_last"))
+        .select("_parcel", "_of", F.lag("_last").over(latest).alias("_earlier"))
+    )
+    within = Window.partitionBy("parcel_id", "_month").orderBy("_sale")
+    same = F.col("parcel_id").eqNullSafe(F.col("_parcel")) & F.col("_month").eqNullSafe(F.col("_of"))
+    price, before = F.col("_sale.sale_price"), F.col("_previous.sale_price")
+    day, day_before = F.to_date("_sale.sale_date"), F.to_date("_previous.sale_date")
+    return (
+        sales.withColumn("_before", F.lag("_sale").over(within))
+        .join(months, same)
+        .withColumn("_previous", F.coalesce("_before", "_earlier"))
+        .filter(F.col("_previous").isNotNull())
+        .select(
+            F.col("_sale.unique_id").alias("unique_id"),
+            "parcel_id",
+            day.alias("sale_date_converted"),
+            price.alias("sale_price"),
+            F.col("_previous.unique_id").alias("previous_unique_id"),
+            day_before.alias("previous_sale_date"),
+            before.alias("previous_sale_price"),
+            F.datediff(day, day_before).alias("days_between"),
+            (price - before).alias("price_change"),
+            ratio_percent(price - before, before).alias("price_change_percentage"),
+        )
+    )
+
+
 def vacancy_by_city(cleaned: DataFrame) -> DataFrame:
     """Number and value of cleaned sales per (split city, sold-as-vacant flag)."""
     return cleaned.groupBy("property_split_city", "sold_as_vacant").agg(

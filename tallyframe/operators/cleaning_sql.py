@@ -151,3 +151,24 @@ FROM f
 UNION ALL
 SELECT 'repeated_sale', CAST(count(*) AS BIGINT) FROM ({FIND_DUPLICATES_SQL}) r
 """
+
+PARCEL_PRICE_CHANGES_SQL = f"""
+WITH kept AS (
+  SELECT * FROM ({FILL_FROM_PEERS_SQL}) f
+  QUALIFY row_number() OVER (PARTITION BY property_address, sale_price, sale_date, legal_reference
+                             ORDER BY unique_id) = 1
+), p AS (
+  SELECT unique_id, parcel_id, CAST(sale_date AS DATE) AS sale_date_converted, sale_price,
+         lag(unique_id) OVER w AS previous_unique_id,
+         CAST(lag(sale_date) OVER w AS DATE) AS previous_sale_date,
+         lag(sale_price) OVER w AS previous_sale_price, row_number() OVER w AS n
+  FROM kept WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date NULLS FIRST, unique_id NULLS FIRST)
+)
+SELECT unique_id, parcel_id, sale_date_converted, sale_price, previous_unique_id,
+       previous_sale_date, previous_sale_price,
+       CAST(sale_date_converted - previous_sale_date AS INTEGER) AS days_between,
+       sale_price - previous_sale_price AS price_change,
+       CAST(sale_price - previous_sale_price AS DOUBLE) / nullif(previous_sale_price, 0) * 100
+         AS price_change_percentage
+FROM p WHERE n > 1
+"""

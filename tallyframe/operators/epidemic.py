@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import parse_whole_number, percent_label, percent_value, ratio_percent
@@ -162,6 +162,86 @@ def continent_daily_new_cases(daily: DataFrame) -> DataFrame:
     )
 
 
+# Days, the report date included, that recent incidence covers, and people it is given for.
+RECENT_DAYS = 7
+PER_PEOPLE = 100_000
+
+
+def seven_day_incidence(daily: DataFrame) -> DataFrame:
+    """Cases and deaths of the last seven calendar days per location, and cases per 100,000 people.
+
+    Figures are summed per location and day first; the window over the six
+    days before then runs over one row per day. A missing day adds nothing and
+    does not lengthen the period.
+    """
+    days = (
+        standardize_report_date(located_rows(daily))
+        .groupBy("continent", "location", "converted_date")
+        .agg(
+            F.max("population").alias("population"),
+            F.sum("new_cases").alias("_cases"),
+            F.sum("new_deaths").alias("_deaths"),
+        )
+    )
+    recent = (
+        Window.partitionBy("continent", "location")
+        .orderBy(F.unix_date("converted_date"))
+        .rangeBetween(1 - RECENT_DAYS, 0)
+    )
+    cases = F.sum("_cases").over(recent)
+    return days.select(
+        "continent",
+        "location",
+        "converted_date",
+        "population",
+        cases.alias("cases_7_days"),
+        F.sum("_deaths").over(recent).alias("deaths_7_days"),
+        (F.try_divide(cases, F.col("population")) * PER_PEOPLE).alias("incidence"),
+    )
+
+
+# Location name of the pre-aggregated rows that cover all locations.
+WORLD = "World"
+
+
+def aggregate_reconciliation(daily: DataFrame) -> DataFrame:
+    """Reported continent and world totals against the sums of their locations, per report date.
+
+    Repeated rows count once. The rows are summed once, by continent for
+    locations and by name for pre-aggregated rows; continents then add up to
+    the world, and both sides meet in a second sum over those few rows.
+    Pre-aggregated rows of other names are left out.
+    """
+    located = F.col("continent").isNotNull()
+    days = (
+        standardize_report_date(daily.distinct())
+        .groupBy(
+            F.coalesce("continent", "location").alias("area"),
+            located.alias("_located"),
+            "converted_date",
+        )
+        .agg(F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"))
+    )
+    known = F.max("_located").over(Window.partitionBy("area")) | (F.col("area") == WORLD)
+    areas = F.when(F.col("_located"), F.array_distinct(F.array("area", F.lit(WORLD))))
+    sides = days.withColumn("_known", known).filter("_known").withColumn(
+        "area", F.explode(F.coalesce(areas, F.array("area")))
+    )
+
+    def side(figure: str, of: Column) -> Column:
+        return F.sum(F.when(of, F.col(figure)))
+
+    columns = []
+    for figure, name in (("cases", "case"), ("deaths", "death")):
+        reported, summed = side(figure, ~F.col("_located")), side(figure, F.col("_located"))
+        columns += [
+            reported.alias(f"reported_{figure}"),
+            summed.alias(f"located_{figure}"),
+            (reported - summed).alias(f"{name}_difference"),
+        ]
+    return sides.groupBy("area", "converted_date").agg(*columns)
+
+
 def daily_vaccinations(rows: DataFrame) -> DataFrame:
     """Doses per (location, converted_date), NULL when no row of that day has a figure.
 

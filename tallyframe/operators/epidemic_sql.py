@@ -171,3 +171,40 @@ SELECT r.continent, r.location, r.converted_date, r.population, r.new_vaccinatio
 FROM rows r JOIN running t
   ON r.location = t.location AND r.converted_date = t.converted_date
 """
+
+SEVEN_DAY_INCIDENCE_SQL = """
+WITH d AS (
+  SELECT continent, location, CAST(date AS DATE) AS converted_date, max(population) AS population,
+         sum(new_cases) AS cases, sum(new_deaths) AS deaths
+  FROM epidemic_daily WHERE continent IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT a.continent, a.location, a.converted_date, any_value(a.population) AS population,
+       sum(b.cases) AS cases_7_days, sum(b.deaths) AS deaths_7_days,
+       sum(b.cases) / nullif(any_value(a.population), 0) * 100000 AS incidence
+FROM d a JOIN d b ON a.continent = b.continent AND a.location IS NOT DISTINCT FROM b.location
+     AND b.converted_date BETWEEN a.converted_date - 6 AND a.converted_date
+GROUP BY 1, 2, 3
+"""
+
+AGGREGATE_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT * FROM epidemic_daily),
+located AS (
+  SELECT continent AS area, CAST(date AS DATE) AS converted_date, new_cases, new_deaths
+  FROM r WHERE continent IS NOT NULL
+), l AS (
+  SELECT area, converted_date, sum(new_cases) AS cases, sum(new_deaths) AS deaths
+  FROM (SELECT * FROM located UNION ALL SELECT 'World', converted_date, new_cases, new_deaths FROM located)
+  GROUP BY 1, 2
+), a AS (
+  SELECT location AS area, CAST(date AS DATE) AS converted_date,
+         sum(new_cases) AS cases, sum(new_deaths) AS deaths
+  FROM r WHERE continent IS NULL
+    AND (location = 'World' OR location IN (SELECT area FROM located)) GROUP BY 1, 2
+)
+SELECT coalesce(a.area, l.area) AS area,
+       coalesce(a.converted_date, l.converted_date) AS converted_date,
+       a.cases AS reported_cases, l.cases AS located_cases, a.cases - l.cases AS case_difference,
+       a.deaths AS reported_deaths, l.deaths AS located_deaths,
+       a.deaths - l.deaths AS death_difference
+FROM a FULL JOIN l ON a.area = l.area AND a.converted_date = l.converted_date
+"""

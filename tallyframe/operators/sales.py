@@ -23,6 +23,7 @@ from tallyframe.functions import (
     month_boundaries,
     month_start,
     percent_label,
+    ratio_percent,
     trend_label,
     truncating_div,
     truncating_mean,
@@ -387,23 +388,13 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     )
 
 
-def report_from_metrics(
-    metrics: DataFrame, customers: DataFrame, as_of: _dt.date | str | Column | None = None
-) -> DataFrame:
-    """Join per-customer aggregates to the dimension and derive the report columns."""
-    today = _as_of(as_of)
-    age = year_boundaries(F.col("birthdate"), today)
+def _report_rows(rows: DataFrame, today: Column) -> DataFrame:
+    """Derive the report columns from customers joined to their aggregates."""
     lifespan = month_boundaries(F.col("_first_order_date"), F.col("last_order_date"))
-    dims = customers.select(
-        "customer_key",
-        "customer_id",
-        F.concat_ws("", F.col("first_name"), F.lit(" "), F.col("last_name")).alias(
-            "customer_name"
-        ),
-        age.alias("age"),
-    )
+    name = F.concat_ws("", F.col("first_name"), F.lit(" "), F.col("last_name"))
     return (
-        dims.join(metrics, "customer_key", "inner")
+        rows.withColumn("customer_name", name)
+        .withColumn("age", year_boundaries(F.col("birthdate"), today))
         .withColumn("lifespan", lifespan)
         .withColumn("age_categories", band(F.col("age"), AGE_BANDS, AGE_BAND_OTHERWISE))
         .withColumn(
@@ -422,10 +413,20 @@ def report_from_metrics(
                 truncating_div(F.col("total_sale"), F.col("lifespan"))
             ),
         )
-        .select(*REPORT_COLUMNS)
     )
 
 
+_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "first_name", "last_name", "birthdate"]
+
+
+def report_from_metrics(
+    metrics: DataFrame, customers: DataFrame, as_of: _dt.date | str | Column | None = None
+) -> DataFrame:
+    """Join per-customer aggregates to the dimension and derive the report columns."""
+    rows = customers.select(*_CUSTOMER_COLUMNS).join(metrics, "customer_key", "inner")
+    return _report_rows(rows, _as_of(as_of)).select(*REPORT_COLUMNS)
+
+
 def customer_report(
     sales: DataFrame, customers: DataFrame, as_of: _dt.date | str | Column | None = None
 ) -> DataFrame:
@@ -439,6 +440,124 @@ def customer_report(
     return report_from_metrics(customer_metrics(sales), customers, as_of)
 
 
+def customer_report_history(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer report as of each month end, from the first order month to the last.
+
+    A customer appears from the month of its first dated line on. Lines are
+    reduced to one row per customer and active month; an order or product
+    counts in the month of its earliest line, so that distinct counts become
+    running sums. Each of those rows holds until the customer's next active
+    month and is repeated for the month ends between. No month is recomputed
+    from lines, and no window holds more than a customer's active months.
+    """
+    dated = dated_lines(sales)
+    month = month_start(F.col("order_date")).alias("_month")
+
+    def first_seen(column: str, name: str) -> DataFrame:
+        seen = dated.filter(F.col(column).isNotNull()).groupBy("customer_key", column)
+        return (
+            seen.agg(F.min("order_date").alias("order_date"))
+            .groupBy("customer_key", month)
+            .agg(F.count("*").alias(name))
+        )
+
+    activity = dated.groupBy("customer_key", month).agg(
+        F.sum("sales_amount").alias("total_sale"),
+        F.sum("quantity").alias("total_quantity"),
+        F.max("order_date").alias("last_order_date"),
+        F.min("order_date").alias("_first_order_date"),
+    )
+    sums = ["total_order", "total_product", "total_sale", "total_quantity"]
+    months = (
+        activity.unionByName(first_seen("order_number", "total_order"), allowMissingColumns=True)
+        .unionByName(first_seen("product_key", "total_product"), allowMissingColumns=True)
+        .groupBy("customer_key", "_month")
+        .agg(
+            *[F.sum(c).alias(c) for c in sums],
+            F.max("last_order_date").alias("last_order_date"),
+            F.min("_first_order_date").alias("_first_order_date"),
+        )
+    )
+    ordered = Window.partitionBy("customer_key").orderBy("_month")
+    last_month = dated.agg(F.max(month_start(F.col("order_date")))).scalar()
+    until = F.coalesce(F.add_months(F.lead("_month").over(ordered), -1), last_month)
+    running = months.select(
+        "customer_key",
+        "_month",
+        until.alias("_until"),
+        *[F.coalesce(F.sum(c).over(ordered), F.lit(0)).alias(c) for c in sums[:2]],
+        *[F.sum(c).over(ordered).alias(c) for c in sums[2:]],
+        "last_order_date",
+        F.min("_first_order_date").over(ordered).alias("_first_order_date"),
+    )
+    held = F.explode(F.sequence("_month", "_until", F.expr("interval 1 month"))).alias("_held")
+    rows = (
+        customers.select(*_CUSTOMER_COLUMNS)
+        .join(running, "customer_key", "inner")
+        .select("*", held)
+        .withColumn("as_of", F.last_day("_held"))
+    )
+    return _report_rows(rows, F.col("as_of")).select("as_of", *REPORT_COLUMNS)
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and what they spend.
+
+    Lines are summed per customer and month first. Only those rows are
+    shuffled by customer to attach the first month, so an account with very
+    many lines costs one row per month.
+    """
+    monthly = (
+        dated_lines(sales)
+        .groupBy("customer_key", month_start(F.col("order_date")).alias("_month"))
+        .agg(F.sum("sales_amount").alias("_amount"))
+    )
+    first = F.min("_month").over(Window.partitionBy("customer_key"))
+    cohorts = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy(
+            "cohort_month",
+            month_boundaries(F.col("cohort_month"), F.col("_month")).alias("months_since_first"),
+        )
+        .agg(F.count("*").alias("active_customers"), F.sum("_amount").alias("total_sales"))
+    )
+    started = F.when(F.col("months_since_first") == 0, F.col("active_customers"))
+    return cohorts.select(
+        "cohort_month",
+        "months_since_first",
+        F.max(started).over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+        "active_customers",
+        ratio_percent(
+            F.col("active_customers"), F.max(started).over(Window.partitionBy("cohort_month"))
+        ).alias("retained_percentage"),
+        "total_sales",
+    )
+
+
+# Reasons for which a sales line is set aside, by the key that its dimension lacks.
+UNKNOWN_KEYS = {"product_key": "unknown_product", "customer_key": "unknown_customer"}
+
+
+def check_sales_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One copy of every sales line, with the ``reasons`` to set it aside (NULL for a good line).
+
+    Lines equal in all columns are one line, NULL equal to NULL. The distinct
+    keys of the lines are matched against the dimensions first; the lines then
+    meet only the unknown keys, which are few, so a customer with a large share
+    of the lines needs no join partner.
+    """
+    columns = sales.columns
+    lines = sales.distinct()
+    for (key, reason), known in zip(UNKNOWN_KEYS.items(), (products, customers)):
+        unknown = (
+            sales.select(key).distinct().join(known.select(key), key, "left_anti")
+            .select(F.col(key).alias("_unknown"), F.lit(reason).alias(f"_{reason}"))
+        )
+        lines = lines.join(unknown, F.col(key).eqNullSafe(F.col("_unknown")), "left").drop("_unknown")
+    found = F.array_compact(F.array(*(f"_{r}" for r in UNKNOWN_KEYS.values())))
+    return lines.select(*columns, F.when(F.size(found) > 0, found).alias("reasons"))
+
+
 def customer_tier_counts(report: DataFrame) -> DataFrame:
     """Customers and revenue per tier of a customer report."""
     return report.groupBy("customer_tier").agg(

@@ -253,3 +253,66 @@ UNION ALL
 SELECT 'unknown_customer', CAST(count(*) AS BIGINT) FROM fact_sales f
 WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)
 """
+
+CUSTOMER_REPORT_HISTORY_SQL = """
+WITH ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS as_of
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(order_date)),
+                                      date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS m
+        FROM fact_sales)
+), a AS (
+  SELECT e.as_of, c.customer_key, c.customer_id,
+         concat(c.first_name, ' ', c.last_name) AS customer_name,
+         CAST(year(e.as_of) - year(c.birthdate) AS INTEGER) AS age,
+         CAST(count(DISTINCT f.order_number) AS BIGINT) AS total_order,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sale,
+         CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+         CAST(count(DISTINCT f.product_key) AS BIGINT) AS total_product,
+         max(f.order_date) AS last_order_date,
+         CAST(date_diff('month', min(f.order_date), max(f.order_date)) AS INTEGER) AS lifespan
+  FROM ends e JOIN fact_sales f ON f.order_date <= e.as_of
+       JOIN dim_customers c ON c.customer_key = f.customer_key
+  GROUP BY e.as_of, c.customer_key, c.customer_id, c.first_name, c.last_name, c.birthdate
+)
+SELECT as_of, customer_key, customer_id, customer_name, age,
+       CASE WHEN age < 20 THEN 'Under 20' WHEN age BETWEEN 20 AND 29 THEN '20-29'
+            WHEN age BETWEEN 30 AND 39 THEN '30-39' WHEN age BETWEEN 40 AND 49 THEN '40-49'
+            ELSE 'Above 50' END AS age_categories,
+       CASE WHEN lifespan >= 12 AND total_sale > 5000 THEN 'VIP'
+            WHEN lifespan >= 12 AND total_sale < 5000 THEN 'Regular' ELSE 'New' END
+         AS customer_tier,
+       total_order, total_sale, total_quantity, total_product, last_order_date, lifespan,
+       CAST(date_diff('month', last_order_date, as_of) AS INTEGER) AS recency,
+       CAST(CASE WHEN total_order = 0 THEN 0 ELSE total_sale // total_order END AS BIGINT)
+         AS average_order_value,
+       CAST(CASE WHEN lifespan = 0 THEN total_sale ELSE total_sale // lifespan END AS BIGINT)
+         AS average_monthly_spend
+FROM a
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH f AS (
+  SELECT customer_key, sales_amount, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+  FROM fact_sales WHERE order_date IS NOT NULL
+), c AS (
+  SELECT customer_key, min(order_month) AS cohort_month FROM f GROUP BY 1
+), n AS (
+  SELECT cohort_month, count(*) AS cohort_customers FROM c GROUP BY 1
+)
+SELECT c.cohort_month,
+       CAST(date_diff('month', c.cohort_month, f.order_month) AS INTEGER) AS months_since_first,
+       CAST(any_value(n.cohort_customers) AS BIGINT) AS cohort_customers,
+       CAST(count(DISTINCT coalesce(f.customer_key, -1)) AS BIGINT) AS active_customers,
+       CAST(count(DISTINCT coalesce(f.customer_key, -1)) AS DOUBLE)
+         / any_value(n.cohort_customers) * 100 AS retained_percentage,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM f JOIN c ON f.customer_key IS NOT DISTINCT FROM c.customer_key
+     JOIN n ON n.cohort_month = c.cohort_month
+GROUP BY 1, 2
+"""
+
+FACT_SALES_CLEAN_SQL = """
+SELECT DISTINCT * FROM fact_sales f
+WHERE EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
+  AND EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)
+"""

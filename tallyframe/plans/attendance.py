@@ -92,6 +92,11 @@ def export_report_pages(drafts: DataFrame, path: str, key: str = "team_id") -> N
     drafts.select(key, "html_body").write.mode("errorifexists").partitionBy(key).text(path)
 
 
+def attendance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absent shifts against logged absences, one row per employee and day with either."""
+    return ops.attendance_reconciliation(_intraday(spark, source_dir), _log(spark, source_dir))
+
+
 def attendance_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of shifts and log entries the absence reports handle specially, one row per rule."""
     return quality.attendance_validation(

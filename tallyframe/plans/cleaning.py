@@ -79,6 +79,11 @@ def owner_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.owner_state_counts(_housing(spark, source_dir))
 
 
+def parcel_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned sale with its parcel's previous sale: price change and days between."""
+    return ops.parcel_price_changes(_housing(spark, source_dir))
+
+
 def vacancy_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned sales and their value per (city, sold-as-vacant flag)."""
     return ops.vacancy_by_city(ops.clean_housing(_housing(spark, source_dir)))

@@ -72,6 +72,16 @@ def continent_daily_new_cases(spark: SparkSession, source_dir: str) -> DataFrame
     return ops.continent_daily_new_cases(_daily(spark, source_dir))
 
 
+def seven_day_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases and deaths of the last seven days per location and day, and cases per 100,000 people."""
+    return ops.seven_day_incidence(_daily(spark, source_dir))
+
+
+def epidemic_aggregate_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported continent and world totals against the sums of their locations."""
+    return ops.aggregate_reconciliation(_daily(spark, source_dir))
+
+
 def cumulative_vaccinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running vaccination total per location by report date."""
     return ops.cumulative_vaccinations(_daily(spark, source_dir))

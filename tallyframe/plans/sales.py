@@ -101,6 +101,18 @@ def customer_report(
     )
 
 
+def customer_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer report as of every month end of the sales history."""
+    return ops.customer_report_history(
+        _sales(spark, source_dir), load(spark, source_dir, "dim_customers")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and spending by first order month and months since then."""
+    return ops.customer_cohort_retention(_sales(spark, source_dir))
+
+
 def customer_tier_counts(
     spark: SparkSession, source_dir: str, as_of: str = REPORT_AS_OF
 ) -> DataFrame:

@@ -41,6 +41,30 @@ def customer_report_publish(
     return publish_view(spark, name, f"SELECT * FROM `{table}`")
 
 
+def fact_sales_clean(
+    spark: SparkSession,
+    source_dir: str,
+    name: str = "fact_sales_clean",
+    rejects: str = "fact_sales_set_aside",
+    table: str = "fact_sales_checked",
+    location: str | None = None,
+) -> DataFrame:
+    """Store one copy of every sales line, the good ones as ``name`` and the others as ``rejects``.
+
+    A line whose product or customer is unknown is set aside, with the array
+    ``reasons``. All lines are written once, to ``table``; the two names are
+    views of it, so a rerun replaces both in one step and a reader never sees
+    them at odds.
+    """
+    checked = ops.check_sales_lines(
+        *(load(spark, source_dir, t) for t in ("fact_sales", "dim_products", "dim_customers"))
+    )
+    replace_table(checked, table, location)
+    publish_view(spark, rejects, f"SELECT * FROM `{table}` WHERE reasons IS NOT NULL")
+    columns = ", ".join(f"`{c}`" for c in checked.columns if c != "reasons")
+    return publish_view(spark, name, f"SELECT {columns} FROM `{table}` WHERE reasons IS NULL")
+
+
 def _batch_state(lines: DataFrame) -> dict[str, DataFrame]:
     dated = ops.dated_lines(lines)
     return {

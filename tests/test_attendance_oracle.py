@@ -13,6 +13,10 @@ CASES = {
     "manager_reports": (jobs.manager_reports, ref.MANAGER_REPORTS_SQL),
     "validation_queue_by_team": (jobs.validation_queue_by_team, ref.VALIDATION_QUEUE_BY_TEAM_SQL),
     "team_absence_summary": (jobs.team_absence_summary, ref.TEAM_ABSENCE_SUMMARY_SQL),
+    "attendance_reconciliation": (
+        jobs.attendance_reconciliation,
+        ref.ATTENDANCE_RECONCILIATION_SQL,
+    ),
     "attendance_validation": (jobs.attendance_validation, ref.ATTENDANCE_VALIDATION_SQL),
 }
 

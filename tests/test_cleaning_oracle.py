@@ -21,6 +21,7 @@ CASES = {
     "housing_null_profile": (jobs.housing_null_profile, ref.HOUSING_NULL_PROFILE_SQL, False),
     "owner_state_counts": (jobs.owner_state_counts, ref.OWNER_STATE_COUNTS_SQL, False),
     "vacancy_by_city": (jobs.vacancy_by_city, ref.VACANCY_BY_CITY_SQL, False),
+    "parcel_price_changes": (jobs.parcel_price_changes, ref.PARCEL_PRICE_CHANGES_SQL, False),
     "housing_sales_validation": (
         jobs.housing_sales_validation,
         ref.HOUSING_SALES_VALIDATION_SQL,

@@ -22,6 +22,11 @@ CASES = {
         jobs.continent_daily_new_cases,
         ref.CONTINENT_DAILY_NEW_CASES_SQL,
     ),
+    "seven_day_incidence": (jobs.seven_day_incidence, ref.SEVEN_DAY_INCIDENCE_SQL),
+    "epidemic_aggregate_reconciliation": (
+        jobs.epidemic_aggregate_reconciliation,
+        ref.AGGREGATE_RECONCILIATION_SQL,
+    ),
     "cumulative_vaccinations": (jobs.cumulative_vaccinations, ref.CUMULATIVE_VACCINATIONS_SQL),
     "vaccination_coverage": (jobs.vaccination_coverage, ref.VACCINATION_COVERAGE_SQL),
     "latest_vaccination_coverage": (

@@ -32,6 +32,16 @@ CASES = {
     ),
     "customer_segments": (jobs.customer_segments, ref.CUSTOMER_SEGMENTS_SQL, False),
     "customer_report": (jobs.customer_report, ref.CUSTOMER_REPORT_SQL, False),
+    "customer_report_history": (
+        jobs.customer_report_history,
+        ref.CUSTOMER_REPORT_HISTORY_SQL,
+        False,
+    ),
+    "customer_cohort_retention": (
+        jobs.customer_cohort_retention,
+        ref.CUSTOMER_COHORT_RETENTION_SQL,
+        False,
+    ),
     "customer_tier_counts": (jobs.customer_tier_counts, ref.CUSTOMER_TIER_COUNTS_SQL, False),
     "age_group_sales": (jobs.age_group_sales, ref.AGE_GROUP_SALES_SQL, False),
     "country_sales_by_year": (jobs.country_sales_by_year, ref.COUNTRY_SALES_BY_YEAR_SQL, False),
@@ -69,3 +79,18 @@ def test_refresh_stores_every_result(spark, store):
     assert counts["sales_by_year"] == len(duck_rows(ref.SALES_BY_YEAR_SQL, source))
     assert counts["report_customers_stored"] == len(duck_rows(ref.CUSTOMER_REPORT_SQL, source))
     assert_same_rows(spark.table("category_share").collect(), duck_rows(ref.CATEGORY_SHARE_SQL, source))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sales_lines_are_cleaned_and_set_aside(spark, store, scale):
+    from tallyframe.plans.sales_store import fact_sales_clean
+
+    source = scale_dir(scale)
+    names = dict(name="t_clean", rejects="t_set_aside", table="t_checked", location=store)
+    expected = duck_rows(ref.FACT_SALES_CLEAN_SQL, source)
+    for _ in range(2):  # a rerun replaces both
+        cleaned = fact_sales_clean(spark, source, **names)
+        assert cleaned.columns == duck_columns(ref.FACT_SALES_CLEAN_SQL, source)
+        assert_same_rows(cleaned.collect(), expected)
+        kept = spark.table("t_set_aside").drop("reasons").unionByName(cleaned)
+        assert_same_rows(kept.collect(), duck_rows("SELECT DISTINCT * FROM fact_sales", source))
