@@ -211,7 +211,9 @@ def find_duplicates(
     """Records that repeat an earlier one on ``keys``, with their number ``row_num``.
 
     Records are numbered by ``order_by`` within each group of equal keys
-    (NULL equal to NULL); the ones numbered above 1 are returned.
+    (NULL equal to NULL); the ones numbered above 1 are returned. Keys are
+    counted first, so that whole records are dealt out once, to meet the keys
+    that occur several times, and only those records are numbered.
 
     A group is numbered in slices of ``slice_width`` consecutive ``order_by``
     values, so no task ever numbers more than one slice of a group, however
@@ -227,8 +229,15 @@ def find_duplicates(
         F.lit(-(2**63)).cast("bigint"),
     )
     by_slice = Window.partitionBy(*keys, "_slice")
+    repeated = (
+        df.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys])
+        .agg(F.count("*").alias("_times"))
+        .filter(F.col("_times") > 1)
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
     local = (
-        df.withColumn("_slice", part)
+        df.join(repeated, same, "left_semi")
+        .withColumn("_slice", part)
         .withColumn("_local", F.row_number().over(by_slice.orderBy(F.col(order_by))))
         .withColumn("_n", F.count("*").over(by_slice))
     )

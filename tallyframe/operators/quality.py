@@ -6,6 +6,8 @@ scan, and the result always has one row per rule, even when a count is 0.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)")
 
 
+def _all_rules(counts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several one-row counts, each named by its rule."""
+    return reduce(DataFrame.unionByName, (_rule_rows(c, [rule]) for rule, c in counts.items()))
+
+
 def surplus_copies(df: DataFrame, name: str) -> DataFrame:
     """One row, one column ``name``: copies beyond the first of rows equal in every column.
 
@@ -35,28 +42,39 @@ def _count_if(cond: Column, name: str) -> Column:
     return F.count_if(cond).alias(name)
 
 
+def rows_without_match(df: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    """One row, one column ``name``: rows of ``df`` whose ``key`` is NULL or not in ``known``.
+
+    Rows are counted per key before the keys are matched.
+    """
+    return (
+        df.groupBy(key)
+        .agg(F.count("*").alias("_rows"))
+        .join(known.select(key), key, "left_anti")
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(name))
+    )
+
+
 def fact_sales_validation(
     sales: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Count sales lines that are undated, repeated, or name an unknown product or customer.
 
-    Unknown keys are found with left joins against the distinct dimension
-    keys, so each line is tested once; the repeat count groups by every
-    column. A line may count under several rules.
+    Lines are counted per key before keys are matched with the dimensions;
+    the repeat count groups by every column. A line may count under several
+    rules.
     """
-    product_keys = products.select("product_key").distinct().withColumn("_p", F.lit(True))
-    customer_keys = customers.select("customer_key").distinct().withColumn("_c", F.lit(True))
-    flagged = sales.select("order_date", "product_key", "customer_key").join(
-        product_keys, "product_key", "left"
-    ).join(customer_keys, "customer_key", "left")
-    counts = flagged.agg(
-        _count_if(F.col("order_date").isNull(), "order_date_missing"),
-        _count_if(F.col("_p").isNull(), "unknown_product"),
-        _count_if(F.col("_c").isNull(), "unknown_customer"),
-    )
-    singles = _rule_rows(counts, ["order_date_missing", "unknown_product", "unknown_customer"])
-    repeats = _rule_rows(surplus_copies(sales, "repeated_line"), ["repeated_line"])
-    return singles.unionByName(repeats)
+    counts = {
+        "order_date_missing": sales.agg(
+            _count_if(F.col("order_date").isNull(), "order_date_missing")
+        ),
+        "unknown_product": rows_without_match(sales, products, "product_key", "unknown_product"),
+        "unknown_customer": rows_without_match(
+            sales, customers, "customer_key", "unknown_customer"
+        ),
+        "repeated_line": surplus_copies(sales, "repeated_line"),
+    }
+    return _all_rules(counts)
 
 
 def epidemic_daily_validation(daily: DataFrame) -> DataFrame:
@@ -97,28 +115,25 @@ def housing_sales_validation(housing: DataFrame) -> DataFrame:
     same address, price, sale date and legal reference.
     """
     address = F.col("property_address")
-    donors = cleaning.peer_donors(housing).select("parcel_id", F.lit(True).alias("_donor"))
-    flagged = housing.select("parcel_id", "property_address", "owner_address").join(
-        donors, "parcel_id", "left"
-    )
     parts = F.size(F.split(F.col("owner_address"), "[.,]", -1))
-    counts = flagged.agg(
+    counts = housing.agg(
         _count_if(address.isNull(), "address_missing"),
-        _count_if(address.isNull() & F.col("_donor").isNull(), "address_unfillable"),
         _count_if(address.isNotNull() & (F.instr(address, ",") == 0), "address_without_comma"),
         _count_if(
             F.col("owner_address").isNotNull() & (parts > 4), "owner_address_over_four_parts"
         ),
     )
-    rules = [
-        "address_missing",
-        "address_unfillable",
-        "address_without_comma",
-        "owner_address_over_four_parts",
-    ]
-    singles = _rule_rows(counts, rules)
-    repeated = cleaning.find_duplicates(housing).agg(F.count("*").alias("repeated_sale"))
-    return singles.unionByName(_rule_rows(repeated, ["repeated_sale"]))
+    singles = _rule_rows(
+        counts, ["address_missing", "address_without_comma", "owner_address_over_four_parts"]
+    )
+    donors = housing.filter(address.isNotNull())
+    others = {
+        "address_unfillable": rows_without_match(
+            housing.filter(address.isNull()), donors, "parcel_id", "address_unfillable"
+        ),
+        "repeated_sale": surplus_copies(housing.select(*cleaning.DUPLICATE_KEYS), "repeated_sale"),
+    }
+    return singles.unionByName(_all_rules(others))
 
 
 def attendance_validation(
@@ -135,17 +150,13 @@ def attendance_validation(
     ``validation_only_spaces``: log entries whose validation is spaces only
     (not blank, so not queued).
     """
-    teams = settings.select("team_id").distinct().withColumn("_configured", F.lit(True))
-    shifts = intraday.select("team_id", "absence_rate", "scheduled_minutes").join(
-        teams, "team_id", "left"
-    )
     rate = F.col("absence_rate")
-    shift_counts = shifts.agg(
+    shift_counts = intraday.agg(
         _count_if(rate.isNull(), "rate_missing"),
         _count_if(rate == F.lit(threshold), "rate_at_threshold"),
         _count_if(F.col("scheduled_minutes") == 0, "zero_scheduled"),
-        _count_if(F.col("_configured").isNull(), "team_without_settings"),
     )
+    unconfigured = rows_without_match(intraday, settings, "team_id", "team_without_settings")
     status, validation = F.col("status"), F.col("validation")
     log_counts = log.agg(
         _count_if(
@@ -156,6 +167,7 @@ def attendance_validation(
             (F.length(validation) > 0) & (F.trim(validation) == ""), "validation_only_spaces"
         ),
     )
-    shift_rules = ["rate_missing", "rate_at_threshold", "zero_scheduled", "team_without_settings"]
+    shift_rules = ["rate_missing", "rate_at_threshold", "zero_scheduled"]
     log_rules = ["status_with_spaces", "validation_only_spaces"]
-    return _rule_rows(shift_counts, shift_rules).unionByName(_rule_rows(log_counts, log_rules))
+    singles = _rule_rows(shift_counts, shift_rules).unionByName(_rule_rows(log_counts, log_rules))
+    return singles.unionByName(_rule_rows(unconfigured, ["team_without_settings"]))
