@@ -29,14 +29,22 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
 NOT_ARTICLE = frozenset(
-    "aside button datalist dialog footer form head header iframe menu nav noscript object option select svg template".split()
+    "button datalist dialog footer head header iframe menu nav noscript object option select svg template".split()
 )
+#: Those that a main or article element ends, should their end tag be missing.
+BEFORE_ARTICLE = frozenset(("footer", "header", "menu", "nav"))
+#: Elements that can stand in the head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Side parts that may surround a whole page, when the page is a form or an end tag is missing.
+SIDE_TAGS = frozenset(("aside", "form"))
 #: Words in class, id or role that hint at such parts.
 SIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
-    "reply replies respond share sharing sidebar sponsor sponsored subscribe toolbar widget".split()
+    "share sharing sidebar sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that hint at what readers wrote, which can be longer than the article.
+READER_WORDS = frozenset("comment comments replies reply respond".split())
 #: Open elements that a start tag ends, and the elements beyond which it does not look.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -51,12 +59,12 @@ WHOLE = frozenset(("html", "body", "main", "article"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Weight of a path's neighbours when ratios are smoothed, and the share of the mean that content reaches.
 NEIGHBOUR, CONTENT_SHARE = 0.25, 0.5
-#: What is left of a path's score for each element on it that has one of the side words.
+#: What is left of a path's score for each hint on it; a side tag is two hints and a reader word three.
 SIDE_SCORE = 0.1
 
 _MARKUP = regex.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^<>]*+>.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>",
     regex.I | regex.S,
 )
 _NAMES = regex.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.I)
@@ -64,18 +72,18 @@ _PUNCTUATION = regex.compile(r"[.,;:!?]")
 
 
 class Element(NamedTuple):
-    """An open element: whether its text is left out, whether its names hint at a side part, and its number."""
+    """An open element: whether its text is left out, how many hints it gives at a side part, and its number."""
 
     tag: str
     dropped: bool
-    side: bool
+    side: int
     number: int
 
 
 class Block(NamedTuple):
     """A block of text with its path of block tags.
 
-    ``sides`` counts the elements around all of its text that have a side word, and ``holder``
+    ``sides`` counts the hints at a side part around all of its text, and ``holder``
     is the number of the innermost article or main element, if any.
     """
 
@@ -87,6 +95,13 @@ class Block(NamedTuple):
 
 def _open(tags: list[Element], tag: str, attributes: str, number: int) -> None:
     """Note a start tag, after ending the elements that it ends."""
+    if tags and tags[-1].tag == "head" and tag not in IN_HEAD:
+        tags.pop()
+    if tag in ("article", "main"):
+        for k, element in enumerate(tags):
+            if element.tag in BEFORE_ARTICLE:
+                del tags[k:]
+                break
     if tag in BLOCKS:
         ended, limits = ENDS.get(tag, (frozenset(), frozenset()))
         for k in range(len(tags) - 1, -1, -1):
@@ -96,11 +111,14 @@ def _open(tags: list[Element], tag: str, attributes: str, number: int) -> None:
                 del tags[k:]
                 break
     if tag not in VOID:
-        side = False
+        side = 2 * (tag in SIDE_TAGS)
         if attributes and tag not in WHOLE:
             names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-            side = not SIDE_WORDS.isdisjoint(regex.split(r"[^a-z]+", names))
-        tags.append(Element(tag, tag in NOT_ARTICLE, side, number))
+            words = regex.split(r"[^a-z]+", names)
+            side += not SIDE_WORDS.isdisjoint(words)
+            side += 3 * (not READER_WORDS.isdisjoint(words))
+        title = tag == "header" and any(element.tag in ("article", "main") for element in tags)
+        tags.append(Element(tag, tag in NOT_ARTICLE and not title, side, number))
 
 
 def _close(tags: list[Element], tag: str) -> None:

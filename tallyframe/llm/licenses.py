@@ -155,9 +155,15 @@ def _sequence(text: Column) -> Column:
 
 
 def _rule(parts: tuple[str, ...]) -> str:
-    """Pattern of a rule over the identifiers, each of which has a space on both sides."""
-    pattern = " (?:.* )?".join(part for part in parts if part[0] != "!") + " "
-    return " " + pattern + "".join(f"(?!{part[1:]} )" for part in parts if part[0] == "!")
+    """Pattern of a rule over the identifiers, each of which has a space on both sides.
+
+    Every part is taken where it comes first after the one before, which finds
+    the sequence if there is one, and is never given back, so that each text is
+    read once.
+    """
+    after = "".join(f"(?!{part[1:]} )" for part in parts if part[0] == "!")
+    wanted = [part for part in parts if part[0] != "!"]
+    return "^" + "".join(f"(?>.*?(?<= ){p} {after if k == len(wanted) else ''})" for k, p in enumerate(wanted, 1))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

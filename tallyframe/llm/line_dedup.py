@@ -28,11 +28,11 @@ _LINE = regex.compile(r"\S[^\n]*")
 _SENTENCE = regex.compile(r"\S(?:[^\n]*?[.!?](?=\s)|[^\n]*)")
 _DROPPED = regex.compile(r"[^\w\s]+")
 _UNITS = (
-    "doc_id bigint, start int, end int, place int, last int, words int, digest bigint, "
+    "doc_id bigint, text_hash bigint, start int, end int, place int, last int, words int, digest bigint, "
     "sentence_again boolean, line_again boolean"
 )
-_UNIT_KINDS = [pa.int64(), *[pa.int32()] * 5, pa.int64(), pa.bool_(), pa.bool_()]
-_PASSAGES = "doc_id bigint, start int, end int, words bigint"
+_UNIT_KINDS = [pa.int64(), pa.int64(), *[pa.int32()] * 5, pa.int64(), pa.bool_(), pa.bool_()]
+_PASSAGES = "doc_id bigint, text_hash bigint, start int, end int, words bigint"
 
 
 def _text_units(text: str) -> Iterator[tuple]:
@@ -67,11 +67,11 @@ def _text_units(text: str) -> Iterator[tuple]:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "end", "place", "last", "words", "digest", "sentence_again", "line_again"]
+    names = ["doc_id", "text_hash", "start", "end", "place", "last", "words", "digest", "sentence_again", "line_again"]
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            rows.extend((doc_id, *unit) for unit in _text_units(text or ""))
+        for doc_id, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text"))):
+            rows.extend((doc_id, text_hash, *unit) for unit in _text_units(text or ""))
             if len(rows) > 100_000:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), _UNIT_KINDS)), names)
                 rows = []
@@ -104,13 +104,14 @@ def _joined(units: list[dict]) -> Iterator[tuple[int, int, int]]:
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (doc_id, *passage)
-            for doc_id, units in zip(batch.column("doc_id").to_pylist(), batch.column("units").to_pylist())
+            (doc_id, text_hash, *passage)
+            for doc_id, text_hash, units in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "units")))
             for passage in _joined(units)
         ]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["doc_id", "start", "end", "words"])
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        columns = list(zip(*rows)) or [[]] * 5
+        names = ["doc_id", "text_hash", "start", "end", "words"]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -121,14 +122,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     line that is an earlier line again counts, and so does every run of
     neighbouring sentences that all occurred earlier and that have
     :data:`LEAST_WORDS` words in all. Case and punctuation do not matter.
-    Returns a row for each passage: ``doc_id``, ``start`` and ``end`` (in
-    characters, end exclusive) and ``words``. Neighbouring repeated lines are one
+    Returns a row for each passage: ``doc_id``, ``text_hash`` (``xxhash64`` of the
+    text), ``start`` and ``end`` (in characters, end exclusive) and ``words``. Neighbouring repeated lines are one
     passage, and passages do not overlap.
 
     Null and empty texts have no passages. Rows without doc_id neither have nor
-    cause any. Rows that share a doc_id do not count as earlier than each other.
+    cause any. Texts that share a doc_id do not count as earlier than each other;
+    each has its own passages, and equal rows have them once.
     """
-    units = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_units, _UNITS), "units")
+    units = stored(docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_units, _UNITS), "units")
     first = units.groupBy("digest").agg(
         F.expr("min(doc_id) filter (where sentence_again is not null)").alias("first_sentence"),
         F.expr("min(doc_id) filter (where line_again is not null)").alias("first_line"),
@@ -136,7 +138,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.max("doc_id").alias("last_id"),
     )
     shared = first.where("first_id != last_id").select("digest", "first_sentence", "first_line")
-    unit = ["doc_id", "place", "last", "start", "end", "words"]
+    unit = ["doc_id", "text_hash", "place", "last", "start", "end", "words"]
     within = units.where("sentence_again or line_again").select(*unit, F.expr("coalesce(line_again, false)").alias("line"))
     across = (
         units.where("not coalesce(line_again, sentence_again)")
@@ -144,8 +146,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .withColumn("line", F.expr("line_again is not null and doc_id > first_line"))
         .where("line or (sentence_again is not null and doc_id > first_sentence)")
     )
-    repeats = within.union(across.select(within.columns)).groupBy("doc_id")
-    return repeats.agg(F.collect_list(F.struct(*within.columns[1:])).alias("units")).mapInArrow(_passages, _PASSAGES)
+    repeats = within.union(across.select(within.columns)).groupBy("doc_id", "text_hash")
+    return repeats.agg(F.collect_list(F.struct(*within.columns[2:])).alias("units")).mapInArrow(_passages, _PASSAGES)
 
 
 def _without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -164,16 +166,20 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove from every text the lines and passages that occurred earlier in the corpus.
 
-    Returns a row for each input row: ``doc_id``, ``text`` without the passages,
-    ``kept``, the offsets that the remaining parts have in the original text,
-    and ``removed_words``. A null text stays null; see :func:`repeated_passages`
-    for what counts as repeated.
+    Returns the input rows with their columns, ``text`` without the passages,
+    and two more: ``kept``, the offsets that the remaining parts have in the
+    original text, and ``removed_words``. Columns of those names are replaced. A
+    null text stays null; see :func:`repeated_passages` for what counts as repeated.
     """
-    removed = repeated_passages(docs).groupBy(F.col("doc_id").alias("from_id")).agg(
-        F.collect_list(F.struct("start", "end")).alias("removed"), F.sum("words").alias("removed_words")
+    removed = repeated_passages(docs).groupBy(F.col("doc_id").alias("_from"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct("start", "end")).alias("_removed"), F.sum("words").alias("_words")
     )
     without = F.pandas_udf(_without, "text string, kept array<struct<start:int,end:int>>")
-    joined = docs.select("doc_id", "text").join(removed, F.col("doc_id") == F.col("from_id"), "left")
+    same = (F.col("doc_id") == F.col("_from")) & (F.xxhash64("text") == F.col("_hash"))
+    columns = [c for c in docs.columns if c not in ("kept", "removed_words")]
+    joined = docs.select(*columns).join(removed, same, "left").withColumn("_rest", without("text", "_removed"))
     return joined.select(
-        "doc_id", without("text", "removed").alias("rest"), F.coalesce("removed_words", F.lit(0)).alias("removed_words")
-    ).select("doc_id", "rest.text", "rest.kept", "removed_words")
+        *(F.col("_rest.text") if c == "text" else F.col(f"`{c}`") for c in columns),
+        "_rest.kept",
+        F.coalesce("_words", F.lit(0)).alias("removed_words"),
+    )

@@ -28,6 +28,9 @@ ENCODINGS = (
     ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base64", r"^.*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: By encoding, how often two neighbours in random text are both small letters, both capitals or both digits.
+SAME_KIND = {"hex": 0.531, "base32": 0.695, "base36": 0.599, "base64": 0.356}
+KINDS = "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
 #: Expected share of truly random tokens among those that the tests call ordered.
 FALSE_DISCOVERIES = 0.05
 #: p-values are counted in this many steps for each tenfold, down to LEAST_P.
@@ -79,9 +82,10 @@ def _normal_tail(z: Column) -> Column:
 def _battery(tokens: DataFrame) -> DataFrame:
     """Add each token's encoding and ``p``: how likely random characters look at least as ordered.
 
-    Three tests share the evidence: chi-squared for an even use of the alphabet,
-    the number of runs above and below its middle, and the correlation of
-    neighbours. The smallest p-value counts, times three.
+    Four tests share the evidence: chi-squared for an even use of the alphabet,
+    the number of runs above and below its middle, the correlation of neighbours,
+    and the number of runs of small letters, capitals and digits, which are long
+    in names made of words. The smallest p-value counts, times four.
     """
     encoding, alphabet = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name, pattern, letters in reversed(ENCODINGS):
@@ -95,7 +99,14 @@ def _battery(tokens: DataFrame) -> DataFrame:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    squares = total(F.transform("codes", lambda c: F.size(F.filter("codes", lambda x: x == c)).cast("double")))
+    # The squares of all letters' counts: in sorted order the k-th copy of a letter adds 2k - 1.
+    none = F.struct(F.lit(-2.0).alias("letter"), F.lit(0.0).alias("copies"), F.lit(0.0).alias("squares"))
+
+    def counted(state: Column, code: Column) -> Column:
+        copies = F.when(code == state["letter"], state["copies"] + 1).otherwise(1.0)
+        return F.struct(code.alias("letter"), copies.alias("copies"), (state["squares"] + 2 * copies - 1).alias("squares"))
+
+    squares = F.aggregate(F.array_sort("codes"), none, counted, lambda state: state["squares"])
     chi = (size / n * squares - n) / (size - 1)
     chi_z = (F.pow(chi, F.lit(1 / 3)) - (1 - 2 / (9 * (size - 1)))) / F.sqrt(2 / (9 * (size - 1)))
     middle = (size - 1) / 2
@@ -110,15 +121,19 @@ def _battery(tokens: DataFrame) -> DataFrame:
     products = total(F.zip_with(F.slice("codes", 1, n - 1), neighbours, lambda a, b: (a - F.col("mean")) * (b - F.col("mean"))))
     variance = total(F.transform("codes", lambda c: (c - F.col("mean")) * (c - F.col("mean"))))
     serial_z = F.when(variance == 0, F.lit(12.0)).otherwise(products / variance * F.sqrt(n))
-    smallest = F.least(*(_normal_tail(F.col(z)) for z in ("chi_z", "runs_z", "serial_z")))
+    same = F.element_at(F.create_map(*(F.lit(x) for pair in SAME_KIND.items() for x in pair)), F.col("encoding"))
+    alike = n - F.regexp_count("hit", F.lit(KINDS))
+    kinds_z = (alike - (n - 1) * same) / F.sqrt((n - 1) * same * (1 - same))
+    smallest = F.least(*(_normal_tail(F.col(z)) for z in ("chi_z", "runs_z", "serial_z", "kinds_z")))
     return (
         tokens.withColumns({"encoding": encoding, "alphabet": alphabet})
         .withColumn("plain", plain)
         .withColumn("codes", codes)
         .withColumn("mean", mean)
         .withColumns({"chi_z": F.greatest(chi_z, F.lit(0.0)), "runs_z": runs_z, "serial_z": serial_z})
-        .withColumn("p", F.greatest(F.lit(LEAST_P), F.least(F.lit(1.0), 3 * smallest)))
-        .drop("alphabet", "plain", "codes", "mean", "chi_z", "runs_z", "serial_z")
+        .withColumn("kinds_z", F.greatest(kinds_z, F.lit(0.0)))
+        .withColumn("p", F.greatest(F.lit(LEAST_P), F.least(F.lit(1.0), 4 * smallest)))
+        .drop("alphabet", "plain", "codes", "mean", "chi_z", "runs_z", "serial_z", "kinds_z")
     )
 
 

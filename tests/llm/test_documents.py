@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -170,6 +171,33 @@ def test_secrets_have_offsets_and_are_redacted(spark):
     assert clean[4] is None and clean[6] == texts[6] and len(clean) == 6
 
 
+def test_names_are_told_from_random_keys(spark):
+    # Names and keys are made up for this test.
+    chosen = random.Random(8)
+    parts = "account address average balance button cache client config counter customer default download element filter handler invoice manager message number option order parser payment product profile query record report request response service session setting status storage table template upload user value window".split()
+    names = []
+    while len(names) < 600:
+        own = chosen.sample(parts, chosen.randrange(3, 5))
+        joined = chosen.choice(["".join(own[:1] + [w.capitalize() for w in own[1:]]), "_".join(own)])
+        if len(joined) > 18:
+            names.append(f"{joined}{chosen.randrange(10, 3000)}")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(chosen.choices(letters, k=32)) for _ in range(200)]
+    texts = dict(enumerate(f"see {t} here" for t in names + keys))
+    found = {r.doc_id for r in secrets.find_secrets(documents(spark, texts)).where("size(spans) > 0").collect()}
+    assert len([k for k in found if k < 600]) <= 6 and len([k for k in found if k >= 600]) >= 180
+
+
+def test_long_tokens_and_many_notices_take_linear_time(spark):
+    started = time.monotonic()
+    token = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEF0123456789", k=1_000_000))
+    assert [s.kind for s in secrets.find_secrets(documents(spark, {1: token})).first().spans] in ([], ["random"])
+    grant, condition = (licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source"))
+    texts = {1: f"{grant}: {condition}.\n" * 5_000}  # the rest of the notice never comes
+    assert licenses.find_licenses(documents(spark, texts)).count() == 0
+    assert time.monotonic() - started < 120
+
+
 def test_licences_follow_their_rules(spark):
     grant, condition = (licenses.SENTENCES[k] for k in ("mit-grant", "mit-condition"))
     texts = {
@@ -226,6 +254,15 @@ def test_repeated_passages_leave_the_first(spark):
     assert found[None].removed_words == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_passages(spark):
+    texts = [(1, "Shared line here.\nOne."), (2, "Shared line here.\nTwo."), (2, "Quite another text, with nothing in it twice."), (2, "Shared line here.\nTwo.")]
+    found = line_dedup.drop_repeated_passages(documents(spark, texts))
+    assert found.columns == ["doc_id", "text", "node", "label", "n", "kept", "removed_words"]
+    assert sorted((r.doc_id, r.text, r.removed_words) for r in found.collect()) == [
+        (1, texts[0][1], 0), (2, "\nTwo.", 3), (2, "\nTwo.", 3), (2, texts[2][1], 0),
+    ]
+
+
 def test_short_repeated_lines_leave_the_first(spark):
     texts = {
         1: "Own one.\nShare this page. Thanks.\nAll rights reserved.\nSee you. Then more.",

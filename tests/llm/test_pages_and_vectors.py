@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import time
 
 import numpy as np
 
@@ -78,3 +79,28 @@ def test_top_vectors_match_brute_force(spark, monkeypatch):
         expected |= {(q, rank, i, int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert topk.top_inner_products(table.limit(0), table, 6).count() == 0
+
+
+def test_broken_and_wrapped_pages_keep_their_article():
+    long = "A long sentence, with commas, that goes on and on, until it ends."
+    article = f"<h1>Title</h1><p>{long}</p><p>{long}</p>"
+    wanted = f"Title\n{long}\n{long}"
+    wide = f"<p>{long * 15}</p>" * 5
+    for page in (
+        f"<html><head><title>T</title><meta charset=utf-8><body>{article}",  # no end of the head
+        f"<head><link rel=x>{article}",
+        f"<body><form id=all><nav><a>Home</a></nav><div>{article}</div><input><button>Go</button></form>",
+        f"<body><div><aside><p>Short.</p><article>{article}</article></div>",  # no end of the side element
+        f"<body><nav><ul><li>Home<article>{article}</article>",
+        f"<body><header>Site</header><article><header><h1>Title</h1></header><p>{long}</p><p>{long}</p></article>",
+        f'<body><article>{article}<div class="comments">{wide}</div></article>',
+        f"<body><article>{article}<form><label>Your name</label></form></article>",
+    ):
+        assert html_text.main_text(page) == wanted, page
+
+
+def test_broken_markup_is_read_once():
+    started = time.process_time()
+    for piece in ("<a ", "<script ", "<! ", '<a "', "<a '\"", "<div class=x ", "<!--", "</"):
+        html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 60
