@@ -1,23 +1,20 @@
 """Merging newly recorded property sales into the stored cleaned table.
 
-After each batch the stored table equals the full cleaning applied to every
-row received so far. A new sale can give an earlier row of its parcel a
-different filled address, and duplicate groups span parcels, so each
-version also keeps the prepared rows (cleaned but not yet de-duplicated,
-with their raw address and raw sale date). A batch re-prepares only the
-parcels it touches and re-decides only the duplicate groups whose keys
-those rows had before or have now; every other row is carried over.
+After each batch the table equals the full cleaning applied to every row
+received so far. A new sale can give an earlier row of its parcel a different
+filled address, and duplicate groups span parcels, so what is stored are the
+prepared rows: cleaned but not yet de-duplicated, with their raw address and
+raw sale date. Repeated sales are left out on read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cleaning as ops
-from tallyframe.plans import batches
+from tallyframe.plans import changes
+from tallyframe.sources import publish_view
 
 _RAW_ADDRESS = "_raw_address"
 
@@ -36,22 +33,6 @@ def _raw_of(prepared: DataFrame, raw_columns: list[str]) -> DataFrame:
     return prepared.withColumn("property_address", F.col(_RAW_ADDRESS)).select(*raw_columns)
 
 
-def _keys_match(left: DataFrame, right: DataFrame) -> Column:
-    conds = [left[k].eqNullSafe(right[k]) for k in ops.DUPLICATE_KEYS]
-    return reduce(lambda a, b: a & b, conds)
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, so later steps reuse the rows
-    instead of recomputing them (and their lineage ends at the folder)."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _finish(prepared: DataFrame) -> DataFrame:
-    return ops.drop_unused_columns(prepared.drop(_RAW_ADDRESS))
-
-
 def merge_housing_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -61,57 +42,34 @@ def merge_housing_batch(
 ) -> DataFrame:
     """Merge one batch of raw sales into stored table ``table``, upserting by unique_id.
 
-    A batch already merged is skipped; the swap of the table to the new
-    version is the only commit, so an interrupted merge is simply rerun.
+    Only the sales of the parcels it touches are prepared again, and only those
+    that come out different are added to ``<table>_prepared``. ``table`` is a
+    view that takes each sale's latest row and leaves out repeated sales. A
+    batch already merged is skipped, and an interrupted one simply merged again.
     """
-    if batches.is_merged(spark, table, batch_id):
+    store = f"{table}_prepared"
+    merged = changes.batches_of(spark, store)
+    if batch_id in merged:
         return spark.table(table)
-    raw_columns = batch.columns
-    state_path = batches.new_state_path(spark, table, batch_id, location)
-    batch.write.mode("errorifexists").parquet(state_path)
-    received = spark.read.parquet(state_path).select(*raw_columns)
-
-    prepared_old = batches.version_part(spark, table, "prepared")
-    root = batches.new_version(spark, table, location)
-    if prepared_old is None:
-        prepared_new = _written(prepare(received), f"{root}/prepared")
-        data = ops.remove_duplicates(prepared_new).transform(_finish)
-    else:
-        ids = received.select("unique_id")
-        by_id = prepared_old.join(ids, "unique_id", "left_semi")
-        parcels = (
-            received.select("parcel_id")
-            .unionByName(by_id.select("parcel_id"))
-            .filter(F.col("parcel_id").isNotNull())
-            .distinct()
+    if merged:
+        old = spark.sql(changes.latest_sql(spark, store, "unique_id"))
+        ids = batch.select("unique_id")
+        by_id = old.join(ids, "unique_id", "left_semi")
+        parcels = batch.select("parcel_id").unionByName(by_id.select("parcel_id")).distinct()
+        touched = (
+            old.join(parcels, "parcel_id", "left_semi").unionByName(by_id).dropDuplicates(["unique_id"])
         )
-        touched_old = (
-            prepared_old.join(parcels, "parcel_id", "left_semi")
-            .unionByName(by_id)
-            .dropDuplicates(["unique_id"])
-            .persist()
-        )
-        raw = _raw_of(touched_old, raw_columns).join(ids, "unique_id", "left_anti")
-        repared = prepare(raw.unionByName(received)).persist()
-        untouched = prepared_old.join(touched_old.select("unique_id"), "unique_id", "left_anti")
-        prepared_new = _written(untouched.unionByName(repared), f"{root}/prepared")
-
-        keys = (
-            touched_old.select(*ops.DUPLICATE_KEYS)
-            .unionByName(repared.select(*ops.DUPLICATE_KEYS))
-            .distinct()
-        )
-        regrouped = prepared_new.join(keys, _keys_match(prepared_new, keys), "left_semi")
-        survivors = ops.remove_duplicates(regrouped).transform(_finish)
-        dropped = (
-            prepared_old.join(keys, _keys_match(prepared_old, keys), "left_semi")
-            .select("unique_id")
-            .unionByName(touched_old.select("unique_id"))
-        )
-        data = spark.table(table).join(dropped, "unique_id", "left_anti").unionByName(survivors)
-    ledger = batches.add_batch(spark, table, batch_id, state_path)
-    stored = batches.commit_version(spark, table, data, ledger, location, root=root)
-    if prepared_old is not None:
-        touched_old.unpersist()
-        repared.unpersist()
-    return stored
+        raw = _raw_of(touched, batch.columns).join(ids, "unique_id", "left_anti")
+        prepared = prepare(raw.unionByName(batch))
+        fresh = prepared.subtract(touched.select(*prepared.columns))
+    else:
+        fresh = prepare(batch)
+    changes.add_batch(fresh, store, batch_id, location)
+    columns = ", ".join(f"`{c}`" for c in fresh.columns if c not in (_RAW_ADDRESS, "sale_date"))
+    return publish_view(
+        spark,
+        table,
+        f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY "
+        f"{', '.join(ops.DUPLICATE_KEYS)} ORDER BY unique_id) AS _copy "
+        f"FROM ({changes.latest_sql(spark, store, 'unique_id')})) WHERE _copy = 1",
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import sales as ops
 from tallyframe.operators.sales_sql import REPORT_AS_OF
-from tallyframe.plans import batches
+from tallyframe.plans import changes
 from tallyframe.plans.common import load
 from tallyframe.sources import publish_view, replace_table
 
@@ -79,47 +79,18 @@ def _batch_state(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _fold_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("customer_key").agg(
-        F.sum("total_sale").alias("total_sale"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-    )
-
-
-# Columns of each kind of per-batch state.
-_STATE_SCHEMAS = {
-    "totals": "customer_key bigint, total_sale bigint, total_quantity bigint, "
-    "first_order_date date, last_order_date date",
-    "orders": "customer_key bigint, order_number string",
-    "products": "customer_key bigint, product_key bigint",
-}
-
-# How each kind of per-batch state folds into one equivalent folder.
-_STATE_REDUCERS = {
-    "totals": _fold_totals,
-    "orders": lambda df: df.distinct(),
-    "products": lambda df: df.distinct(),
-}
-
-
-def _metrics(spark: SparkSession, state_paths: list[str], touched: DataFrame) -> DataFrame:
-    def part(kind: str) -> DataFrame:
-        paths = [f"{p}/{kind}" for p in state_paths]
-        state = batches.union_state(spark, paths, _STATE_SCHEMAS[kind])
-        return state.join(touched, "customer_key", "left_semi")
-
-    totals = part("totals").groupBy("customer_key").agg(
+def _metrics(state: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+    part = {kind: df.join(touched, "customer_key", "left_semi") for kind, df in state.items()}
+    totals = part["totals"].groupBy("customer_key").agg(
         F.sum("total_sale").alias("total_sale"),
         F.sum("total_quantity").alias("total_quantity"),
         F.min("first_order_date").alias("_first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
     )
-    orders = part("orders").groupBy("customer_key").agg(
+    orders = part["orders"].groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_order")
     )
-    products = part("products").groupBy("customer_key").agg(
+    products = part["products"].groupBy("customer_key").agg(
         F.count_distinct("product_key").alias("total_product")
     )
     return totals.join(orders, "customer_key").join(products, "customer_key")
@@ -137,30 +108,24 @@ def merge_customer_report_batch(
     """Upsert the report rows of customers that received lines in this batch.
 
     The batch's dated lines become state (per-customer sums and dates, and
-    distinct order and product pairs) in a folder of their own; the touched
-    customers' rows are recomputed from the state of every merged batch and
-    replace their old rows, while all other rows are carried over unchanged.
-    A batch already merged is skipped.
+    distinct order and product pairs), and the touched customers' rows are
+    recomputed from the state of all merged batches. State and rows are added
+    to ``<table>_totals``, ``_orders``, ``_products`` and ``_changes``, so a
+    batch writes as much as it touches, whatever the report's size; ``table``
+    is a view of each customer's latest row. A batch already merged is skipped.
     """
-    if batches.is_merged(spark, table, batch_id):
+    merged = changes.batches_of(spark, f"{table}_changes")
+    if batch_id in merged:
         return spark.table(table)
-    state_path = batches.new_state_path(spark, table, batch_id, location)
+    state = {}
     for kind, df in _batch_state(lines).items():
-        df.write.mode("errorifexists").parquet(f"{state_path}/{kind}")
-    ledger = batches.add_batch(spark, table, batch_id, state_path)
-    paths = sorted({r.state_path for r in ledger.select("state_path").collect()})
-    totals_schema = _STATE_SCHEMAS["totals"]
-    touched = spark.read.schema(totals_schema).parquet(f"{state_path}/totals").select("customer_key")
-    fresh = ops.report_from_metrics(_metrics(spark, paths, touched), customers, as_of)
-    ledger = batches.compact_state(
-        spark, table, ledger, location, _STATE_REDUCERS, schemas=_STATE_SCHEMAS
-    )
-    if spark.catalog.tableExists(table):
-        kept = spark.table(table).join(touched, "customer_key", "left_anti")
-        data = kept.unionByName(fresh)
-    else:
-        data = fresh
-    return batches.commit_version(spark, table, data, ledger, location)
+        changes.add_batch(df, f"{table}_{kind}", batch_id, location)
+        rows = spark.table(f"{table}_{kind}")
+        state[kind] = rows.filter(F.col(changes.BATCH).isin(*merged, batch_id))
+    touched = state["totals"].filter(F.col(changes.BATCH) == batch_id).select("customer_key")
+    fresh = ops.report_from_metrics(_metrics(state, touched), customers, as_of)
+    changes.add_batch(fresh, f"{table}_changes", batch_id, location)
+    return publish_view(spark, table, changes.latest_sql(spark, f"{table}_changes", "customer_key"))
 
 
 def sales_reporting_refresh(

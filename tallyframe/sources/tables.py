@@ -103,7 +103,7 @@ def create_partitioned_table(
     spark: SparkSession, name: str, path: str, partition_by: list[str]
 ) -> None:
     """Create catalog table ``name`` over the partitioned folder ``path`` and register its partitions."""
-    quoted = _quote(name)
+    quoted = quote(name)
     columns = column_list(spark.read.parquet(path).schema)
     spark.sql(
         f"CREATE TABLE {quoted} {columns} USING parquet "
@@ -116,7 +116,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
+    """A table name as SQL, each of its parts in backticks."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -129,7 +130,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     """Current storage location of catalog table ``name``, or None if it does not exist."""
     if not spark.catalog.tableExists(name):
         return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect():
         if row.col_name == "Location":
             return row.data_type
     return None
@@ -139,7 +140,8 @@ class ForeignTable(ValueError):
     """Raised instead of replacing a catalog table that this library did not store."""
 
 
-def _check_own(spark: SparkSession, name: str) -> None:
+def check_own(spark: SparkSession, name: str) -> None:
+    """Raise :class:`ForeignTable` unless this library stored the existing table ``name``."""
     location = table_location(spark, name) or ""
     if f"/tables/{name}/v-" not in location:
         raise ForeignTable(f"{name} exists and was not stored by this library: choose another name")
@@ -159,7 +161,7 @@ def replace_table(
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        _check_own(spark, name)
+        check_own(spark, name)
     path = new_version_path(storage_root(spark, location), name)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -178,10 +180,10 @@ def attach_table(
     :func:`replace_table` or a batch merge; any other raises
     :class:`ForeignTable` and stays as it is.
     """
-    quoted = _quote(name)
+    quoted = quote(name)
     stored_schema = spark.read.parquet(path).schema
     if spark.catalog.tableExists(name):
-        _check_own(spark, name)
+        check_own(spark, name)
         current = spark.table(name).schema
         if _same_fields(current, stored_schema) and not partition_by:
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
@@ -200,5 +202,5 @@ def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     The view stores the query text, so every read re-resolves its tables and
     reflects their current contents; publishing again replaces the definition.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {select_sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {select_sql}")
     return spark.table(name)

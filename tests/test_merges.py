@@ -1,8 +1,9 @@
-"""Batch merges, with state compaction forced, end equal to the whole-table jobs."""
+"""Batch merges end equal to the whole-table jobs and write only what a batch changes."""
 
 from pyspark.sql import functions as F
 
-from tallyframe.plans import batches, sales
+from tallyframe.plans import changes, cleaning, sales
+from tallyframe.plans.cleaning_store import merge_housing_batch
 from tallyframe.plans.common import load
 from tallyframe.plans.sales_store import merge_customer_report_batch
 from tests.conftest import scale_dir
@@ -12,8 +13,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(str(v) for v in r))
 
 
-def test_upsert_with_compaction_equals_report(spark, store, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+def test_upsert_equals_report(spark, store):
     src = scale_dir("sf0.01")
     lines = load(spark, src, "fact_sales")
     customers = load(spark, src, "dim_customers")
@@ -22,13 +22,11 @@ def test_upsert_with_compaction_equals_report(spark, store, monkeypatch):
     for year in years:
         merge_customer_report_batch(
             spark, lines.filter(batch_of == year), customers, f"y{year}", "2025-01-01",
-            table="t_upsert_compacted", location=store,
+            table="t_upsert", location=store,
         )
-    ledger = batches.manifest(spark, "t_upsert_compacted")
-    assert ledger.select("state_path").distinct().count() < len(years)
     again = merge_customer_report_batch(
         spark, lines.filter(batch_of == years[-1]), customers, f"y{years[-1]}", "2025-01-01",
-        table="t_upsert_compacted", location=store,
+        table="t_upsert", location=store,
     )
     assert _rows(again) == _rows(sales.customer_report(spark, src, "2025-01-01"))
 
@@ -46,3 +44,31 @@ def test_upsert_accepts_a_batch_without_dated_lines(spark, store):
         table="t_upsert_undated", location=store,
     )
     assert _rows(merged) == _rows(sales.customer_report(spark, src, "2025-01-01"))
+
+
+def _written(spark, table, batch):
+    """Rows that a batch added to a table of changes."""
+    return spark.table(table).filter(F.col(changes.BATCH) == batch)
+
+
+def test_a_small_batch_writes_a_small_amount(spark, store):
+    src = scale_dir("sf0.01")
+    lines, customers = load(spark, src, "fact_sales"), load(spark, src, "dim_customers")
+    few = F.col("customer_key").isin(2, 3)
+    late = few & (F.col("order_date") >= "2013-01-01")
+    for name, batch in {"most": lines.filter(~late), "o'few": lines.filter(late)}.items():
+        merged = merge_customer_report_batch(
+            spark, batch, customers, name, "2025-01-01", table="t_few_upserted", location=store
+        )
+    assert _rows(merged) == _rows(sales.customer_report(spark, src, "2025-01-01"))
+    assert _written(spark, "t_few_upserted_changes", "o'few").count() in (1, 2)
+
+    housing = load(spark, src, "housing_sales")
+    parcel = F.col("parcel_id") == housing.filter("property_address IS NULL").first().parcel_id
+    for name, batch in {"most": housing.filter(~parcel), "one": housing.filter(parcel)}.items():
+        merged = merge_housing_batch(spark, batch, name, "t_few_cleaned", store)
+    again = merge_housing_batch(spark, housing.filter(parcel), "again", "t_few_cleaned", store)
+    whole = cleaning.housing_clean(spark, src, table="t_whole_cleaned", location=store)
+    assert again.columns == whole.columns and _rows(again) == _rows(whole)
+    assert _written(spark, "t_few_cleaned_prepared", "one").count() == housing.filter(parcel).count()
+    assert _written(spark, "t_few_cleaned_prepared", "again").count() == 0
