@@ -38,7 +38,7 @@ def held_out(folds: int = FOLDS, fold: int = 0) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
 
 
-def toxicity_lexicon(spark: SparkSession, source_dir: str) -> dict[str, float]:
+def toxicity_lexicon(spark: SparkSession, source_dir: str) -> dict[str, float | None]:
     """Terms learned from the labels that are not held out."""
     labels = _table(spark, source_dir, "labels").where(~held_out())
     return toxicity.learn_lexicon(_table(spark, source_dir, "documents"), labels)

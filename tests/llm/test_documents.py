@@ -94,7 +94,7 @@ def test_rank_file_lines(tmp_path):
 
 
 def test_toxicity_folds_disguises_and_spares_exceptions(spark):
-    lexicon = {toxicity.fold("idiot"): 8.0, toxicity.fold("trash"): 8.0, toxicity.fold("vequ") + "*": 8.0}
+    lexicon = {toxicity.fold("idiot"): 8.0, toxicity.fold("trash"): 8.0, toxicity.fold("vequ") + "*": 8.0, toxicity.fold("trash can"): None}
     texts = {
         1: "you 1d10t", 2: "an ІDIОT!", 3: "put it in the trash can", 4: "idiotic", 5: None, 6: "",
         7: "vequance", 8: "trash", 9: "word " * 50_000,
@@ -105,6 +105,19 @@ def test_toxicity_folds_disguises_and_spares_exceptions(spark):
     assert toxicity.drop_toxic(documents(spark, texts), lexicon).count() == 5
 
 
+def test_rate_of_insults_counts_and_harmless_phrases_are_learned(spark):
+    # The texts are made up for this test.
+    toxic = [f"you rotter{k} are a clod and more" for k in range(40)]
+    clean = [f"a clod earth{k} of soil" for k in range(2)] + [f"the clod hopper boot {k}" for k in range(30)] + [f"fine day{k}" for k in range(3_000)]
+    texts = dict(enumerate(toxic + clean))
+    labels = spark.createDataFrame([(k, int(k < 40)) for k in texts], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_lexicon(documents(spark, texts), labels)
+    harmless = " ".join(f"harmless{k % 999}" for k in range(100_000))
+    cases = {1: "you clod", 2: "the clod hopper", 3: harmless + " clod" * 7, 4: "idiot"}
+    found = documents(spark, cases).select("doc_id", toxicity.toxicity(F.col("text"), lexicon).alias("s")).collect()
+    assert {r.doc_id: r.s >= 0.5 for r in found} == {1: True, 2: False, 3: False, 4: False}
+
+
 def test_copies_of_a_toxic_text_do_not_hide_other_terms(spark):
     # All texts and labels are made up for this test.
     distinct = ["copied text", *(f"badword own{k}" for k in range(6)), *(f"rude{k} own{k}" for k in range(93))]
