@@ -45,7 +45,7 @@ LEAST_WEIGHT = 3.0
 STEM_LETTERS = (4, 5, 6)
 #: Summed weight at which a short text counts as toxic.
 TOXIC_LEVEL = 4.0
-#: Words of text over which the summed weight counts in full; in longer texts their rate counts.
+#: Words after which the summed weight counts half; in much longer texts its rate counts.
 LONG_TEXT_WORDS = 1_000
 
 _FOLD = str.maketrans(LOOK_ALIKES | DIGITS)
@@ -151,7 +151,7 @@ def text_score(text: str | None, automaton: ahocorasick.Automaton) -> float:
     if not total:
         return 0.0
     words = 1 + folded.count(" ")
-    level = total / max(1, words / LONG_TEXT_WORDS)
+    level = total / (1 + words / LONG_TEXT_WORDS)
     return level / (level + TOXIC_LEVEL)
 
 
