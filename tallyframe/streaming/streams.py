@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +39,64 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+class OtherStream(ValueError):
+    """Raised when a stream would write to a table or sink that another stream keeps."""
+
+
+def _stream_in(spark: SparkSession, folder: str) -> str | None:
+    """Name of the stream that ``folder`` belongs to, or None if none is stored in it."""
+    try:
+        stored = spark.read.schema("stream string").parquet(f"{folder}/_stream/name").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return stored.stream if stored else None
+
+
+def _name_stream(spark: SparkSession, folder: str, stream: str) -> None:
+    """Store in ``folder`` that it belongs to ``stream``."""
+    named = spark.createDataFrame([(stream,)], "stream string").coalesce(1)
+    named.write.mode("append").parquet(f"{folder}/_stream/name")
+
+
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """Name of the stream with this checkpoint, stored inside the checkpoint's folder.
+
+    Epochs are numbered afresh in every new checkpoint. A folder that was made
+    afresh at the same path holds no name, and so becomes another stream.
+    """
+    folder = checkpoint_dir.rstrip("/")
+    stream = _stream_in(spark, folder)
+    if stream is None:
+        stream = uuid.uuid4().hex
+        _name_stream(spark, folder, stream)
+    return stream
+
+
+def _has_sink_log(spark: SparkSession, sink_dir: str) -> bool:
+    try:
+        return bool(spark.read.format("binaryFile").load(f"{sink_dir}/_spark_metadata").columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _claim_sink(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> None:
+    """Refuse a sink that another checkpoint wrote: it would skip epochs with numbers it has."""
+    sink = sink_dir.rstrip("/")
+    stream, owner = _stream_id(spark, checkpoint_dir), _stream_in(spark, sink)
+    if owner is None and not _has_sink_log(spark, sink):
+        _name_stream(spark, sink, stream)
+    elif owner != stream:
+        raise OtherStream(f"{sink_dir} was written from another checkpoint; choose a new folder")
+
+
 def _file_sink(
     stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
+    _claim_sink(stream.sparkSession, sink_dir, checkpoint_dir)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -94,29 +150,19 @@ _PAIRS = "order_month date, customer_key bigint"
 MergeFn = Callable[[SparkSession, DataFrame, str, str, str | None], None]
 
 
-class OtherStream(ValueError):
-    """Raised when a stream would write to a table that another stream keeps."""
-
-
-def _stream_id(checkpoint_dir: str) -> str:
-    """Name of a stream: epochs are numbered afresh in every checkpoint folder."""
-    return hashlib.sha1(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
-def _claim(stored_epochs: DataFrame, checkpoint_dir: str, table: str, add: bool) -> None:
-    """Refuse a table that has epochs of another checkpoint, unless the caller wants to ``add`` to it."""
-    others = stored_epochs.toDF("epoch").where(~F.col("epoch").startswith(_stream_id(checkpoint_dir)))
+def _claim(stored_epochs: DataFrame, stream: str, table: str, add: bool) -> None:
+    """Refuse a table that has epochs of another stream, unless the caller wants to ``add`` to it."""
+    others = stored_epochs.toDF("epoch").where(~F.col("epoch").startswith(stream))
     if not add and not others.isEmpty():
         raise OtherStream(f"{table} holds another checkpoint's epochs; pass add_to_table=True to add to them")
 
 
-def _ledger_merge(table: str, location: str | None, checkpoint_dir: str, merge: MergeFn):
+def _ledger_merge(table: str, location: str | None, stream: str, merge: MergeFn):
     """A foreachBatch function that merges each epoch into ``table`` once.
 
     The epoch's rows are cached while they are merged; only what the merge
     itself keeps is stored.
     """
-    stream = _stream_id(checkpoint_dir)
 
     def apply(batch_df: DataFrame, epoch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -173,9 +219,10 @@ def start_housing_dedupe(
         )
         batches.commit_version(spark, table, ledger, ledger, location)
 
-    _claim(batches.manifest(spark, table).select("batch_id"), checkpoint_dir, table, add_to_table)
+    stream = _stream_id(spark, checkpoint_dir)
+    _claim(batches.manifest(spark, table).select("batch_id"), stream, table, add_to_table)
     rows = read_landing(spark, landing_dir, "housing_sales", files_per_epoch)
-    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, checkpoint_dir, merge), available_now)
+    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, stream, merge), available_now)
 
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
@@ -205,7 +252,8 @@ def start_sales_by_month(
     their distinct customers recounted, over the pairs of committed epochs.
     Compacted pairs are partitioned by month and read with the touched months
     as a literal filter, so Spark prunes to those months (an epoch touches at
-    most the calendar months its lines fall in).
+    most the calendar months its lines fall in). Read the result with
+    :func:`read_sales_by_month`.
     """
 
     def merge(spark, received, batch_id, state_path, location):
@@ -266,9 +314,20 @@ def start_sales_by_month(
         )
         batches.commit_version(spark, table, fresh, ledger, location, extra={"totals": totals})
 
-    _claim(batches.manifest(spark, table).select("batch_id"), checkpoint_dir, table, add_to_table)
+    stream = _stream_id(spark, checkpoint_dir)
+    _claim(batches.manifest(spark, table).select("batch_id"), stream, table, add_to_table)
     rows = read_landing(spark, landing_dir, "fact_sales", files_per_epoch)
-    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, checkpoint_dir, merge), available_now)
+    return _foreach(rows, checkpoint_dir, _ledger_merge(table, location, stream, merge), available_now)
+
+
+def read_sales_by_month(spark: SparkSession, table: str) -> DataFrame:
+    """The monthly totals kept by :func:`start_sales_by_month`, as of the last epoch.
+
+    A stream works in a session of its own, so the reading session must look
+    up the table's current version again.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 # Hash buckets of the maintained vaccination table; an epoch rewrites only
@@ -317,9 +376,9 @@ def start_vaccination_coverage(
     def apply(batch_df: DataFrame, epoch_id: int) -> None:
         merge_vaccination_reports(batch_df, f"{stream}-epoch-{epoch_id}", table, location, buckets)
 
-    stream = _stream_id(checkpoint_dir)
+    stream = _stream_id(spark, checkpoint_dir)
     if spark.catalog.tableExists(table):
-        _claim(spark.table(table).select("_epoch"), checkpoint_dir, table, add_to_table)
+        _claim(spark.table(table).select("_epoch"), stream, table, add_to_table)
 
     rows = read_landing(spark, landing_dir, "epidemic_daily", files_per_epoch)
     return _foreach(rows, checkpoint_dir, apply, available_now)

@@ -14,7 +14,7 @@ from tests.conftest import scale_dir
 
 STREAMS = {
     "housing_sales": (streams.start_housing_dedupe, streams.read_deduplicated),
-    "fact_sales": (streams.start_sales_by_month, lambda spark, table: spark.table(table)),
+    "fact_sales": (streams.start_sales_by_month, streams.read_sales_by_month),
     "epidemic_daily": (streams.start_vaccination_coverage, streams.read_vaccination_coverage),
 }
 
@@ -37,6 +37,58 @@ def test_stream_restarts_after_a_merge_that_was_not_recorded(spark, store, sourc
     assert sorted(map(str, read(spark, table).collect())) == before
 
 
+@pytest.mark.parametrize("source", STREAMS)
+def test_checkpoint_made_afresh_is_another_stream(spark, store, source):
+    start, read = STREAMS[source]
+    table, landing, checkpoint = f"t_afresh_{source}", f"{store}/landing", f"{store}/checkpoint"
+    spark.read.parquet(f"{scale_dir('sf0.001')}/{source}.parquet").limit(400).write.parquet(f"{store}/rows")
+    rows = spark.read.parquet(f"{store}/rows")
+    first, second = rows.randomSplit([1.0, 1.0], seed=5)
+    first.write.parquet(f"{landing}/one")
+    start(spark, landing, checkpoint, table, store).awaitTermination()
+    before = sorted(map(str, read(spark, table).collect()))
+    shutil.move(checkpoint, f"{store}/old-checkpoint")
+    second.write.parquet(f"{store}/landing-two/two")
+    with pytest.raises(streams.OtherStream):
+        start(spark, f"{store}/landing-two", checkpoint, table, store)
+    assert sorted(map(str, read(spark, table).collect())) == before
+    start(spark, f"{store}/landing-two", checkpoint, table, store, add_to_table=True).awaitTermination()
+    rows.write.parquet(f"{store}/landing-all/all")
+    start(spark, f"{store}/landing-all", f"{store}/all", f"{table}_all", store).awaitTermination()
+    expected = sorted(map(str, read(spark, f"{table}_all").collect()))
+    assert sorted(map(str, read(spark, table).collect())) == expected != before
+
+
+SINKS = {
+    "intraday_attendance": streams.start_absence_alerts,
+    "attendance_log": streams.start_unvalidated_absences,
+}
+
+
+@pytest.mark.parametrize("source", SINKS)
+def test_sink_of_another_checkpoint_is_refused(spark, store, source):
+    start, sink, checkpoint = SINKS[source], f"{store}/sink", f"{store}/checkpoint"
+    rows = spark.read.parquet(f"{scale_dir('sf0.01')}/{source}.parquet")
+    first, second = rows.randomSplit([1.0, 1.0], seed=5)
+
+    def count(folder):
+        return streams.read_file_sink(spark, folder, source).count()
+
+    first.write.parquet(f"{store}/landing/one")
+    start(spark, f"{store}/landing", sink, checkpoint).awaitTermination()
+    before = count(sink)
+    second.write.parquet(f"{store}/landing/two")
+    with pytest.raises(streams.OtherStream):
+        start(spark, f"{store}/landing", sink, f"{store}/another")
+    start(spark, f"{store}/landing", sink, checkpoint).awaitTermination()
+    after = count(sink)
+    shutil.move(checkpoint, f"{store}/old-checkpoint")
+    with pytest.raises(streams.OtherStream):
+        start(spark, f"{store}/landing", sink, checkpoint)
+    start(spark, f"{store}/landing", f"{store}/new-sink", checkpoint).awaitTermination()
+    assert 0 < before < after == count(sink) == count(f"{store}/new-sink")
+
+
 def test_foreign_table_stays(spark, store):
     spark.range(3).write.option("path", f"{store}/own").saveAsTable("t_foreign")
     with pytest.raises(ForeignTable):
