@@ -25,7 +25,7 @@ BATCH_BYTES = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORDS = (
-    "record_id string, type string, concurrent_to string, refers_to string, uri string, date string, "
+    "record_id string, type string, concurrent_to array<string>, refers_to string, uri string, date string, "
     "http_header string, payload binary, payload_bytes bigint, payload_digest string, fields map<string,string>"
 )
 
@@ -110,10 +110,11 @@ def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
-        headers = _fields(iter(stream.readline, b""))
+        lines = _fields(iter(stream.readline, b""))
+        headers = dict(lines)
         block = stream.read(int(headers.get("content-length", 0)))
         kind = headers.get("warc-type")
-        http, payload, fields = None, None, {}
+        http, payload, fields = None, None, []
         if "application/http" in headers.get("content-type", ""):
             head, _, payload = block.partition(b"\r\n\r\n")
             http = head.decode("utf-8", "replace")
@@ -121,27 +122,28 @@ def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
             fields = _fields(iter(block.splitlines(keepends=True)))
         held = payload if kind == "response" else None
         yield (
-            headers.get("warc-record-id"), kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
+            headers.get("warc-record-id"), kind, [value for name, value in lines if name == "warc-concurrent-to"],
+            headers.get("warc-refers-to"),
             headers.get("warc-target-uri"), headers.get("warc-date"), http, held,
             None if held is None else len(held), None if held is None else hashlib.sha1(held).hexdigest(),
-            list(fields.items()),
+            list(dict(fields).items()),
         )
 
 
-def _fields(lines: Iterator[bytes]) -> dict[str, str]:
-    fields = {}
+def _fields(lines: Iterator[bytes]) -> list[tuple[str, str]]:
+    fields = []
     for line in lines:
         if not line.strip():
             break
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[name.strip().lower()] = value.strip()
+        fields.append((name.strip().lower(), value.strip()))
     return fields
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read the records of all archives in ``folder``, gzipped by file or by record, or not at all."""
     text = pa.string()
-    kinds = [text] * 7 + [pa.binary(), pa.int64(), text, pa.map_(text, text)]
+    kinds = [text] * 2 + [pa.list_(text)] + [text] * 4 + [pa.binary(), pa.int64(), text, pa.map_(text, text)]
     names = [column.split()[0] for column in _RECORDS.split(", ")]
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,10 +170,13 @@ def assemble(records: DataFrame) -> DataFrame:
 
     Returns ``capture_id`` (the response's or revisit's record id) and the
     structs ``response``, ``request`` and ``metadata``; one that is missing is
-    null. Records that are neither a response or revisit nor concurrent to one
-    are left out. A record that occurs again under the same id counts once.
-    Columns that ``records`` lacks are left out of the structs: drop ``payload``
-    first where it is not needed, and it will not be shuffled.
+    null. Either record may name the other as concurrent, as archiving tools
+    differ in this, and metadata may name the request instead. Records that are
+    neither a response or revisit nor tied to one are left out. A record that
+    occurs again under the same id counts once; a request that several responses
+    name goes to the one with the least id. Columns that ``records`` lacks are left
+    out of the structs: drop ``payload`` first where it is not needed, and it
+    will not be shuffled.
     """
     answer = F.col("type").isin("response", "revisit")
     parts = {"response": answer, "request": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
@@ -180,14 +185,19 @@ def assemble(records: DataFrame) -> DataFrame:
         "request": ["record_id", "http_header"],
         "metadata": ["record_id", "fields"],
     }
-    columns = {part: [c for c in names if c in records.columns] for part, names in columns.items()}
-    gathered = [
-        F.first(F.when(parts[part], F.col(c)), ignorenulls=True).alias(f"{part}_{c}") for part in parts for c in columns[part]
-    ]
-    keyed = records.withColumn("capture_id", F.when(answer, F.col("record_id")).otherwise(F.col("concurrent_to")))
-    rows = keyed.where("capture_id is not null").groupBy("capture_id").agg(*gathered)
-    nested = []
+    # Each record meets those that name it, or that it names, at their ids.
+    links = F.coalesce("concurrent_to", F.array().cast("array<string>"))
+    met = records.withColumn("at", F.explode(F.array_distinct(F.concat(F.array("record_id"), links))))
+    own = F.col("at").eqNullSafe(F.col("record_id"))
+    gathered = []
     for part, names in columns.items():
-        present = F.col("response_type" if part == "response" else f"{part}_record_id").isNotNull()
-        nested.append(F.when(present, F.struct(*(F.col(f"{part}_{c}").alias(c) for c in names))).alias(part))
-    return rows.where("response_type is not null").select("capture_id", *nested)
+        here = parts[part] & own if part == "response" else parts[part]
+        fields = F.struct(*(F.col(c) for c in names if c in records.columns))
+        gathered.append(F.first(F.when(here, fields), ignorenulls=True).alias(part))
+    named_by = F.min(F.when(answer & ~own, F.col("record_id"))).alias("named_by")
+    names_other = F.min(F.when(~answer & own, F.try_element_at(links, F.lit(1)))).alias("names_other")
+    places = met.where("at is not null").groupBy("at").agg(*gathered, named_by, names_other)
+    # What met at a request's id belongs to the response that the request is tied to.
+    capture = F.when(F.col("response").isNotNull(), F.col("at")).otherwise(F.coalesce("named_by", "names_other"))
+    whole = places.withColumn("capture_id", capture).where("capture_id is not null").groupBy("capture_id")
+    return whole.agg(*(F.first(part, ignorenulls=True).alias(part) for part in columns)).where("response is not null")

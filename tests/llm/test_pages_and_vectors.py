@@ -58,6 +58,31 @@ def test_captures_survive_the_archive(spark, store):
     assert by_page["4"].response.payload_bytes == 0 and by_page["4"].request is not None
 
 
+def test_captures_are_tied_in_either_direction(spark, store):
+    def record(kind, name, *concurrent):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *(f"WARC-Concurrent-To: {c}" for c in concurrent)]
+        content = "application/warc-fields" if kind == "metadata" else f"application/http;msgtype={kind}"
+        block = f"of: {name}\r\n\r\n"
+        return "\r\n".join(["WARC/1.0", *lines, f"Content-Type: {content}", f"Content-Length: {len(block)}", "", block]) + "\r\n\r\n"
+
+    records = [
+        record("request", "q1", "a1"), record("response", "a1"), record("metadata", "m1", "a1"),
+        record("response", "a2", "q2", "m2"), record("request", "q2"), record("metadata", "m2"),
+        record("metadata", "m3", "q3"), record("request", "q3"), record("revisit", "a3", "q3"),
+        record("metadata", "m4", "q4"), record("request", "q4", "a4"), record("response", "a4", "q4"),
+        record("response", "a5"), record("response", "a5"), record("request", "q6", "gone"), record("metadata", "m7"),
+    ]
+    folder = f"{store}/others"
+    lines = spark.createDataFrame([("".join(records),)], "value string").coalesce(1)
+    lines.write.text(folder)
+    for columns in ([], ["payload"]):
+        rows = warc.assemble(warc.read_records(spark, folder).drop(*columns)).collect()
+        found = {r.capture_id: (r.request and r.request.record_id, r.metadata and r.metadata.record_id) for r in rows}
+        assert found == {"a5": (None, None), **{f"a{k}": (f"q{k}", f"m{k}") for k in (1, 2, 3, 4)}} and len(rows) == 5
+    empty = warc.read_records(spark, folder).limit(0)
+    assert warc.assemble(empty).count() == 0
+
+
 def test_archives_gzipped_by_record_are_read():
     record = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <%d>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     packed = b"".join(gzip.compress(record % k) for k in range(3))
