@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries that one task compares.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 1_024
+#: Vectors and queries that one task compares; of equal size, since each side is copied once per block of the other.
+BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 8_192
 #: Dimensions that are traversed before competitors are counted again.
 STRIDE = 8
 
