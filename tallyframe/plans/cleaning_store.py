@@ -19,11 +19,14 @@ from tallyframe.sources import publish_view
 _RAW_ADDRESS = "_raw_address"
 
 
-def prepare(raw: DataFrame) -> DataFrame:
-    """Every cleaning step except de-duplication and the date drop, keeping the raw address."""
+def prepare(raw: DataFrame, donors: DataFrame | None = None) -> DataFrame:
+    """Every cleaning step except de-duplication and the date drop, keeping the raw address.
+
+    ``donors`` may be supplied to fill addresses from more sales than ``raw``.
+    """
     out = raw.withColumn(_RAW_ADDRESS, F.col("property_address"))
     out = ops.standardize_date(out)
-    out = ops.fill_from_peers(out)
+    out = ops.fill_from_peers(out, donors=donors)
     out = ops.split_at_first(out)
     out = ops.split_from_right(out)
     return ops.recode_values(out)
@@ -33,6 +36,50 @@ def _raw_of(prepared: DataFrame, raw_columns: list[str]) -> DataFrame:
     return prepared.withColumn("property_address", F.col(_RAW_ADDRESS)).select(*raw_columns)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept, so that Spark knows its size and need not shuffle for it if small."""
+    df = df.persist()
+    df.count()
+    return df
+
+
+def _changed_rows(stored: DataFrame, batch: DataFrame, keep: list[DataFrame]) -> DataFrame:
+    """Prepared rows that ``batch`` adds to ``stored`` or changes there.
+
+    A batch can change the stored sales it names again and, in its parcels,
+    those whose address was missing. Only these are read as whole rows; the
+    other sales of a parcel matter for their address alone. What is kept
+    meanwhile is added to ``keep``.
+    """
+    versions = stored.groupBy("unique_id").agg(
+        F.max(changes.NUMBER).alias("_newest"), F.count("*").alias("_versions")
+    )
+    rewritten = _kept(versions.filter("_versions > 1").select("unique_id", "_newest"))
+    again = _kept(
+        stored.select("unique_id").join(batch.select("unique_id"), "unique_id", "left_semi").distinct()
+    )
+    outdated = (stored["unique_id"] == rewritten["unique_id"]) & (
+        stored[changes.NUMBER] < rewritten["_newest"]
+    )
+    current = stored.join(rewritten, outdated, "left_anti")
+    named = current.join(again, "unique_id", "left_semi")
+    others = current.join(again, "unique_id", "left_anti")
+    parcels = batch.select("parcel_id").unionByName(named.select("parcel_id")).distinct()
+    gaps = others.filter(F.col(_RAW_ADDRESS).isNull()).join(parcels, "parcel_id", "left_semi")
+    touched = _kept(named.unionByName(gaps))
+    keep += [rewritten, again, touched]
+
+    addresses = others.select("unique_id", "parcel_id", F.col(_RAW_ADDRESS).alias("property_address"))
+    donors = ops.peer_donors(
+        addresses.unionByName(batch.select("unique_id", "parcel_id", "property_address"))
+    )
+    raw = _raw_of(touched.join(again, "unique_id", "left_anti"), batch.columns)
+    prepared = prepare(raw.unionByName(batch), donors)
+    before = touched.select(*(F.col(c).alias(f"_old_{c}") for c in prepared.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in prepared.columns]
+    return prepared.join(before, same, "left_anti")
+
+
 def merge_housing_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -42,8 +89,8 @@ def merge_housing_batch(
 ) -> DataFrame:
     """Merge one batch of raw sales into stored table ``table``, upserting by unique_id.
 
-    Only the sales of the parcels it touches are prepared again, and only those
-    that come out different are added to ``<table>_prepared``. ``table`` is a
+    Of the parcels it touches, the sales that it may change are prepared again, and
+    only those that come out different are added to ``<table>_prepared``. ``table`` is a
     view that takes each sale's latest row and leaves out repeated sales. A
     batch already merged is skipped, and an interrupted one simply merged again.
     """
@@ -51,20 +98,11 @@ def merge_housing_batch(
     merged = changes.batches_of(spark, store)
     if batch_id in merged:
         return spark.table(table)
-    if merged:
-        old = spark.sql(changes.latest_sql(spark, store, "unique_id"))
-        ids = batch.select("unique_id")
-        by_id = old.join(ids, "unique_id", "left_semi")
-        parcels = batch.select("parcel_id").unionByName(by_id.select("parcel_id")).distinct()
-        touched = (
-            old.join(parcels, "parcel_id", "left_semi").unionByName(by_id).dropDuplicates(["unique_id"])
-        )
-        raw = _raw_of(touched, batch.columns).join(ids, "unique_id", "left_anti")
-        prepared = prepare(raw.unionByName(batch))
-        fresh = prepared.subtract(touched.select(*prepared.columns))
-    else:
-        fresh = prepare(batch)
+    keep: list[DataFrame] = []
+    fresh = _changed_rows(spark.table(store), batch, keep) if merged else prepare(batch)
     changes.add_batch(fresh, store, batch_id, location)
+    for df in keep:
+        df.unpersist()
     columns = ", ".join(f"`{c}`" for c in fresh.columns if c not in (_RAW_ADDRESS, "sale_date"))
     return publish_view(
         spark,

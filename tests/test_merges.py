@@ -1,11 +1,17 @@
 """Batch merges end equal to the whole-table jobs and write only what a batch changes."""
 
+import contextlib
+import datetime as dt
+import io
+
 from pyspark.sql import functions as F
 
+from tallyframe.operators.cleaning import clean_housing
 from tallyframe.plans import changes, cleaning, sales
 from tallyframe.plans.cleaning_store import merge_housing_batch
 from tallyframe.plans.common import load
 from tallyframe.plans.sales_store import merge_customer_report_batch
+from tallyframe.sources.schemas import schema_of
 from tests.conftest import scale_dir
 
 
@@ -72,3 +78,38 @@ def test_a_small_batch_writes_a_small_amount(spark, store):
     assert again.columns == whole.columns and _rows(again) == _rows(whole)
     assert _written(spark, "t_few_cleaned_prepared", "one").count() == housing.filter(parcel).count()
     assert _written(spark, "t_few_cleaned_prepared", "again").count() == 0
+
+
+def _sales(spark, *rows):
+    """Property sales made up for the test, from (unique_id, parcel_id, address) each."""
+    schema = schema_of("housing_sales")
+    common = {"land_use": "LOT", "sale_date": dt.datetime(2020, 1, 2), "sale_price": 5}
+    full = [
+        common | {"unique_id": i, "parcel_id": p, "property_address": a, "legal_reference": f"r{i}"}
+        for i, p, a in rows
+    ]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in full], schema)
+
+
+def test_a_batch_revisits_stored_sales_without_shuffling_them_all(spark, store, monkeypatch):
+    batches = [
+        [(1, "a", "1 X ST, P"), (2, "a", None), (3, "b", None), (4, "c", "4 Z ST, P"), (5, "c", None)],
+        [(6, "b", "6 Y ST, P"), (1, "d", "9 W ST, P"), (7, "a", "7 X ST, P")],  # sale 1 moves
+        [(8, "d", None), (2, "a", "2 X ST, P"), (9, "b", None)],  # sale 2 gets its own address
+        [(7, "a", None), (0, "c", "0 Z ST, P")],
+    ]
+    plans, add = [], changes.add_batch
+
+    def noted(df, *args):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            df.explain()
+        plans.append(text.getvalue())
+        add(df, *args)
+
+    monkeypatch.setattr(changes, "add_batch", noted)
+    latest = {}
+    for i, rows in enumerate(batches):
+        merged = merge_housing_batch(spark, _sales(spark, *rows), f"b{i}", "t_revisited", store)
+        latest |= {r[0]: r for r in rows}
+        assert _rows(merged) == _rows(clean_housing(_sales(spark, *latest.values())).select(*merged.columns))
+    assert len(plans) == 4 and not any("Window" in p for p in plans)
