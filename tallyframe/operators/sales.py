@@ -1,6 +1,7 @@
 """Sales analytics over a star schema: one fact table and two dimensions.
 
-Every operator is lazy and built from Spark expressions. Facts are
+Every operator is built from Spark expressions and lazy, but for
+``check_sales_lines``, which counts its lines first. Facts are
 aggregated before they meet a dimension wherever the answer allows it, so a
 join sees one row per key instead of one per line, and no dimension is
 broadcast unless adaptive execution measures it as small.
@@ -29,6 +30,7 @@ from tallyframe.functions import (
     truncating_mean,
     year_boundaries,
 )
+from tallyframe.operators.rows import equal_rows_together
 
 # Cost band edges of the product segmentation: (low, high, label), first match wins.
 COST_BANDS = [(None, 100, "Below 100"), (100, 500, "100-500"), (500, 1000, "500-1000")]
@@ -547,7 +549,7 @@ def check_sales_lines(sales: DataFrame, products: DataFrame, customers: DataFram
     of the lines needs no join partner.
     """
     columns = sales.columns
-    lines = sales.distinct()
+    lines = equal_rows_together(sales).distinct()
     for (key, reason), known in zip(UNKNOWN_KEYS.items(), (products, customers)):
         unknown = (
             sales.select(key).distinct().join(known.select(key), key, "left_anti")
