@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import blank_to_null
 from tallyframe.operators import cleaning
+from tallyframe.operators.rows import equal_rows_together
 
 
 def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
@@ -32,7 +33,8 @@ def surplus_copies(df: DataFrame, name: str) -> DataFrame:
     Grouping treats NULL as equal to NULL; a row present three times counts 2.
     """
     return (
-        df.groupBy(*df.columns)
+        equal_rows_together(df)
+        .groupBy(*df.columns)
         .count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias(name))
     )

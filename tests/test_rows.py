@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyframe.operators import rows, sales
+from tallyframe.operators import quality, rows, sales
 from tallyframe.sources.schemas import schema_of
 
 
@@ -25,3 +25,10 @@ def _explained(df, capsys):
 def test_lines_are_dealt_out_before_they_are_compared(spark, capsys):
     tables = [spark.createDataFrame([], schema_of(t)) for t in ("fact_sales", "dim_products", "dim_customers")]
     assert "REPARTITION_BY_NUM" in _explained(sales.check_sales_lines(*tables), capsys)
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark, capsys):
+    table = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "x")], "a int, b string")
+    counted = quality.surplus_copies(table, "copies")
+    assert "REPARTITION_BY_NUM" in _explained(counted, capsys)
+    assert counted.first().copies == 2
