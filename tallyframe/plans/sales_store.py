@@ -65,35 +65,57 @@ def fact_sales_clean(
     return publish_view(spark, name, f"SELECT {columns} FROM `{table}` WHERE reasons IS NULL")
 
 
-def _batch_state(lines: DataFrame) -> dict[str, DataFrame]:
+# Lines of one customer whose orders and products are gathered in one row, at most, about.
+GATHERED_LINES = 100_000
+
+# What is counted once per customer, by the column that the count goes to.
+_COUNTED = {"total_order": "order_number", "total_product": "product_key"}
+
+
+def _batch_state(lines: DataFrame) -> DataFrame:
+    """A row per customer with its sums, dates, orders and products; more rows where lines are very many."""
     dated = ops.dated_lines(lines)
-    return {
-        "totals": dated.groupBy("customer_key").agg(
-            F.sum("sales_amount").alias("total_sale"),
-            F.sum("quantity").alias("total_quantity"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        ),
-        "orders": dated.select("customer_key", "order_number").distinct(),
-        "products": dated.select("customer_key", "product_key").distinct(),
-    }
+    pieces = F.ceil(F.count("*") / GATHERED_LINES).alias("_pieces")
+    split = dated.groupBy("customer_key").agg(pieces).filter("_pieces > 1")
+    piece = F.pmod(F.xxhash64(*_COUNTED.values()), F.coalesce("_pieces", F.lit(1)))
+    return dated.join(F.broadcast(split), "customer_key", "left").groupBy(
+        "customer_key", piece.alias("piece")
+    ).agg(
+        F.count("*").alias("lines"),
+        F.sum("sales_amount").alias("total_sale"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        *(F.collect_set(value).alias(value) for value in _COUNTED.values()),
+    )
 
 
-def _metrics(state: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
-    part = {kind: df.join(touched, "customer_key", "left_semi") for kind, df in state.items()}
-    totals = part["totals"].groupBy("customer_key").agg(
+def _metrics(state: DataFrame, batch_id: str) -> DataFrame:
+    """Metrics over all batches in ``state`` of the customers that ``batch_id`` touched."""
+    touched = state.filter(F.col(changes.BATCH) == batch_id).select("customer_key")
+    rows = state.join(touched, "customer_key", "left_semi")
+    sums = [
         F.sum("total_sale").alias("total_sale"),
         F.sum("total_quantity").alias("total_quantity"),
         F.min("first_order_date").alias("_first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
+    ]
+    lines = state.groupBy("customer_key").agg(F.sum("lines").alias("_lines"))
+    large = F.broadcast(lines.filter(F.col("_lines") > GATHERED_LINES).select("customer_key"))
+    most = rows.join(large, "customer_key", "left_anti").groupBy("customer_key").agg(
+        *sums,
+        *(
+            F.size(F.array_distinct(F.flatten(F.collect_list(value)))).cast("bigint").alias(count)
+            for count, value in _COUNTED.items()
+        ),
     )
-    orders = part["orders"].groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_order")
-    )
-    products = part["products"].groupBy("customer_key").agg(
-        F.count_distinct("product_key").alias("total_product")
-    )
-    return totals.join(orders, "customer_key").join(products, "customer_key")
+    rows = rows.join(large, "customer_key", "left_semi")
+    others = rows.groupBy("customer_key").agg(*sums)
+    for count, value in _COUNTED.items():
+        values = rows.select("customer_key", F.explode(value).alias(value)).distinct()
+        counts = values.groupBy("customer_key").agg(F.count("*").alias(count))
+        others = others.join(counts, "customer_key", "left").fillna(0, [count])
+    return most.unionByName(others)
 
 
 def merge_customer_report_batch(
@@ -107,23 +129,22 @@ def merge_customer_report_batch(
 ) -> DataFrame:
     """Upsert the report rows of customers that received lines in this batch.
 
-    The batch's dated lines become state (per-customer sums and dates, and
-    distinct order and product pairs), and the touched customers' rows are
+    The batch's dated lines become state (per customer its sums and dates, and
+    its sets of orders and products), and the touched customers' rows are
     recomputed from the state of all merged batches. State and rows are added
-    to ``<table>_totals``, ``_orders``, ``_products`` and ``_changes``, so a
-    batch writes as much as it touches, whatever the report's size; ``table``
-    is a view of each customer's latest row. A batch already merged is skipped.
+    to ``<table>_customers`` and ``<table>_changes``, so a batch writes as much
+    as it touches, whatever the report's size; ``table`` is a view of each
+    customer's latest row. A batch already merged is skipped.
     """
     merged = changes.batches_of(spark, f"{table}_changes")
     if batch_id in merged:
         return spark.table(table)
-    state = {}
-    for kind, df in _batch_state(lines).items():
-        changes.add_batch(df, f"{table}_{kind}", batch_id, location)
-        rows = spark.table(f"{table}_{kind}")
-        state[kind] = rows.filter(F.col(changes.BATCH).isin(*merged, batch_id))
-    touched = state["totals"].filter(F.col(changes.BATCH) == batch_id).select("customer_key")
-    fresh = ops.report_from_metrics(_metrics(state, touched), customers, as_of)
+    store = f"{table}_customers"
+    if not set(merged) <= set(changes.batches_of(spark, store)):
+        raise ValueError(f"{store} lacks merged batches: merge them all into a new table")
+    changes.add_batch(_batch_state(lines), store, batch_id, location)
+    state = spark.table(store).filter(F.col(changes.BATCH).isin(*merged, batch_id))
+    fresh = ops.report_from_metrics(_metrics(state, batch_id), customers, as_of)
     changes.add_batch(fresh, f"{table}_changes", batch_id, location)
     return publish_view(spark, table, changes.latest_sql(spark, f"{table}_changes", "customer_key"))
 

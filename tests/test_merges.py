@@ -4,10 +4,12 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import clean_housing
-from tallyframe.plans import changes, cleaning, sales
+from tallyframe.operators.sales import customer_report
+from tallyframe.plans import changes, cleaning, sales, sales_store
 from tallyframe.plans.cleaning_store import merge_housing_batch
 from tallyframe.plans.common import load
 from tallyframe.plans.sales_store import merge_customer_report_batch
@@ -80,6 +82,34 @@ def test_a_small_batch_writes_a_small_amount(spark, store):
     assert _written(spark, "t_few_cleaned_prepared", "again").count() == 0
 
 
+@pytest.mark.parametrize("gathered", [sales_store.GATHERED_LINES, 2])
+def test_a_batch_keeps_few_rows_per_customer(spark, store, monkeypatch, gathered):
+    """The lines are made up; with the lower limit, customers 1 and 2 have too many for one row."""
+    monkeypatch.setattr(sales_store, "GATHERED_LINES", gathered)
+    names = ["customer_key", "order_number", "product_key", "order_date", "sales_amount", "quantity"]
+    schema, day = schema_of("fact_sales"), dt.date(2020, 1, 2)
+    batches = [
+        [(1, f"a{i // 2}", i, day, 10 + i, 1) for i in range(9)] + [(2, "b", 1, day, 5, 1), (3, "c", 1, day, 7, 2)],
+        [(1, "a0", 0, day, 10, 1), (1, "a9", 3, dt.date(2021, 3, 1), 6000, 1), (2, "b", 1, day, 5, 1)],
+        [(2, "d", 1, dt.date(2019, 5, 1), 8, 1), (2, "e", 2, None, 9, 1), (4, "f", 1, day, None, None)],
+    ]
+    customers = spark.createDataFrame(
+        [(k, k + 10, "A", f"B{k}", dt.date(1980, 1, k)) for k in range(1, 5)],
+        "customer_key bigint, customer_id bigint, first_name string, last_name string, birthdate date",
+    )
+    table, seen = f"t_gathered_{gathered}", []
+    for i, batch in enumerate(batches):
+        full = [tuple(dict(zip(names, row)).get(c) for c in schema.names) for row in batch]
+        seen += full
+        merged = merge_customer_report_batch(
+            spark, spark.createDataFrame(full, schema), customers, f"b{i}", "2025-01-01", table, store
+        )
+        whole = customer_report(spark.createDataFrame(seen, schema), customers, "2025-01-01")
+        assert _rows(merged) == _rows(whole)
+    rows = spark.table(f"{table}_customers").count()
+    assert rows > 7 if gathered == 2 else rows == 3 + 2 + 2
+
+
 def _sales(spark, *rows):
     """Property sales made up for the test, from (unique_id, parcel_id, address) each."""
     schema = schema_of("housing_sales")
