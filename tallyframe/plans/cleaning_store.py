@@ -51,33 +51,43 @@ def _changed_rows(stored: DataFrame, batch: DataFrame, keep: list[DataFrame]) ->
     other sales of a parcel matter for their address alone. What is kept
     meanwhile is added to ``keep``.
     """
-    versions = stored.groupBy("unique_id").agg(
-        F.max(changes.NUMBER).alias("_newest"), F.count("*").alias("_versions")
+    ids = stored.select("unique_id", changes.NUMBER).unionByName(
+        batch.select("unique_id"), allowMissingColumns=True
     )
-    rewritten = _kept(versions.filter("_versions > 1").select("unique_id", "_newest"))
-    again = _kept(
-        stored.select("unique_id").join(batch.select("unique_id"), "unique_id", "left_semi").distinct()
+    versions = ids.groupBy("unique_id").agg(
+        F.max(changes.NUMBER).alias("_newest"),
+        F.count(changes.NUMBER).alias("_versions"),
+        F.count_if(F.col(changes.NUMBER).isNull()).alias("_incoming"),
     )
+    several = versions.filter("_versions > 1 OR (_versions = 1 AND _incoming > 0)").persist()
+    rewritten = _kept(several.filter("_versions > 1").select("unique_id", "_newest"))
+    again = _kept(several.filter("_incoming > 0").select("unique_id"))
     outdated = (stored["unique_id"] == rewritten["unique_id"]) & (
         stored[changes.NUMBER] < rewritten["_newest"]
     )
     current = stored.join(rewritten, outdated, "left_anti")
-    named = current.join(again, "unique_id", "left_semi")
+    named = _kept(current.join(again, "unique_id", "left_semi"))
     others = current.join(again, "unique_id", "left_anti")
     parcels = batch.select("parcel_id").unionByName(named.select("parcel_id")).distinct()
-    gaps = others.filter(F.col(_RAW_ADDRESS).isNull()).join(parcels, "parcel_id", "left_semi")
-    touched = _kept(named.unionByName(gaps))
-    keep += [rewritten, again, touched]
+    gaps = _kept(
+        others.filter(F.col(_RAW_ADDRESS).isNull()).join(parcels, "parcel_id", "left_semi")
+    )
+    keep += [several, rewritten, again, named, gaps]
 
     addresses = others.select("unique_id", "parcel_id", F.col(_RAW_ADDRESS).alias("property_address"))
     donors = ops.peer_donors(
         addresses.unionByName(batch.select("unique_id", "parcel_id", "property_address"))
     )
-    raw = _raw_of(touched.join(again, "unique_id", "left_anti"), batch.columns)
-    prepared = prepare(raw.unionByName(batch), donors)
-    before = touched.select(*(F.col(c).alias(f"_old_{c}") for c in prepared.columns))
-    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in prepared.columns]
-    return prepared.join(before, same, "left_anti")
+    # A stored sale that the batch does not name can only get another address.
+    address = F.col("property_address")
+    revisited = gaps.withColumns({"_revisited": F.lit(True), "_address_before": address})
+    incoming = batch.withColumns({"_revisited": F.lit(False), "_address_before": address})
+    prepared = prepare(_raw_of(revisited, incoming.columns).unionByName(incoming), donors)
+    same_address = F.col("_revisited") & address.eqNullSafe(F.col("_address_before"))
+    changed = prepared.filter(~same_address).drop("_revisited", "_address_before")
+    before = named.select(*(F.col(c).alias(f"_old_{c}") for c in changed.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in changed.columns]
+    return changed.join(before, same, "left_anti")
 
 
 def merge_housing_batch(
@@ -98,7 +108,8 @@ def merge_housing_batch(
     merged = changes.batches_of(spark, store)
     if batch_id in merged:
         return spark.table(table)
-    keep: list[DataFrame] = []
+    batch = batch.select("*").persist()  # read once; a caller's own cached batch stays cached
+    keep = [batch]
     fresh = _changed_rows(spark.table(store), batch, keep) if merged else prepare(batch)
     changes.add_batch(fresh, store, batch_id, location)
     for df in keep:

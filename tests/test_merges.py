@@ -143,3 +143,33 @@ def test_a_batch_revisits_stored_sales_without_shuffling_them_all(spark, store,
         latest |= {r[0]: r for r in rows}
         assert _rows(merged) == _rows(clean_housing(_sales(spark, *latest.values())).select(*merged.columns))
     assert len(plans) == 4 and not any("Window" in p for p in plans)
+
+
+def _counted(df):
+    """``df``, and the number of its rows that were computed so far."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(count), df.schema), computed
+
+
+def test_a_batch_of_sales_is_read_once(spark, store):
+    """Also where sales lack a parcel or address, come twice or change nothing, or a batch is empty."""
+    batches = [
+        [(1, "a", "1 X ST, P"), (2, "a", None), (2, "a", None), (3, None, None), (4, "b", "")],
+        [(5, "a", "5 X ST, P"), (5, "a", "5 X ST, P"), (6, None, "6 Y ST, P"), (3, None, None)],
+        [],
+        [(1, "c", "1 X ST, P"), (7, "b", None), (4, "b", None), (2, "a", None)],
+    ]
+    written, latest = [], {}
+    for i, rows in enumerate(batches):
+        batch, computed = _counted(_sales(spark, *rows))
+        merged = merge_housing_batch(spark, batch, f"b{i}", "t_read_once", store)
+        assert computed.value == len(rows)
+        latest |= {r[0]: r for r in rows}
+        assert _rows(merged) == _rows(clean_housing(_sales(spark, *latest.values())).select(*merged.columns))
+        written.append(sorted(r.unique_id for r in _written(spark, "t_read_once_prepared", f"b{i}").collect()))
+    assert written == [[1, 2, 2, 3, 4], [5, 5, 6], [], [1, 2, 4, 7]]
