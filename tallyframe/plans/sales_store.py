@@ -72,9 +72,8 @@ GATHERED_LINES = 100_000
 _COUNTED = {"total_order": "order_number", "total_product": "product_key"}
 
 
-def _batch_state(lines: DataFrame) -> DataFrame:
+def _batch_state(dated: DataFrame) -> DataFrame:
     """A row per customer with its sums, dates, orders and products; more rows where lines are very many."""
-    dated = ops.dated_lines(lines)
     pieces = F.ceil(F.count("*") / GATHERED_LINES).alias("_pieces")
     split = dated.groupBy("customer_key").agg(pieces).filter("_pieces > 1")
     piece = F.pmod(F.xxhash64(*_COUNTED.values()), F.coalesce("_pieces", F.lit(1)))
@@ -93,23 +92,26 @@ def _batch_state(lines: DataFrame) -> DataFrame:
 def _metrics(state: DataFrame, batch_id: str) -> DataFrame:
     """Metrics over all batches in ``state`` of the customers that ``batch_id`` touched."""
     touched = state.filter(F.col(changes.BATCH) == batch_id).select("customer_key")
-    rows = state.join(touched, "customer_key", "left_semi")
+    lines = (
+        state.select("customer_key", "lines").join(touched, "customer_key", "left_semi")
+        .groupBy("customer_key").agg(F.sum("lines").alias("_lines"))
+    )
+    large = F.broadcast(lines.filter(F.col("_lines") > GATHERED_LINES).select("customer_key"))
     sums = [
         F.sum("total_sale").alias("total_sale"),
         F.sum("total_quantity").alias("total_quantity"),
         F.min("first_order_date").alias("_first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
     ]
-    lines = state.groupBy("customer_key").agg(F.sum("lines").alias("_lines"))
-    large = F.broadcast(lines.filter(F.col("_lines") > GATHERED_LINES).select("customer_key"))
-    most = rows.join(large, "customer_key", "left_anti").groupBy("customer_key").agg(
+    most = state.join(large, "customer_key", "left_anti").join(touched, "customer_key", "left_semi")
+    most = most.groupBy("customer_key").agg(
         *sums,
         *(
             F.size(F.array_distinct(F.flatten(F.collect_list(value)))).cast("bigint").alias(count)
             for count, value in _COUNTED.items()
         ),
     )
-    rows = rows.join(large, "customer_key", "left_semi")
+    rows = state.join(large, "customer_key", "left_semi")
     others = rows.groupBy("customer_key").agg(*sums)
     for count, value in _COUNTED.items():
         values = rows.select("customer_key", F.explode(value).alias(value)).distinct()
@@ -142,7 +144,10 @@ def merge_customer_report_batch(
     store = f"{table}_customers"
     if not set(merged) <= set(changes.batches_of(spark, store)):
         raise ValueError(f"{store} lacks merged batches: merge them all into a new table")
-    changes.add_batch(_batch_state(lines), store, batch_id, location)
+    needed = ["customer_key", *_COUNTED.values(), "order_date", "sales_amount", "quantity"]
+    dated = ops.dated_lines(lines).select(*needed).persist()  # counted per customer, then gathered
+    changes.add_batch(_batch_state(dated), store, batch_id, location)
+    dated.unpersist()
     state = spark.table(store).filter(F.col(changes.BATCH).isin(*merged, batch_id))
     fresh = ops.report_from_metrics(_metrics(state, batch_id), customers, as_of)
     changes.add_batch(fresh, f"{table}_changes", batch_id, location)

@@ -173,3 +173,31 @@ def test_a_batch_of_sales_is_read_once(spark, store):
         assert _rows(merged) == _rows(clean_housing(_sales(spark, *latest.values())).select(*merged.columns))
         written.append(sorted(r.unique_id for r in _written(spark, "t_read_once_prepared", f"b{i}").collect()))
     assert written == [[1, 2, 2, 3, 4], [5, 5, 6], [], [1, 2, 4, 7]]
+
+
+@pytest.mark.parametrize("gathered", [sales_store.GATHERED_LINES, 1])
+def test_a_batch_of_lines_is_read_once(spark, store, monkeypatch, gathered):
+    """Also where lines lack a customer, order, product or date, come twice, or a batch is empty."""
+    monkeypatch.setattr(sales_store, "GATHERED_LINES", gathered)
+    schema, day = schema_of("fact_sales"), dt.date(2020, 1, 2)
+    names = ["customer_key", "order_number", "product_key", "order_date", "sales_amount", "quantity"]
+    batches = [
+        [(1, "a", 1, day, 10, 1), (1, "a", 1, day, 10, 1), (None, "b", 1, day, 5, 1), (2, None, None, day, 7, None)],
+        [],
+        [(1, None, 2, dt.date(2021, 3, 1), 6000, 1), (2, "c", None, None, 9, 1), (None, None, None, None, None, None)],
+    ]
+    customers = spark.createDataFrame(
+        [(k, k + 10, "A", None, None) for k in (1, 2, 3)],
+        "customer_key bigint, customer_id bigint, first_name string, last_name string, birthdate date",
+    )
+    seen = []
+    for i, rows in enumerate(batches):
+        full = [tuple(dict(zip(names, row)).get(c) for c in schema.names) for row in rows]
+        seen += full
+        batch, computed = _counted(spark.createDataFrame(full, schema))
+        merged = merge_customer_report_batch(
+            spark, batch, customers, f"b{i}", "2025-01-01", f"t_lines_read_once_{gathered}", store
+        )
+        assert computed.value == len(rows)
+        whole = customer_report(spark.createDataFrame(seen, schema), customers, "2025-01-01")
+        assert _rows(merged) == _rows(whole)
