Customer report history: shuffle lines once, by customer

Symptom: customer_report_history shuffled almost four times what it read.
Evidence: Over 6 million lines (0.06 GB) it wrote and read 241 MB of shuffle data: lines went out by order, by product and by month, the counts of each again by month, and all of it again by customer.
Fix: Lines are dealt out by customer once, in a number of tasks that follows the number of lines; first orders, first products and monthly sums are found there. Customers with very many lines keep the steps that sum up before each shuffle, so no task gets all their lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 705 s, shuffle 2.73 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.35 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 3779 -> 2984 s, shuffle 16.50 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 8.15 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 730 -> 723 s, shuffle 2.42 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.33 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -1,7 +1,8 @@
 """Sales analytics over a star schema: one fact table and two dimensions.
 
 Every operator is built from Spark expressions and lazy, but for
-``check_sales_lines``, which counts its lines first. Facts are
+``check_sales_lines`` and ``customer_report_history``, which count their
+lines first. Facts are
 aggregated before they meet a dimension wherever the answer allows it, so a
 join sees one row per key instead of one per line, and no dimension is
 broadcast unless adaptive execution measures it as small.
@@ -442,17 +443,48 @@ def customer_report(
     return report_from_metrics(customer_metrics(sales), customers, as_of)
 
 
-def customer_report_history(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customer report as of each month end, from the first order month to the last.
+# Lines that one task gets, about, when they are dealt out by customer.
+LINES_PER_TASK = 250_000
 
-    A customer appears from the month of its first dated line on. Lines are
-    reduced to one row per customer and active month; an order or product
-    counts in the month of its earliest line, so that distinct counts become
-    running sums. Each of those rows holds until the customer's next active
-    month and is repeated for the month ends between. No month is recomputed
-    from lines, and no window holds more than a customer's active months.
+# Lines of one customer that are dealt out together, at most: few enough to keep tasks even.
+LINES_TOGETHER = LINES_PER_TASK // 25
+
+_SUMS = ["total_order", "total_product", "total_sale", "total_quantity"]
+
+
+def _active_months(dated: DataFrame) -> DataFrame:
+    """Sums and dates per customer and active month, from lines dealt out by customer.
+
+    An order or product counts in the month of its earliest line, so that
+    distinct counts become running sums. Every step needs the lines of a
+    customer together at most, so none of them is shuffled again.
+    """
+
+    def first_seen(column: str) -> Column:
+        lines = Window.partitionBy("customer_key", column).orderBy("order_date")
+        return F.when(F.col(column).isNotNull() & (F.row_number().over(lines) == 1), 1)
+
+    return (
+        dated.withColumn("total_order", first_seen("order_number"))
+        .withColumn("total_product", first_seen("product_key"))
+        .groupBy("customer_key", month_start(F.col("order_date")).alias("_month"))
+        .agg(
+            F.sum("total_order").alias("total_order"),
+            F.sum("total_product").alias("total_product"),
+            F.sum("sales_amount").alias("total_sale"),
+            F.sum("quantity").alias("total_quantity"),
+            F.max("order_date").alias("last_order_date"),
+            F.min("order_date").alias("_first_order_date"),
+        )
+    )
+
+
+def _active_months_of_large(dated: DataFrame) -> DataFrame:
+    """As :func:`_active_months`, for customers with too many lines for one task.
+
+    Lines are summed before each shuffle, and orders and products are found
+    on their own, so that no task gets all lines of a customer.
     """
-    dated = dated_lines(sales)
     month = month_start(F.col("order_date")).alias("_month")
 
     def first_seen(column: str, name: str) -> DataFrame:
@@ -469,37 +501,59 @@ def customer_report_history(sales: DataFrame, customers: DataFrame) -> DataFrame
         F.max("order_date").alias("last_order_date"),
         F.min("order_date").alias("_first_order_date"),
     )
-    sums = ["total_order", "total_product", "total_sale", "total_quantity"]
-    months = (
+    return (
         activity.unionByName(first_seen("order_number", "total_order"), allowMissingColumns=True)
         .unionByName(first_seen("product_key", "total_product"), allowMissingColumns=True)
         .groupBy("customer_key", "_month")
         .agg(
-            *[F.sum(c).alias(c) for c in sums],
+            *[F.sum(c).alias(c) for c in _SUMS],
             F.max("last_order_date").alias("last_order_date"),
             F.min("_first_order_date").alias("_first_order_date"),
         )
     )
+
+
+def customer_report_history(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer report as of each month end, from the first order month to the last.
+
+    A customer appears from the month of its first dated line on. Lines are
+    reduced to one row per customer and active month. Each of those rows holds
+    until the customer's next active month and is repeated for the month ends
+    between. No month is recomputed from lines. Lines are shuffled once, by
+    customer, about ``LINES_PER_TASK`` to a task, but for those of customers
+    with more than ``LINES_TOGETHER``. Lines are counted first.
+    """
+    dated = dated_lines(sales)
+    lines = dated.groupBy("customer_key").agg(F.count("*").alias("_lines"))
+    large = F.broadcast(lines.filter(F.col("_lines") > LINES_TOGETHER).select("customer_key"))
+    latest = F.max(month_start(F.col("order_date")))
+    count, last_month = dated.agg(F.count("*"), latest).first()
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, -(-count // LINES_PER_TASK))
     ordered = Window.partitionBy("customer_key").orderBy("_month")
-    last_month = dated.agg(F.max(month_start(F.col("order_date")))).scalar()
-    until = F.coalesce(F.add_months(F.lead("_month").over(ordered), -1), last_month)
-    running = months.select(
-        "customer_key",
-        "_month",
-        until.alias("_until"),
-        *[F.coalesce(F.sum(c).over(ordered), F.lit(0)).alias(c) for c in sums[:2]],
-        *[F.sum(c).over(ordered).alias(c) for c in sums[2:]],
-        "last_order_date",
-        F.min("_first_order_date").over(ordered).alias("_first_order_date"),
-    )
-    held = F.explode(F.sequence("_month", "_until", F.expr("interval 1 month"))).alias("_held")
-    rows = (
-        customers.select(*_CUSTOMER_COLUMNS)
-        .join(running, "customer_key", "inner")
-        .select("*", held)
-        .withColumn("as_of", F.last_day("_held"))
-    )
-    return _report_rows(rows, F.col("as_of")).select("as_of", *REPORT_COLUMNS)
+    until = F.coalesce(F.add_months(F.lead("_month").over(ordered), -1), F.lit(last_month).cast("date"))
+
+    def report(months: DataFrame) -> DataFrame:
+        running = months.select(
+            "customer_key",
+            "_month",
+            until.alias("_until"),
+            *[F.coalesce(F.sum(c).over(ordered), F.lit(0)).alias(c) for c in _SUMS[:2]],
+            *[F.sum(c).over(ordered).alias(c) for c in _SUMS[2:]],
+            "last_order_date",
+            F.min("_first_order_date").over(ordered).alias("_first_order_date"),
+        )
+        held = F.explode(F.sequence("_month", "_until", F.expr("interval 1 month"))).alias("_held")
+        rows = (
+            customers.select(*_CUSTOMER_COLUMNS)
+            .join(running, "customer_key", "inner")
+            .select("*", held)
+            .withColumn("as_of", F.last_day("_held"))
+        )
+        return _report_rows(rows, F.col("as_of")).select("as_of", *REPORT_COLUMNS)
+
+    most = dated.join(large, "customer_key", "left_anti").repartition(tasks, "customer_key")
+    others = dated.join(large, "customer_key", "left_semi")
+    return report(_active_months(most)).unionByName(report(_active_months_of_large(others)))
 
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:

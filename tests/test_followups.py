@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyframe.operators import attendance, cleaning, epidemic, sales
 from tallyframe.sources import SCHEMAS
 from tests.conftest import assert_same_rows
@@ -45,6 +48,39 @@ def test_report_history_carries_quiet_months(spark):
     assert sales.customer_report_history(table.limit(0), customers).count() == 0
 
 
+@pytest.mark.parametrize("together", [sales.LINES_TOGETHER, 2, 0])
+def test_report_history_equals_reports_however_many_lines_a_customer_has(spark, monkeypatch, together):
+    """With the lower limits, some or all customers have too many lines for one task."""
+    monkeypatch.setattr(sales, "LINES_TOGETHER", together)
+    table = lines(spark, [
+        ("A", 1, 1, D(2020, 1, 5), 10, 1),
+        ("A", 1, 1, D(2020, 1, 5), 10, 1),
+        ("A", 2, 1, D(2020, 2, 3), 20, None),
+        (None, 1, 1, D(2020, 4, 9), 5000, 1),
+        ("B", None, 2, D(2020, 2, 3), None, None),
+        ("B", 1, 2, None, 9, 1),
+        (None, None, 3, D(2020, 4, 9), 7, 2),
+        ("C", 1, None, D(2020, 1, 5), 3, 1),
+    ])
+    columns = ["customer_key", "customer_id", "first_name", "birthdate"]
+    customers = rows_of(spark, "dim_customers", columns, [(k, 10 + k, "Ann", D(1980, 1, k)) for k in (1, 2, 3, 4)])
+    expected = []
+    for end in (D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 30)):
+        report = sales.customer_report(table.filter(F.col("order_date") <= end), customers, end)
+        expected += [(end, *row) for row in report.collect()]
+    assert_same_rows(sales.customer_report_history(table, customers).collect(), expected)
+
+
+def test_report_history_shuffles_the_lines_of_a_customer_once(spark, capsys):
+    table = lines(spark, [("A", 1, 1, D(2020, 1, 5), 10, 1)])
+    customers = rows_of(spark, "dim_customers", ["customer_key"], [(1,)])
+    sales.customer_report_history(table, customers).explain()
+    most = capsys.readouterr().out.split("LeftAnti")[0]
+    dealt = [line for line in most.splitlines() if "Exchange hashpartitioning" in line]
+    assert len([line for line in dealt if "REPARTITION_BY_NUM" in line]) == 1
+    assert len(dealt) <= 2  # the other one deals out the customers
+
+
 def test_cohorts_keep_all_sales(spark):
     table = lines(spark, [
         ("A", 1, 1, D(2020, 1, 5), 10, 1), ("B", 1, 1, D(2020, 3, 1), 5, 1), ("B", 1, 1, D(2020, 3, 1), 5, 1),
