Customer report history: smaller tasks, so that each needs less memory

Symptom: In customer_report_history the operators of a task held up to 144 MB at their peaks added up, 122 MB before lines were dealt out by customer.
Evidence: A task sorts its lines by order and by product; with 250,000 lines those sorts make up most of it.
Fix: A task gets about 125,000 lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 705 s, shuffle 2.73 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.35 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 3779 -> 2984 s, shuffle 16.50 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 8.15 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 730 -> 723 s, shuffle 2.42 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.33 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -444,7 +444,7 @@ def customer_report(
 
 
 # Lines that one task gets, about, when they are dealt out by customer.
-LINES_PER_TASK = 250_000
+LINES_PER_TASK = 125_000
 
 # Lines of one customer that are dealt out together, at most: few enough to keep tasks even.
 LINES_TOGETHER = LINES_PER_TASK // 25
